@@ -247,3 +247,107 @@ def scorer_accuracy_on_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit("classifier").alias("scorer"), F.col("n_rows"), F.col("nb_ok").alias("n_correct")),
         F.struct(F.lit("lexicon").alias("scorer"), F.col("n_rows"), F.col("lex_ok").alias("n_correct")))))
     return rows.withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_rows")))
+
+
+# -- reference SQL (DuckDB) for tests ---------------------------------------------
+
+_STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in default_stop_words()) + "]"
+
+_PARSED_CTE_SQL = r"""parsed AS (
+  SELECT line_id, source_file, line, fields[2] AS sentence,
+         regexp_replace(fields[1], '^\s+|\s+$', '', 'g') AS label_text
+  FROM (SELECT *, string_split(regexp_replace(regexp_replace(line, '\r$', ''), '\t+$', ''), chr(9)) AS fields
+        FROM corpus_lines)),
+labelled AS (
+  SELECT line_id, source_file, line, sentence,
+         CASE WHEN regexp_full_match(label_text, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?')
+                   AND isfinite(TRY_CAST(label_text AS DOUBLE)) THEN TRY_CAST(label_text AS DOUBLE) END AS label
+  FROM parsed)"""
+
+ROWS_CTE_SQL = f"""{_PARSED_CTE_SQL},
+rows AS (
+  SELECT line_id, label, sentence,
+         CASE WHEN substr(md5('1234:' || CAST(line_id AS VARCHAR)), 1, 4) < 'cccd' THEN 'train' ELSE 'test' END AS side,
+         list_filter(regexp_extract_all(lower(sentence), '[a-z0-9_]+'), lambda t: NOT list_contains({_STOP_LIST_SQL}, t))
+           AS filtered
+  FROM labelled WHERE sentence IS NOT NULL AND label IN (0.0, 1.0)),
+toks AS (SELECT line_id, unnest(filtered) AS term FROM rows),
+tf AS (SELECT line_id, term, count(*) AS count FROM toks GROUP BY ALL),
+vocab AS (SELECT term, sum(count) AS n_occurrences, count(*) AS n_docs FROM tf GROUP BY term),
+idf AS (SELECT term, ln(((SELECT count(*) FROM rows) + 1) / (n_docs + 1)) AS idf FROM vocab),
+x AS (SELECT line_id, term, tf.count * idf.idf AS value FROM tf JOIN idf USING (term)),
+classes AS (SELECT label, count(*) AS n_c FROM rows WHERE side = 'train' GROUP BY label),
+m AS (SELECT r.label, x.term, sum(x.value) AS m FROM x JOIN rows r USING (line_id) WHERE r.side = 'train' GROUP BY ALL),
+mt AS (SELECT label, sum(m) AS mt FROM m GROUP BY label),
+nb AS (
+  SELECT c.label, v.term,
+         ln((c.n_c + 1) / ((SELECT sum(n_c) FROM classes) + 2)) AS prior,
+         ln((coalesce(m.m, 0) + 1) / (mt.mt + (SELECT count(*) FROM vocab))) AS theta
+  FROM classes c CROSS JOIN vocab v JOIN mt ON mt.label = c.label
+  LEFT JOIN m ON m.label = c.label AND m.term = v.term)"""
+
+
+def nb_scores_sql(relation: str) -> str:
+    """Scores of ``relation(id, text)`` under the model of the rows CTE."""
+    return f"""(
+  SELECT d.id,
+         (SELECT prior FROM nb WHERE label = 0.0 LIMIT 1) + coalesce(sum(s.v * s.t0), 0) AS score_0,
+         (SELECT prior FROM nb WHERE label = 1.0 LIMIT 1) + coalesce(sum(s.v * s.t1), 0) AS score_1
+  FROM {relation} d LEFT JOIN (
+    SELECT q.id, q.term, q.cnt * idf.idf AS v, n0.theta AS t0, n1.theta AS t1
+    FROM (SELECT id, term, count(*) AS cnt FROM (
+            SELECT id, unnest(list_filter(regexp_extract_all(lower(coalesce(text, '')), '[a-z0-9_]+'),
+                                          lambda t: NOT list_contains({_STOP_LIST_SQL}, t))) AS term
+            FROM {relation}) GROUP BY ALL) q
+    JOIN idf USING (term)
+    JOIN nb n0 ON n0.term = q.term AND n0.label = 0.0
+    JOIN nb n1 ON n1.term = q.term AND n1.label = 1.0) s ON s.id = d.id
+  GROUP BY d.id)"""
+
+
+LABELLED_TSV_SCAN_SQL = f"""WITH {_PARSED_CTE_SQL}
+SELECT line_id, label, sentence FROM labelled WHERE label IS NOT NULL AND sentence IS NOT NULL"""
+
+CORPUS_VALIDATION_REPORT_SQL = f"""WITH {_PARSED_CTE_SQL}
+SELECT source_file, status, count(*) AS n_lines, count(DISTINCT line) AS n_distinct FROM (
+  SELECT source_file, line,
+         CASE WHEN sentence IS NULL THEN 'no_sentence' WHEN label IS NULL THEN 'bad_label'
+              WHEN label NOT IN (0.0, 1.0) THEN 'other_label' ELSE 'ok' END AS status
+  FROM labelled) GROUP BY ALL"""
+
+LABEL_NAMES_SQL = f"""WITH {_PARSED_CTE_SQL}
+SELECT line_id, label, CASE WHEN label = 1.0 THEN 'POSITIVE' WHEN label = 0.0 THEN 'NEGATIVE' ELSE 'NEUTRAL' END
+       AS label_name
+FROM labelled WHERE label IS NOT NULL AND sentence IS NOT NULL"""
+
+TOKENIZE_SQL = f"""WITH {_PARSED_CTE_SQL}
+SELECT line_id, regexp_extract_all(lower(sentence), '[a-z0-9_]+') AS tokens
+FROM labelled WHERE label IS NOT NULL AND sentence IS NOT NULL"""
+
+REMOVE_STOP_WORDS_SQL = f"""WITH {_PARSED_CTE_SQL}
+SELECT line_id, list_filter(regexp_extract_all(lower(sentence), '[a-z0-9_]+'),
+                            lambda t: NOT list_contains({_STOP_LIST_SQL}, t)) AS filtered
+FROM labelled WHERE label IS NOT NULL AND sentence IS NOT NULL"""
+
+REMOVE_DOMAIN_STOP_WORDS_SQL = REMOVE_STOP_WORDS_SQL.replace(
+    _STOP_LIST_SQL, "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in stop_words_with_domain()) + "]")
+
+TRAIN_TEST_SPLIT_SQL = f"WITH {ROWS_CTE_SQL} SELECT line_id, side FROM rows"
+VOCABULARY_SQL = f"WITH {ROWS_CTE_SQL} SELECT term, n_occurrences, n_docs FROM vocab"
+TERM_FREQUENCY_SQL = f"WITH {ROWS_CTE_SQL} SELECT line_id, term, count FROM tf"
+IDF_WEIGHTS_SQL = f"WITH {ROWS_CTE_SQL} SELECT term, idf FROM idf"
+TF_IDF_SQL = f"WITH {ROWS_CTE_SQL} SELECT line_id, term, value FROM x"
+NB_FIT_SQL = f"WITH {ROWS_CTE_SQL} SELECT label, term, prior, theta FROM nb"
+
+_TEST_PREDICTIONS_SQL = f"""WITH {ROWS_CTE_SQL},
+test AS (SELECT line_id AS id, sentence AS text, label FROM rows WHERE side = 'test'),
+pred AS (SELECT t.id, t.label, CASE WHEN s.score_1 > s.score_0 THEN 1.0 ELSE 0.0 END AS nb_label
+         FROM test t JOIN {nb_scores_sql('test')} s USING (id))"""
+
+NB_ACCURACY_SQL = f"""{_TEST_PREDICTIONS_SQL}
+SELECT count(*) AS n_test, count(*) FILTER (WHERE nb_label = label) AS n_correct,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE nb_label = label) / count(*) END AS accuracy
+FROM pred"""
+
+NB_CONFUSION_MATRIX_SQL = f"""{_TEST_PREDICTIONS_SQL}
+SELECT label, nb_label, count(*) AS n_rows FROM pred GROUP BY ALL"""

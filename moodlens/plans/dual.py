@@ -18,6 +18,8 @@ from moodlens.operators.classifier import SentimentModel
 from moodlens.operators.sentences import POSITIVE, VERY_POSITIVE, LexiconScorer
 from moodlens.plans.training import corpus_model
 from moodlens.sources.tables import Tables
+from moodlens.sources.tweets import POSTS_CTE_SQL
+from moodlens.plans import corpus as corpus_sql
 
 DUAL_COLUMNS = ["tweet_id", "text", "clean_text", "nlp_sentiment", "nb_sentiment"]
 
@@ -151,3 +153,26 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "reports")
     write_reports(dual_sentiment(spark, data_dir), folder)
     return spark.read.parquet(folder)
+
+
+# -- reference SQL (DuckDB) for tests ---------------------------------------------
+
+DUAL_SENTIMENT_SQL = rf"""WITH {corpus_sql.ROWS_CTE_SQL}, {POSTS_CTE_SQL},
+kept AS (
+  SELECT tweet_id AS id, text AS raw_text,
+         array_to_string(list_filter(regexp_extract_all(coalesce(text, ''), '[\p{{L}}\p{{Nd}}\p{{Mn}}_]+'),
+                                     lambda w: regexp_full_match(w, '[A-Za-z][A-Za-z0-9]+')), ' ') AS text
+  FROM posts WHERE lang = 'en' AND regexp_matches(text, '(^| )[#@]')),
+lex AS (
+  SELECT k.id, CAST(least(4, greatest(0, 2 + coalesce(sum(l.polarity), 0))) AS INTEGER) AS cls
+  FROM kept k LEFT JOIN (SELECT id, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS term FROM kept) t
+    ON t.id = k.id
+  LEFT JOIN lexicon l ON l.term = t.term GROUP BY k.id)
+SELECT k.id AS tweet_id, k.raw_text AS text, k.text AS clean_text,
+       CASE WHEN k.text = '' THEN 'NOT_UNDERSTOOD' ELSE
+         ['NOT_UNDERSTOOD', 'NEGATIVE', 'NEUTRAL', 'POSITIVE', 'VERY_POSITIVE'][lex.cls + 1] END AS nlp_sentiment,
+       CASE WHEN s.score_1 > s.score_0 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS nb_sentiment
+FROM kept k JOIN lex USING (id) JOIN {corpus_sql.nb_scores_sql('kept')} s USING (id)"""
+
+MODEL_AGREEMENT_SQL = f"""SELECT nlp_sentiment, nb_sentiment, count(*) AS n_posts
+FROM ({DUAL_SENTIMENT_SQL}) GROUP BY ALL"""

@@ -18,6 +18,8 @@ from moodlens.operators.classifier import SentimentModel, class_probabilities
 from moodlens.operators.sentences import LexiconScorer, sentiment_bucket
 from moodlens.plans.training import corpus_model, train_and_evaluate
 from moodlens.sources.tables import Tables
+from moodlens.sources.tweets import POSTS_CTE_SQL
+from moodlens.plans import corpus as corpus_sql
 
 # -- raw delivered rows ---------------------------------------------------------
 
@@ -161,3 +163,67 @@ def load_or_fit(spark: SparkSession, data_dir: str, model_path: str | None = Non
     model = load_or_fit_model(spark, path, tables.corpus_lines())
     return (model.predict(tables.posts().select("tweet_id", "text"), "text")
             .select("tweet_id", "nb_label", "nb_sentiment"))
+
+
+# -- reference SQL (DuckDB) for tests ---------------------------------------------
+
+_TAG_TOKENS_SQL = ("list_transform(list_filter(string_split(coalesce(text, ''), ' '), "
+                   "lambda x: starts_with(x, '#') OR starts_with(x, '@')), lambda x: lower(x))")
+
+LANGUAGE_FILTER_SQL = "SELECT tweet_id, lang, text FROM tweets WHERE lang = 'en'"
+
+EXTRACT_TAGS_SQL = f"SELECT tweet_id, {_TAG_TOKENS_SQL} AS tags FROM tweets"
+
+HAS_TAG_FILTER_SQL = f"SELECT tweet_id, text FROM tweets WHERE text IS NOT NULL AND len({_TAG_TOKENS_SQL}) > 0"
+
+CLEAN_TEXT_SQL = r"""SELECT tweet_id, array_to_string(list_filter(
+    regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}\p{Mn}_]+'),
+    lambda w: regexp_full_match(w, '[A-Za-z][A-Za-z0-9]+')), ' ') AS clean_text
+FROM tweets"""
+
+CLEAN_TEXT_STRICT_SQL = CLEAN_TEXT_SQL.replace("[A-Za-z][A-Za-z0-9]+", "[A-Za-z][a-z0-9]+")
+
+_SENTENCES_CTE_SQL = r"""sentences AS (
+  SELECT tweet_id, generate_subscripts(s, 1) - 1 AS pos, unnest(s) AS sentence
+  FROM (SELECT tweet_id, regexp_extract_all(coalesce(text, ''),
+          '[^.!? \t\r\n](?:[^.!?]*[^.!? \t\r\n])?(?:[ \t\r\n]*[.!?]+)?') AS s FROM posts)),
+scored AS (
+  SELECT s.tweet_id, s.pos, s.sentence, CAST(length(s.sentence) AS INTEGER) AS n_chars,
+         CAST(least(4, greatest(0, 2 + coalesce((
+           SELECT sum(l.polarity) FROM (SELECT unnest(regexp_extract_all(lower(s.sentence), '[a-z0-9_]+')) AS t) x
+           JOIN lexicon l ON l.term = x.t), 0))) AS INTEGER) AS sentence_class
+  FROM sentences s)"""
+
+SPLIT_SENTENCES_SQL = f"""WITH {POSTS_CTE_SQL}, {_SENTENCES_CTE_SQL}
+SELECT tweet_id, pos, sentence, n_chars FROM scored"""
+
+SENTENCE_SENTIMENT_SQL = f"""WITH {POSTS_CTE_SQL}, {_SENTENCES_CTE_SQL}
+SELECT tweet_id, pos, sentence_class FROM scored"""
+
+DETECT_SENTIMENT_SQL = f"""WITH {POSTS_CTE_SQL}, {_SENTENCES_CTE_SQL},
+rollup AS (
+  SELECT tweet_id, count(*) AS n, arg_max(sentence_class, n_chars * 100000 - pos) AS main_class,
+         avg(sentence_class) AS avg_class,
+         sum(sentence_class * n_chars) / sum(n_chars) AS weighted_class
+  FROM scored GROUP BY tweet_id),
+detected AS (
+  SELECT p.tweet_id, CAST(coalesce(r.n, 0) AS INTEGER) AS n_sentences,
+         CAST(coalesce(r.main_class, -1) AS INTEGER) AS main_class,
+         coalesce(r.avg_class, -1.0) AS avg_class, coalesce(r.weighted_class, -1.0) AS weighted_class
+  FROM posts p LEFT JOIN rollup r USING (tweet_id))
+SELECT *, CASE WHEN weighted_class <= 0 THEN 'NOT_UNDERSTOOD' WHEN weighted_class < 1 THEN 'VERY_NEGATIVE'
+               WHEN weighted_class < 2 THEN 'NEGATIVE' WHEN weighted_class < 3 THEN 'NEUTRAL'
+               WHEN weighted_class < 4 THEN 'POSITIVE' WHEN weighted_class < 5 THEN 'VERY_POSITIVE'
+               ELSE 'NOT_UNDERSTOOD' END AS nlp_sentiment
+FROM detected"""
+
+MAIN_SENTIMENT_SQL = f"SELECT tweet_id, main_class FROM ({DETECT_SENTIMENT_SQL})"
+AVERAGE_SENTIMENT_SQL = f"SELECT tweet_id, avg_class FROM ({DETECT_SENTIMENT_SQL})"
+WEIGHTED_SENTIMENT_SQL = f"SELECT tweet_id, weighted_class FROM ({DETECT_SENTIMENT_SQL})"
+SENTIMENT_BUCKET_SQL = f"SELECT tweet_id, weighted_class, nlp_sentiment FROM ({DETECT_SENTIMENT_SQL})"
+
+NB_PREDICT_SQL = f"""WITH {corpus_sql.ROWS_CTE_SQL}, {POSTS_CTE_SQL},
+p AS (SELECT tweet_id AS id, text FROM posts)
+SELECT id AS tweet_id, score_0, score_1, CASE WHEN score_1 > score_0 THEN 1.0 ELSE 0.0 END AS nb_label,
+       CASE WHEN score_1 > score_0 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS nb_sentiment
+FROM {corpus_sql.nb_scores_sql('p')}"""

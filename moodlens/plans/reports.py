@@ -18,7 +18,7 @@ from moodlens.operators.classifier import BROADCAST_TERM_LIMIT, filtered_tokens
 from moodlens.operators.sentences import INLINE_LEXICON_LIMIT, LexiconScorer
 from moodlens.plans.training import corpus_model
 from moodlens.sources.tables import Tables
-from moodlens.sources.tweets import usable_rows
+from moodlens.sources.tweets import POSTS_CTE_SQL, usable_rows
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,3 +208,65 @@ def approx_sentiment_quantiles(spark: SparkSession, data_dir: str, accuracy: int
             .agg(F.count(F.lit(1)).alias("n_posts"), q.alias("q"))
             .select("day", "n_posts", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                     F.col("q")[2].alias("q75")))
+
+
+# -- reference SQL (DuckDB) for tests ---------------------------------------------
+
+_DAY_SQL = "(DATE '1970-01-01' + CAST(epoch_us(created_at) // 86400000000 AS INTEGER))"
+_HASHTAGS_SQL = ("list_distinct(list_filter(list_transform(string_split(coalesce(text, ''), ' '), lambda x: lower(x)), "
+                 "lambda x: starts_with(x, '#')))")
+_POST_TAGS_CTE_SQL = f"""post_tags AS (
+  SELECT tweet_id, user_id, {_DAY_SQL} AS day, unnest({_HASHTAGS_SQL}) AS tag FROM posts)"""
+
+HASHTAG_COUNTS_SQL = f"""WITH {POSTS_CTE_SQL}, {_POST_TAGS_CTE_SQL}
+SELECT tag, count(*) AS n_posts, count(DISTINCT user_id) AS n_users FROM post_tags GROUP BY tag"""
+
+MENTION_COUNTS_SQL = f"""WITH {POSTS_CTE_SQL},
+mentions AS (
+  SELECT DISTINCT tweet_id, user_id, regexp_extract(tok, '^(@[A-Za-z0-9_]+)', 1) AS mention
+  FROM (SELECT tweet_id, user_id, unnest(string_split(coalesce(text, ''), ' ')) AS tok FROM posts)
+  WHERE starts_with(tok, '@'))
+SELECT lower(mention) AS mention, count(DISTINCT tweet_id) AS n_posts, count(DISTINCT user_id) AS n_users
+FROM mentions WHERE mention <> '' GROUP BY lower(mention)"""
+
+TOP_HASHTAGS_DAILY_SQL = f"""WITH {POSTS_CTE_SQL}, {_POST_TAGS_CTE_SQL},
+daily AS (SELECT day, tag, count(*) AS n_posts FROM post_tags GROUP BY day, tag)
+SELECT day, CAST(rank AS INTEGER) AS rank, tag, n_posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_posts DESC, tag) AS rank FROM daily)
+WHERE rank <= 10"""
+
+TRENDING_HASHTAGS_SQL = f"""WITH {POSTS_CTE_SQL}, {_POST_TAGS_CTE_SQL},
+daily AS (SELECT day, tag, count(*) AS n_posts FROM post_tags GROUP BY day, tag)
+SELECT d.day, d.tag, d.n_posts, coalesce(p.n_posts, 0) AS prev_posts,
+       (d.n_posts + 1) / (coalesce(p.n_posts, 0) + 1) AS growth
+FROM daily d LEFT JOIN daily p ON p.tag = d.tag AND p.day = d.day - 1"""
+
+TAG_COOCCURRENCE_SQL = f"""WITH {POSTS_CTE_SQL}, {_POST_TAGS_CTE_SQL}
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_posts
+FROM post_tags a JOIN post_tags b ON a.tweet_id = b.tweet_id AND a.tag < b.tag
+GROUP BY a.tag, b.tag"""
+
+LANGUAGE_MIX_SQL = f"""WITH {POSTS_CTE_SQL}
+SELECT {_DAY_SQL} AS day, lang, count(*) AS n_posts,
+       count(*) FILTER (WHERE regexp_matches(text, '(^| )[#@]')) AS n_tagged,
+       count(DISTINCT user_id) AS n_users
+FROM posts GROUP BY ALL"""
+
+LATE_ARRIVALS_SQL = f"""WITH {POSTS_CTE_SQL},
+deliveries AS (SELECT tweet_id, count(*) AS n FROM tweets
+               WHERE tweet_id IS NOT NULL AND created_at IS NOT NULL GROUP BY tweet_id)
+SELECT {_DAY_SQL} AS day, count(*) AS n_posts,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(created_at) > 3600000000) AS n_late,
+       CAST(floor(max(epoch_us(received_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS max_delay_seconds,
+       count(*) FILTER (WHERE d.n > 1) AS redelivered
+FROM posts JOIN deliveries d USING (tweet_id) GROUP BY ALL"""
+
+LEXICON_COVERAGE_SQL = f"""WITH {POSTS_CTE_SQL},
+toks AS (SELECT {_DAY_SQL} AS day, unnest(regexp_extract_all(lower(coalesce(text, '')), '[a-z0-9_]+')) AS term
+         FROM posts WHERE lang = 'en'),
+days AS (SELECT DISTINCT {_DAY_SQL} AS day FROM posts WHERE lang = 'en')
+SELECT days.day, count(t.term) AS n_tokens, count(l.term) AS n_matched,
+       CASE WHEN count(t.term) = 0 THEN NULL ELSE count(l.term) / count(t.term) END AS match_share,
+       count(DISTINCT l.term) AS n_terms_seen
+FROM days LEFT JOIN toks t ON t.day = days.day LEFT JOIN lexicon l ON l.term = t.term
+GROUP BY days.day"""

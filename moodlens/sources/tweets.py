@@ -92,3 +92,12 @@ def posts(tweets: DataFrame) -> DataFrame:
 def load_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read landed posts and reduce them to the posts table."""
     return posts(read_tweets(spark, path))
+
+
+# DuckDB SQL for the posts (one row per tweet_id, earliest delivery), used as
+# a common table expression by the reference SQL of the jobs.
+POSTS_CTE_SQL = """posts AS (
+  SELECT * EXCLUDE (arrival_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY received_at) AS arrival_rank
+    FROM tweets WHERE tweet_id IS NOT NULL AND created_at IS NOT NULL)
+  WHERE arrival_rank = 1)"""
