@@ -251,7 +251,7 @@ def scorer_accuracy_on_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reference SQL (DuckDB) for tests ---------------------------------------------
 
-_STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in default_stop_words()) + "]"
+STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in default_stop_words()) + "]"
 
 _PARSED_CTE_SQL = r"""parsed AS (
   SELECT line_id, source_file, line, fields[2] AS sentence,
@@ -268,7 +268,7 @@ ROWS_CTE_SQL = f"""{_PARSED_CTE_SQL},
 rows AS (
   SELECT line_id, label, sentence,
          CASE WHEN substr(md5('1234:' || CAST(line_id AS VARCHAR)), 1, 4) < 'cccd' THEN 'train' ELSE 'test' END AS side,
-         list_filter(regexp_extract_all(lower(sentence), '[a-z0-9_]+'), lambda t: NOT list_contains({_STOP_LIST_SQL}, t))
+         list_filter(regexp_extract_all(lower(sentence), '[a-z0-9_]+'), lambda t: NOT list_contains({STOP_LIST_SQL}, t))
            AS filtered
   FROM labelled WHERE sentence IS NOT NULL AND label IN (0.0, 1.0)),
 toks AS (SELECT line_id, unnest(filtered) AS term FROM rows),
@@ -297,7 +297,7 @@ def nb_scores_sql(relation: str) -> str:
     SELECT q.id, q.term, q.cnt * idf.idf AS v, n0.theta AS t0, n1.theta AS t1
     FROM (SELECT id, term, count(*) AS cnt FROM (
             SELECT id, unnest(list_filter(regexp_extract_all(lower(coalesce(text, '')), '[a-z0-9_]+'),
-                                          lambda t: NOT list_contains({_STOP_LIST_SQL}, t))) AS term
+                                          lambda t: NOT list_contains({STOP_LIST_SQL}, t))) AS term
             FROM {relation}) GROUP BY ALL) q
     JOIN idf USING (term)
     JOIN nb n0 ON n0.term = q.term AND n0.label = 0.0
@@ -326,11 +326,11 @@ FROM labelled WHERE label IS NOT NULL AND sentence IS NOT NULL"""
 
 REMOVE_STOP_WORDS_SQL = f"""WITH {_PARSED_CTE_SQL}
 SELECT line_id, list_filter(regexp_extract_all(lower(sentence), '[a-z0-9_]+'),
-                            lambda t: NOT list_contains({_STOP_LIST_SQL}, t)) AS filtered
+                            lambda t: NOT list_contains({STOP_LIST_SQL}, t)) AS filtered
 FROM labelled WHERE label IS NOT NULL AND sentence IS NOT NULL"""
 
 REMOVE_DOMAIN_STOP_WORDS_SQL = REMOVE_STOP_WORDS_SQL.replace(
-    _STOP_LIST_SQL, "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in stop_words_with_domain()) + "]")
+    STOP_LIST_SQL, "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in stop_words_with_domain()) + "]")
 
 TRAIN_TEST_SPLIT_SQL = f"WITH {ROWS_CTE_SQL} SELECT line_id, side FROM rows"
 VOCABULARY_SQL = f"WITH {ROWS_CTE_SQL} SELECT term, n_occurrences, n_docs FROM vocab"
@@ -351,3 +351,56 @@ FROM pred"""
 
 NB_CONFUSION_MATRIX_SQL = f"""{_TEST_PREDICTIONS_SQL}
 SELECT label, nb_label, count(*) AS n_rows FROM pred GROUP BY ALL"""
+
+NB_CLASS_METRICS_SQL = f"""{_TEST_PREDICTIONS_SQL},
+cls AS (SELECT * FROM (VALUES (0.0), (1.0)) v(label))
+SELECT c.label,
+       (SELECT count(*) FROM pred p WHERE p.label = c.label) AS support,
+       CASE WHEN (SELECT count(*) FROM pred p WHERE p.nb_label = c.label) = 0 THEN NULL ELSE
+         (SELECT count(*) FROM pred p WHERE p.label = c.label AND p.nb_label = c.label)
+         / (SELECT count(*) FROM pred p WHERE p.nb_label = c.label) END AS precision,
+       CASE WHEN (SELECT count(*) FROM pred p WHERE p.label = c.label) = 0 THEN NULL ELSE
+         (SELECT count(*) FROM pred p WHERE p.label = c.label AND p.nb_label = c.label)
+         / (SELECT count(*) FROM pred p WHERE p.label = c.label) END AS recall
+FROM cls c"""
+
+NB_TOP_TERMS_SQL = f"""WITH {ROWS_CTE_SQL},
+wide AS (SELECT term, max(theta) FILTER (WHERE label = 0.0) AS t0, max(theta) FILTER (WHERE label = 1.0) AS t1
+         FROM nb GROUP BY term),
+lifts AS (SELECT 0.0 AS label, term, t0 - t1 AS lift FROM wide UNION ALL SELECT 1.0, term, t1 - t0 FROM wide)
+SELECT label, CAST(rank AS INTEGER) AS rank, term, lift FROM (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY lift DESC, term) AS rank FROM lifts)
+WHERE rank <= 20"""
+
+TRAIN_AND_EVALUATE_SQL = f"""{_TEST_PREDICTIONS_SQL}
+SELECT (SELECT count(*) FROM corpus_lines) AS n_lines,
+       (SELECT count(*) FROM corpus_lines) - (SELECT count(*) FROM rows) AS n_malformed,
+       (SELECT count(*) FROM rows WHERE side = 'train') AS n_train,
+       count(*) AS n_test, count(*) FILTER (WHERE nb_label = label) AS n_correct,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE nb_label = label) / count(*) END AS accuracy
+FROM pred"""
+
+MODEL_SAVE_SQL = f"""WITH {ROWS_CTE_SQL}
+SELECT nb.label, nb.term, idf.idf, nb.prior, nb.theta FROM nb JOIN idf USING (term)"""
+
+SCORER_ACCURACY_ON_CORPUS_SQL = rf"""{_TEST_PREDICTIONS_SQL},
+sents AS (
+  SELECT t.id, t.label, generate_subscripts(s, 1) AS pos, unnest(s) AS sentence
+  FROM (SELECT id, label, regexp_extract_all(text,
+          '[^.!? \t\r\n](?:[^.!?]*[^.!? \t\r\n])?(?:[ \t\r\n]*[.!?]+)?') AS s FROM test) t),
+cls AS (
+  SELECT s.id, s.pos, length(s.sentence) AS n, CAST(least(4, greatest(0, 2 + coalesce(sum(l.polarity), 0))) AS INTEGER)
+         AS c
+  FROM sents s LEFT JOIN (SELECT id, pos, unnest(regexp_extract_all(lower(sentence), '[a-z0-9_]+')) AS term
+                          FROM sents) t ON t.id = s.id AND t.pos = s.pos
+  LEFT JOIN lexicon l ON l.term = t.term GROUP BY s.id, s.pos, s.sentence),
+w AS (SELECT t.id, t.label, coalesce(sum(c * n) / sum(n), -1.0) AS wc FROM test t LEFT JOIN cls USING (id)
+      GROUP BY t.id, t.label)
+SELECT 'classifier' AS scorer, count(*) AS n_rows, count(*) FILTER (WHERE nb_label = label) AS n_correct,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE nb_label = label) / count(*) END AS accuracy
+FROM pred
+UNION ALL
+SELECT 'lexicon', count(*), count(*) FILTER (WHERE (label = 1.0 AND wc > 2) OR (label = 0.0 AND wc >= 0 AND wc < 2)),
+       CASE WHEN count(*) = 0 THEN NULL ELSE
+         count(*) FILTER (WHERE (label = 1.0 AND wc > 2) OR (label = 0.0 AND wc >= 0 AND wc < 2)) / count(*) END
+FROM w"""

@@ -176,3 +176,29 @@ FROM kept k JOIN lex USING (id) JOIN {corpus_sql.nb_scores_sql('kept')} s USING
 
 MODEL_AGREEMENT_SQL = f"""SELECT nlp_sentiment, nb_sentiment, count(*) AS n_posts
 FROM ({DUAL_SENTIMENT_SQL}) GROUP BY ALL"""
+
+_DUAL_WIDE_SQL = f"""SELECT d.*, p.user_id, p.screen_name, p.created_at
+FROM ({DUAL_SENTIMENT_SQL}) d JOIN (WITH {POSTS_CTE_SQL} SELECT * FROM posts) p USING (tweet_id)"""
+
+HOURLY_SENTIMENT_SQL = f"""SELECT make_timestamp(epoch_us(created_at) // 3600000000 * 3600000000) AS hour,
+       nlp_sentiment, nb_sentiment, count(*) AS n_posts
+FROM ({_DUAL_WIDE_SQL}) GROUP BY ALL"""
+
+_SHARES_SQL = """count(*) AS n_posts,
+       count(*) FILTER (WHERE nb_sentiment = 'POSITIVE') / count(*) AS share_nb_positive,
+       count(*) FILTER (WHERE nlp_sentiment IN ('POSITIVE', 'VERY_POSITIVE')) / count(*) AS share_nlp_positive"""
+
+HASHTAG_SENTIMENT_SQL = f"""SELECT tag, {_SHARES_SQL} FROM (
+  SELECT unnest(list_distinct(list_filter(list_transform(string_split(text, ' '), lambda x: lower(x)),
+                                          lambda x: starts_with(x, '#')))) AS tag, nb_sentiment, nlp_sentiment
+  FROM ({DUAL_SENTIMENT_SQL})) GROUP BY tag"""
+
+MENTION_SENTIMENT_SQL = f"""SELECT mention, {_SHARES_SQL} FROM (
+  SELECT DISTINCT tweet_id, lower(regexp_extract(tok, '^(@[A-Za-z0-9_]+)', 1)) AS mention, nb_sentiment, nlp_sentiment
+  FROM (SELECT tweet_id, unnest(string_split(text, ' ')) AS tok, nb_sentiment, nlp_sentiment
+        FROM ({DUAL_SENTIMENT_SQL}))
+  WHERE starts_with(tok, '@'))
+WHERE mention <> '' GROUP BY mention"""
+
+USER_SENTIMENT_SQL = f"""SELECT user_id, arg_max(screen_name, (created_at, tweet_id)) AS screen_name, {_SHARES_SQL}
+FROM ({_DUAL_WIDE_SQL}) GROUP BY user_id"""

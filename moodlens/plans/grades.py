@@ -20,6 +20,8 @@ from moodlens.operators.classifier import accuracy_summary, fit_classifier, fit_
 from moodlens.operators.sentences import LexiconScorer
 from moodlens.plans.training import corpus_model
 from moodlens.sources.tables import Tables
+from moodlens.sources.tweets import POSTS_CTE_SQL
+from moodlens.plans import corpus as corpus_sql
 
 GRADE_CLASSES = {"negative": 0.0, "positive": 1.0, "neutral": 2.0}
 
@@ -75,3 +77,33 @@ def graded_nb_fit(spark: SparkSession, data_dir: str, model_path: str | None = N
         rows.unpersist()
     return spark.createDataFrame([(n_train, acc["n_test"], acc["n_correct"], acc["accuracy"])],
                                  "n_train bigint, n_test bigint, n_correct bigint, accuracy double")
+
+
+# -- reference SQL (DuckDB) for tests ---------------------------------------------
+
+_GRADED_SQL = f"""WITH {POSTS_CTE_SQL},
+g AS (SELECT DISTINCT tweet_id, topic, grade FROM tweet_grades)
+SELECT p.tweet_id, p.text, g.topic, g.grade FROM posts p JOIN g USING (tweet_id)"""
+
+_CLEAN_SQL = r"""array_to_string(list_filter(regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}\p{Mn}_]+'),
+                             lambda w: regexp_full_match(w, '[A-Za-z][A-Za-z0-9]+')), ' ')"""
+
+NB_GRADES_EVALUATION_SQL = f"""WITH {corpus_sql.ROWS_CTE_SQL},
+graded AS (SELECT tweet_id AS id, {_CLEAN_SQL} AS text, topic, grade FROM ({_GRADED_SQL})
+           WHERE grade IN ('positive', 'negative'))
+SELECT topic, count(*) AS n_graded,
+       count(*) FILTER (WHERE (grade = 'positive') = (s.score_1 > s.score_0)) AS n_correct,
+       count(*) FILTER (WHERE (grade = 'positive') = (s.score_1 > s.score_0)) / count(*) AS accuracy
+FROM graded JOIN {corpus_sql.nb_scores_sql('graded')} s USING (id) GROUP BY topic"""
+
+LEXICON_GRADES_EVALUATION_SQL = f"""WITH graded AS (
+  SELECT tweet_id AS id, {_CLEAN_SQL} AS text, grade FROM ({_GRADED_SQL})
+  WHERE grade IN ('positive', 'negative', 'neutral')),
+cls AS (
+  SELECT g.id, CAST(least(4, greatest(0, 2 + coalesce(sum(l.polarity), 0))) AS INTEGER) AS cls
+  FROM graded g LEFT JOIN (SELECT id, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS term FROM graded) t
+    ON t.id = g.id LEFT JOIN lexicon l ON l.term = t.term GROUP BY g.id)
+SELECT grade, CASE WHEN text = '' THEN 'NOT_UNDERSTOOD'
+                   ELSE ['NOT_UNDERSTOOD', 'NEGATIVE', 'NEUTRAL', 'POSITIVE', 'VERY_POSITIVE'][cls + 1] END
+       AS nlp_sentiment, count(*) AS n_posts
+FROM graded JOIN cls USING (id) GROUP BY ALL"""

@@ -176,10 +176,11 @@ EXTRACT_TAGS_SQL = f"SELECT tweet_id, {_TAG_TOKENS_SQL} AS tags FROM tweets"
 
 HAS_TAG_FILTER_SQL = f"SELECT tweet_id, text FROM tweets WHERE text IS NOT NULL AND len({_TAG_TOKENS_SQL}) > 0"
 
-CLEAN_TEXT_SQL = r"""SELECT tweet_id, array_to_string(list_filter(
+_CLEAN_EXPR_SQL = r"""array_to_string(list_filter(
     regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}\p{Mn}_]+'),
-    lambda w: regexp_full_match(w, '[A-Za-z][A-Za-z0-9]+')), ' ') AS clean_text
-FROM tweets"""
+    lambda w: regexp_full_match(w, '[A-Za-z][A-Za-z0-9]+')), ' ')"""
+
+CLEAN_TEXT_SQL = f"SELECT tweet_id, {_CLEAN_EXPR_SQL} AS clean_text FROM tweets"
 
 CLEAN_TEXT_STRICT_SQL = CLEAN_TEXT_SQL.replace("[A-Za-z][A-Za-z0-9]+", "[A-Za-z][a-z0-9]+")
 
@@ -227,3 +228,24 @@ p AS (SELECT tweet_id AS id, text FROM posts)
 SELECT id AS tweet_id, score_0, score_1, CASE WHEN score_1 > score_0 THEN 1.0 ELSE 0.0 END AS nb_label,
        CASE WHEN score_1 > score_0 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS nb_sentiment
 FROM {corpus_sql.nb_scores_sql('p')}"""
+
+NB_CLASS_PROBABILITIES_SQL = f"""SELECT tweet_id, 1 / (1 + exp(score_1 - score_0)) AS prob_0,
+       1 - 1 / (1 + exp(score_1 - score_0)) AS prob_1,
+       CASE WHEN 1 - 1 / (1 + exp(score_1 - score_0)) > 1 / (1 + exp(score_1 - score_0)) THEN 1.0 ELSE 0.0 END
+       AS nb_label
+FROM ({NB_PREDICT_SQL})"""
+
+MODEL_LOAD_SQL = f"SELECT tweet_id, nb_label, nb_sentiment FROM ({NB_PREDICT_SQL})"
+
+FEATURE_MODEL_SQL = f"""WITH {corpus_sql.ROWS_CTE_SQL}, {POSTS_CTE_SQL}
+SELECT tweet_id, term, count(*) AS count FROM (
+  SELECT tweet_id, unnest(list_filter(regexp_extract_all(lower(coalesce(text, '')), '[a-z0-9_]+'),
+                                      lambda t: NOT list_contains({corpus_sql.STOP_LIST_SQL}, t))) AS term
+  FROM posts) JOIN vocab USING (term) GROUP BY ALL"""
+
+INGEST_TWEETS_SQL = f"WITH {POSTS_CTE_SQL} SELECT * FROM posts"
+
+POST_STREAM_SOURCE_SQL = "SELECT * FROM tweets"
+
+STREAM_FILTER_CLEAN_SQL = f"""SELECT tweet_id, text, {_CLEAN_EXPR_SQL} AS clean_text FROM tweets
+WHERE lang = 'en' AND regexp_matches(text, '(^| )[#@]')"""

@@ -19,6 +19,7 @@ from moodlens.operators.sentences import INLINE_LEXICON_LIMIT, LexiconScorer
 from moodlens.plans.training import corpus_model
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import POSTS_CTE_SQL, usable_rows
+from moodlens.plans import corpus as corpus_sql
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,3 +271,16 @@ SELECT days.day, count(t.term) AS n_tokens, count(l.term) AS n_matched,
        count(DISTINCT l.term) AS n_terms_seen
 FROM days LEFT JOIN toks t ON t.day = days.day LEFT JOIN lexicon l ON l.term = t.term
 GROUP BY days.day"""
+
+VOCABULARY_DRIFT_SQL = f"""WITH {corpus_sql.ROWS_CTE_SQL}, {POSTS_CTE_SQL},
+en AS (SELECT tweet_id, {_DAY_SQL} AS day,
+              list_filter(regexp_extract_all(lower(coalesce(text, '')), '[a-z0-9_]+'),
+                          lambda t: NOT list_contains({corpus_sql.STOP_LIST_SQL}, t)) AS toks
+       FROM posts WHERE lang = 'en'),
+known AS (SELECT day, count(*) AS n_known FROM (SELECT day, unnest(toks) AS term FROM en) JOIN vocab USING (term)
+          GROUP BY day)
+SELECT day, count(*) AS n_posts, sum(len(toks)) AS n_tokens, coalesce(max(k.n_known), 0) AS n_known,
+       CASE WHEN sum(len(toks)) = 0 THEN NULL ELSE coalesce(max(k.n_known), 0) / sum(len(toks)) END AS known_share
+FROM en LEFT JOIN known k USING (day) GROUP BY day"""
+
+STREAM_TAG_COUNTS_SQL = f"SELECT tag, n_posts FROM ({HASHTAG_COUNTS_SQL})"

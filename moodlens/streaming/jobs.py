@@ -6,13 +6,14 @@ stopped job resumes after its last committed micro-batch:
 
 * stateless jobs (source, filter and clean, classify) append to a Parquet
   sink, whose commit log makes output exactly-once;
-* jobs that must see each post once use ``dropDuplicates('tweet_id')``,
-  whose state store remembers every id however late a copy arrives (use the
-  RocksDB state store provider for large id sets);
-* keyed results go through ``foreachBatch`` into tables whose writes are
-  idempotent per batch id, so a re-run batch replaces its own output;
-* running counts are stateful aggregations emitted in update mode and
-  stored per batch; the latest value of each key is the running count.
+* jobs that must see each post once merge every micro-batch into a posts
+  table keyed by tweet_id (first arrival wins); the stored ids are the
+  durable state of seen posts, so a copy arriving later -- however late --
+  is dropped, and inside a batch the order is explicit (earliest
+  ``received_at``, or file and row position) rather than shuffle order;
+* results, reports and count increments of a batch are written under its
+  batch id, so a re-run batch replaces its own output and never doubles it;
+* running counts are the sums of the stored per-batch increments.
 """
 
 from __future__ import annotations
@@ -41,11 +42,22 @@ class StreamRun:
 
     checkpoint: str
     output: str
+    output_spark: SparkSession | None = None
+    max_files_per_trigger: int | None = None
 
     @staticmethod
-    def fresh(spark: SparkSession, job: str) -> "StreamRun":
+    def fresh(spark: SparkSession, job: str, session: SparkSession | None = None) -> "StreamRun":
         root = run_folder(spark, job)
-        return StreamRun(os.path.join(root, "checkpoint"), os.path.join(root, "output"))
+        return StreamRun(os.path.join(root, "checkpoint"), os.path.join(root, "output"), session or spark)
+
+    @staticmethod
+    def at(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> "StreamRun":
+        """A run kept below ``root``; starting it again resumes from its checkpoint."""
+        return StreamRun(os.path.join(root, "checkpoint"), os.path.join(root, "output"), spark,
+                         max_files_per_trigger)
+
+    def source(self, spark: SparkSession, path: str) -> DataFrame:
+        return read_tweet_stream(spark, path, self.max_files_per_trigger)
 
 
 def run_until_done(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
@@ -81,15 +93,15 @@ def filter_and_clean(stream: DataFrame) -> DataFrame:
 
 def post_stream_source(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Land every delivered row, unchanged, through a checkpointed stream."""
-    run = run or StreamRun.fresh(spark, "post_stream_source")
-    append_to_parquet(read_tweet_stream(spark, Tables(spark, data_dir).path("tweets")), run)
+    run = run or StreamRun.fresh(spark, "post_stream_source", spark)
+    append_to_parquet(run.source(spark, Tables(spark, data_dir).path("tweets")), run)
     return spark.read.parquet(run.output).select(*TWEET_COLUMNS)
 
 
 def stream_filter_clean(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """English tagged posts with cleaned text, appended as they land."""
-    run = run or StreamRun.fresh(spark, "stream_filter_clean")
-    append_to_parquet(filter_and_clean(read_tweet_stream(spark, Tables(spark, data_dir).path("tweets"))), run)
+    run = run or StreamRun.fresh(spark, "stream_filter_clean", spark)
+    append_to_parquet(filter_and_clean(run.source(spark, Tables(spark, data_dir).path("tweets"))), run)
     return spark.read.parquet(run.output)
 
 
@@ -101,9 +113,9 @@ def classify_stream(stream: DataFrame, model: SentimentModel) -> DataFrame:
 
 def stream_nb_predict(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Classify English tagged posts as they land with a model fitted beforehand."""
-    run = run or StreamRun.fresh(spark, "stream_nb_predict")
+    run = run or StreamRun.fresh(spark, "stream_nb_predict", spark)
     model = corpus_model(spark, data_dir).model  # ready before the stream starts
-    stream = read_tweet_stream(spark, Tables(spark, data_dir).path("tweets"))
+    stream = run.source(spark, Tables(spark, data_dir).path("tweets"))
     append_to_parquet(classify_stream(stream, model), run)
     return spark.read.parquet(run.output)
 
@@ -111,16 +123,46 @@ def stream_nb_predict(spark: SparkSession, data_dir: str, run: StreamRun | None
 # -- once per post --------------------------------------------------------------------
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each post's first delivery; later copies are dropped whatever their delay."""
-    return usable_rows(stream).dropDuplicates(["tweet_id"])
+def with_file_order(stream: DataFrame) -> DataFrame:
+    """Add ``_file_order``: (file time, file path, row in file) -- the arrival order."""
+    return stream.withColumn("_file_order", F.struct(
+        F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
+def _posts_batch_writer(run: StreamRun, order: list[F.Column], then=None):
+    """foreachBatch function: merge a micro-batch into the run's posts table.
+
+    The posts table remembers every id already inserted, so a copy arriving
+    in a later batch is dropped whatever its delay; ``then(new_posts,
+    batch_id)`` receives only the posts this batch inserted.
+    """
+    table = FirstArrivalTable(run.output_spark, os.path.join(run.output, "posts"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = usable_rows(batch).persist()
+        try:
+            new_posts = table.merge(rows, F.lit(batch_id), order)
+            if then is not None:
+                then(new_posts, batch_id)
+        finally:
+            rows.unpersist()
+
+    return table, write_batch
+
+
+def _run_batches(stream: DataFrame, run: StreamRun, write_batch, replay: bool = True,
+                 timeout_seconds: float | None = None) -> None:
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", run.checkpoint)
+    run_until_done(_trigger(writer, replay, "5 seconds").start(), None if replay else timeout_seconds)
 
 
 def stream_dedupe_tweets(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
-    """Every post once, in arrival order, through a checkpointed stream."""
-    run = run or StreamRun.fresh(spark, "stream_dedupe_tweets")
-    append_to_parquet(first_arrivals(read_tweet_stream(spark, Tables(spark, data_dir).path("tweets"))), run)
-    return spark.read.parquet(run.output).select(*TWEET_COLUMNS)
+    """Every post once: its first row in arrival (file) order; later copies dropped."""
+    run = run or StreamRun.fresh(spark, "stream_dedupe_tweets", spark)
+    stream = with_file_order(run.source(spark, Tables(spark, data_dir).path("tweets")))
+    table, write_batch = _posts_batch_writer(run, [F.col("_file_order")])
+    _run_batches(stream, run, write_batch)
+    return table.read().select(*TWEET_COLUMNS)
 
 
 def score_stream(stream: DataFrame, model: SentimentModel, scorer: LexiconScorer) -> DataFrame:
@@ -136,89 +178,99 @@ def score_stream(stream: DataFrame, model: SentimentModel, scorer: LexiconScorer
     return model.predict(labelled, "clean_text")
 
 
+def _write_batch_table(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one batch's rows to their own folder (re-running replaces them)."""
+    df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
+
+
+def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
+    try:
+        return spark.read.parquet(folder)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
 def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
                           replay: bool = True, timeout_seconds: float | None = 100.0) -> DataFrame:
     """Dual-score posts as they land into a results table keyed by tweet_id.
 
     The model is fitted before the stream starts.  Each micro-batch is
-    merged into the results table (first arrival wins) and its reports are
-    written under the batch id; both writes are idempotent per batch.
+    merged into the posts table (a post's earliest delivery in its first
+    batch wins); the posts it inserted are scored, and their results and
+    reports are written under the batch id, so every write is idempotent.
     """
-    run = run or StreamRun.fresh(spark, "stream_dual_sentiment")
+    run = run or StreamRun.fresh(spark, "stream_dual_sentiment", spark)
     tables = Tables(spark, data_dir)
     model = corpus_model(spark, data_dir).model
     scorer = LexiconScorer(tables.lexicon())
-    scored = score_stream(first_arrivals(read_tweet_stream(spark, tables.path("tweets"))), model, scorer)
-    results = FirstArrivalTable(spark, os.path.join(run.output, "results"))
+    results = os.path.join(run.output, "results")
     reports = os.path.join(run.output, "reports")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*DUAL_COLUMNS, "received_at").persist()
+    def score_new(new_posts: DataFrame, batch_id: int) -> None:
+        scored = score_stream(new_posts, model, scorer).select(*DUAL_COLUMNS).persist()
         try:
-            results.merge(rows, F.lit(batch_id))
-            write_reports(rows, reports, batch_id)
+            _write_batch_table(scored, results, batch_id)
+            write_reports(scored, reports, batch_id)
         finally:
-            rows.unpersist()
-
-    writer = (scored.writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", run.checkpoint))
-    run_until_done(_trigger(writer, replay, "5 seconds").start(), None if replay else timeout_seconds)
-    if not results.exists():
-        return spark.createDataFrame([], scored.select(*DUAL_COLUMNS).schema)
-    return results.read().select(*DUAL_COLUMNS)
+            scored.unpersist()
 
+    _, write_batch = _posts_batch_writer(run, [F.col("received_at")], score_new)
+    _run_batches(run.source(spark, tables.path("tweets")), run, write_batch, replay, timeout_seconds)
+    schema = "tweet_id bigint, text string, clean_text string, nlp_sentiment string, nb_sentiment string"
+    return _read_batches(spark, results, schema).select(*DUAL_COLUMNS)
 
-# -- running counts -----------------------------------------------------------------------
 
+def _running_counts(spark: SparkSession, run: StreamRun, counts_of, keys: list[str], schema: str,
+                    stream: DataFrame) -> DataFrame:
+    """Per-batch count increments of newly inserted posts, summed into running counts."""
+    folder = os.path.join(run.output, "increments")
 
-def _running_counts(counts: DataFrame, keys: list[str], value: str, run: StreamRun) -> None:
-    """Store update-mode rows per batch id (idempotent per batch)."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(os.path.join(run.output, f"batch={batch_id}")))
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", run.checkpoint).trigger(availableNow=True))
-    run_until_done(writer.start())
+    def add(new_posts: DataFrame, batch_id: int) -> None:
+        _write_batch_table(counts_of(new_posts), folder, batch_id)
 
-
-def latest_counts(spark: SparkSession, run: StreamRun, keys: list[str], value: str) -> DataFrame:
-    """The latest running value of each key over all stored batches."""
-    stored = spark.read.parquet(run.output)
-    return stored.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+    _, write_batch = _posts_batch_writer(run, [F.col("received_at")], add)
+    _run_batches(stream, run, write_batch)
+    return (_read_batches(spark, folder, schema + ", batch_id int")
+            .groupBy(*keys).agg(F.sum("n_posts").alias("n_posts")))
 
 
 def stream_tag_counts(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Running number of distinct posts per hashtag over the stream."""
-    run = run or StreamRun.fresh(spark, "stream_tag_counts")
-    posts = first_arrivals(read_tweet_stream(spark, Tables(spark, data_dir).path("tweets")))
-    counts = (posts.select(F.explode(tx.hashtags("text")).alias("tag"))
-              .groupBy("tag").agg(F.count(F.lit(1)).alias("n_posts")))
-    _running_counts(counts, ["tag"], "n_posts", run)
-    return latest_counts(spark, run, ["tag"], "n_posts")
+    run = run or StreamRun.fresh(spark, "stream_tag_counts", spark)
+
+    def counts_of(new_posts: DataFrame) -> DataFrame:
+        return (new_posts.select(F.explode(tx.hashtags("text")).alias("tag"))
+                .groupBy("tag").agg(F.count(F.lit(1)).alias("n_posts")))
+
+    stream = run.source(spark, Tables(spark, data_dir).path("tweets"))
+    return _running_counts(spark, run, counts_of, ["tag"], "tag string, n_posts bigint", stream)
 
 
 def stream_model_agreement(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Running posts per (lexicon label, classifier label) over the stream."""
-    run = run or StreamRun.fresh(spark, "stream_model_agreement")
+    run = run or StreamRun.fresh(spark, "stream_model_agreement", spark)
     tables = Tables(spark, data_dir)
-    model = corpus_model(spark, data_dir).model
-    scored = score_stream(first_arrivals(read_tweet_stream(spark, tables.path("tweets"))), model,
-                          LexiconScorer(tables.lexicon()))
-    counts = scored.groupBy("nlp_sentiment", "nb_sentiment").agg(F.count(F.lit(1)).alias("n_posts"))
-    _running_counts(counts, ["nlp_sentiment", "nb_sentiment"], "n_posts", run)
-    return latest_counts(spark, run, ["nlp_sentiment", "nb_sentiment"], "n_posts")
+    model = corpus_model(spark, data_dir).model  # ready before the stream starts
+    scorer = LexiconScorer(tables.lexicon())
+
+    def counts_of(new_posts: DataFrame) -> DataFrame:
+        return (score_stream(new_posts, model, scorer).groupBy("nlp_sentiment", "nb_sentiment")
+                .agg(F.count(F.lit(1)).alias("n_posts")))
+
+    stream = run.source(spark, tables.path("tweets"))
+    return _running_counts(spark, run, counts_of, ["nlp_sentiment", "nb_sentiment"],
+                           "nlp_sentiment string, nb_sentiment string, n_posts bigint", stream)
 
 
 # -- upserts ---------------------------------------------------------------------------
 
 
-def ingest_batch(rows: DataFrame, posts_table: FirstArrivalTable, quarantine_path: str, batch: F.Column) -> None:
+def ingest_batch(rows: DataFrame, posts_table: FirstArrivalTable, quarantine_path: str, batch: F.Column) -> DataFrame:
     """Quarantine unusable rows and merge the others into the posts table."""
-    bad = quarantined_rows(rows).withColumn("batch", batch.cast("string"))
+    bad = quarantined_rows(rows).withColumn("batch", F.concat(F.lit("b"), batch.cast("string")))
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch") \
         .parquet(quarantine_path)
-    posts_table.merge(usable_rows(rows), batch)
+    return posts_table.merge(usable_rows(rows), batch, [F.col("received_at")])
 
 
 def ingest_tweets(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -228,7 +280,7 @@ def ingest_tweets(spark: SparkSession, data_dir: str, run: StreamRun | None = No
     their reason; each micro-batch is merged into the posts table keyed by
     tweet_id, keeping the earliest arrival.
     """
-    run = run or StreamRun.fresh(spark, "ingest_tweets")
+    run = run or StreamRun.fresh(spark, "ingest_tweets", spark)
     table = FirstArrivalTable(spark, os.path.join(run.output, "posts"))
     quarantine = os.path.join(run.output, "quarantine")
 
@@ -239,9 +291,7 @@ def ingest_tweets(spark: SparkSession, data_dir: str, run: StreamRun | None = No
         finally:
             rows.unpersist()
 
-    stream = read_tweet_stream(spark, Tables(spark, data_dir).path("tweets"))
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", run.checkpoint)
-    run_until_done(writer.trigger(availableNow=True).start())
+    _run_batches(run.source(spark, Tables(spark, data_dir).path("tweets")), run, write_batch)
     return table.read().select(*TWEET_COLUMNS)
 
 
@@ -264,5 +314,5 @@ def tweet_sentiment_upsert(spark: SparkSession, data_dir: str, table_path: str |
     rows = usable_rows(tables.tweets())
     scored = score_posts_rows(rows, model, scorer).select(*DUAL_COLUMNS, "received_at")
     table = FirstArrivalTable(spark, path)
-    table.merge(scored, F.unix_seconds(tx.utc_hour("received_at")))
+    table.merge(scored, F.unix_seconds(tx.utc_hour("received_at")), [F.col("received_at")])
     return table.read().select(*DUAL_COLUMNS, F.col("received_at").alias("first_received_at"))

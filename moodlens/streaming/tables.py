@@ -1,71 +1,80 @@
-"""A results table keyed by post id where the first arrival of a key wins.
+"""A table keyed by post id where the first arrival of a key wins.
 
 The table is Parquet, partitioned by the batch that inserted each row.  A
 merge writes only the partitions of the batches it receives (dynamic
 partition overwrite), so re-running a batch -- after a failure, a restart
 or on request -- replaces exactly its own rows and never duplicates them.
+The stored keys are the durable "seen ids" of a stream: a copy of a post
+that arrives in a later batch is never inserted again, however late.
 
 Merging several batches at once gives the same table as merging them one
 after another in batch order: each key is inserted by the earliest batch
-that carries it, with the earliest ``order`` value inside that batch.
+that carries it, with its first row there by the given ordering.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COL = "batch"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 class FirstArrivalTable:
-    """Upsert target: one row per ``key``, the first batch's earliest row."""
+    """Upsert target: one row per ``key``, the first row of its first batch."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "tweet_id", order: str = "received_at"):
+    def __init__(self, spark: SparkSession, path: str, key: str = "tweet_id"):
         self.spark = spark
         self.path = path
         self.key = key
-        self.order = order
-
-    def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        self._schema: T.StructType | None = None
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            if self._schema is None:
+                raise
+            return self.spark.createDataFrame([], self._schema)
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
 
-    def merge(self, rows: DataFrame, batch: F.Column | str) -> None:
-        """Insert the keys of ``rows`` not stored by another batch.
+    def merge(self, rows: DataFrame, batch: Column, order: list[Column]) -> DataFrame:
+        """Insert the keys of ``rows`` not stored by another batch; return the inserted rows.
 
-        ``batch`` orders batches (an hour, a micro-batch id, ...); rows of
-        the same key inside the incoming batches are reduced to the one with
-        the smallest (batch, order).  Stored rows of the incoming batches
-        are replaced, stored rows of other batches are kept unchanged.
+        ``batch`` orders batches (an hour, a micro-batch id, ...); inside the
+        incoming batches a key keeps its row with the smallest (batch,
+        ``order``).  Stored rows of the incoming batches are replaced, rows
+        of other batches are kept unchanged.  Columns whose names start with
+        an underscore are not stored.
         """
-        batch_col = F.col(batch) if isinstance(batch, str) else batch
-        incoming = rows.withColumn(BATCH_COL, batch_col.cast("string"))
-        w = Window.partitionBy(self.key).orderBy(F.col("_batch_order"), F.col(self.order).asc_nulls_last())
-        first = (incoming.withColumn("_batch_order", batch_col)
-                 .withColumn("_rank", F.row_number().over(w))
-                 .filter(F.col("_rank") == 1).drop("_rank", "_batch_order"))
-        if self.exists():
-            stored = self.read().select(self.key, BATCH_COL)
+        # partition values get a letter prefix so they are read back as strings
+        incoming = (rows.withColumn("_batch_order", batch)
+                    .withColumn(BATCH_COL, F.concat(F.lit("b"), batch.cast("string"))))
+        w = Window.partitionBy(self.key).orderBy(F.col("_batch_order"), *order)
+        first = (incoming.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1))
+        stored = self._stored()
+        if stored is not None:
             # Post ids grow with time, so the keys of a batch span a narrow
             # range: restricting stored keys to it lets Parquet statistics skip
             # most of the table before the anti-join.
             bounds = rows.agg(F.min(self.key).alias("lo"), F.max(self.key).alias("hi")).first()
-            if bounds["lo"] is None:
-                return
-            stored = stored.filter(F.col(self.key).between(bounds["lo"], bounds["hi"]))
-            batches = incoming.select(BATCH_COL).distinct()
-            other = stored.join(batches, BATCH_COL, "left_anti").select(self.key)
-            first = first.join(other, self.key, "left_anti")
+            if bounds["lo"] is not None:
+                batches = incoming.select(BATCH_COL).distinct()
+                other = (stored.filter(F.col(self.key).between(bounds["lo"], bounds["hi"]))
+                         .select(self.key, BATCH_COL).join(batches, BATCH_COL, "left_anti").select(self.key))
+                first = first.join(other, self.key, "left_anti")
+        keep = [c for c in first.columns if not c.startswith("_")]
+        out = first.select(*keep)
+        self._schema = out.schema
         # one file per batch partition: batches are small next to the table
-        (first.repartition(BATCH_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (out.repartition(BATCH_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COL).parquet(self.path))
+        written = self.read()
+        return written.join(incoming.select(BATCH_COL).distinct(), BATCH_COL, "left_semi")

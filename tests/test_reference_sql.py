@@ -5,7 +5,8 @@ import os
 import pytest
 
 from frames import duck, duck_rows, spark_rows
-from moodlens.plans import corpus, dual, posts, reports
+from moodlens.plans import corpus, dual, grades, posts, reports
+from moodlens.streaming import jobs as streaming
 
 CASES = {
     "language_filter": (posts.language_filter, posts.LANGUAGE_FILTER_SQL),
@@ -45,6 +46,28 @@ CASES = {
     "nb_confusion_matrix": (corpus.nb_confusion_matrix, corpus.NB_CONFUSION_MATRIX_SQL),
     "dual_sentiment": (dual.dual_sentiment, dual.DUAL_SENTIMENT_SQL),
     "model_agreement": (dual.model_agreement, dual.MODEL_AGREEMENT_SQL),
+    "hourly_sentiment": (dual.hourly_sentiment, dual.HOURLY_SENTIMENT_SQL),
+    "hashtag_sentiment": (dual.hashtag_sentiment, dual.HASHTAG_SENTIMENT_SQL),
+    "mention_sentiment": (dual.mention_sentiment, dual.MENTION_SENTIMENT_SQL),
+    "user_sentiment": (dual.user_sentiment, dual.USER_SENTIMENT_SQL),
+    "nb_grades_evaluation": (grades.nb_grades_evaluation, grades.NB_GRADES_EVALUATION_SQL),
+    "lexicon_grades_evaluation": (grades.lexicon_grades_evaluation, grades.LEXICON_GRADES_EVALUATION_SQL),
+    "nb_class_metrics": (lambda s, d: corpus.nb_class_metrics(s, d).drop("f1"), corpus.NB_CLASS_METRICS_SQL),
+    "nb_top_terms": (corpus.nb_top_terms, corpus.NB_TOP_TERMS_SQL),
+    "train_and_evaluate": (corpus.train_and_evaluate_job, corpus.TRAIN_AND_EVALUATE_SQL),
+    "model_save": (corpus.model_save, corpus.MODEL_SAVE_SQL),
+    "scorer_accuracy_on_corpus": (corpus.scorer_accuracy_on_corpus, corpus.SCORER_ACCURACY_ON_CORPUS_SQL),
+    "nb_class_probabilities": (posts.nb_class_probabilities, posts.NB_CLASS_PROBABILITIES_SQL),
+    "model_load": (posts.model_load, posts.MODEL_LOAD_SQL),
+    "load_or_fit": (posts.load_or_fit, posts.MODEL_LOAD_SQL),
+    "feature_model": (posts.feature_model, posts.FEATURE_MODEL_SQL),
+    "vocabulary_drift": (reports.vocabulary_drift, reports.VOCABULARY_DRIFT_SQL),
+    "ingest_tweets": (streaming.ingest_tweets, posts.INGEST_TWEETS_SQL),
+    "post_stream_source": (streaming.post_stream_source, posts.POST_STREAM_SOURCE_SQL),
+    "stream_filter_clean": (streaming.stream_filter_clean, posts.STREAM_FILTER_CLEAN_SQL),
+    "stream_dual_sentiment": (streaming.stream_dual_sentiment, dual.DUAL_SENTIMENT_SQL),
+    "stream_model_agreement": (streaming.stream_model_agreement, dual.MODEL_AGREEMENT_SQL),
+    "stream_tag_counts": (streaming.stream_tag_counts, reports.STREAM_TAG_COUNTS_SQL),
 }
 
 DATASETS = ["sf0.01", "odd"]
