@@ -316,3 +316,16 @@ def tweet_sentiment_upsert(spark: SparkSession, data_dir: str, table_path: str |
     table = FirstArrivalTable(spark, path)
     table.merge(scored, F.unix_seconds(tx.utc_hour("received_at")), [F.col("received_at")])
     return table.read().select(*DUAL_COLUMNS, F.col("received_at").alias("first_received_at"))
+
+
+# -- reference SQL (DuckDB) for tests ---------------------------------------------
+
+def _upsert_sql() -> str:
+    from moodlens.plans.dual import DUAL_SENTIMENT_SQL
+    from moodlens.sources.tweets import POSTS_CTE_SQL
+
+    return f"""SELECT d.*, p.received_at AS first_received_at
+FROM ({DUAL_SENTIMENT_SQL}) d JOIN (WITH {POSTS_CTE_SQL} SELECT * FROM posts) p USING (tweet_id)"""
+
+
+TWEET_SENTIMENT_UPSERT_SQL = _upsert_sql()

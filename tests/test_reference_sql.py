@@ -68,6 +68,7 @@ CASES = {
     "stream_dual_sentiment": (streaming.stream_dual_sentiment, dual.DUAL_SENTIMENT_SQL),
     "stream_model_agreement": (streaming.stream_model_agreement, dual.MODEL_AGREEMENT_SQL),
     "stream_tag_counts": (streaming.stream_tag_counts, reports.STREAM_TAG_COUNTS_SQL),
+    "tweet_sentiment_upsert": (streaming.tweet_sentiment_upsert, streaming.TWEET_SENTIMENT_UPSERT_SQL),
 }
 
 DATASETS = ["sf0.01", "odd"]
