@@ -30,7 +30,7 @@ from moodlens.functions import text as tx
 DEFAULT_VOCAB_SIZE = 1 << 18
 DEFAULT_SMOOTHING = 1.0
 
-# Film titles of the original training corpus, listed as extra stop words
+# Film titles common in movie-review corpora, listed as extra stop words
 # next to the default English list (optional; off by default).
 DOMAIN_STOP_WORDS = ["da", "vinci", "code", "mission", "impossible", "harry", "potter", "brokeback", "mountain"]
 

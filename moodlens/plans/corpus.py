@@ -249,7 +249,7 @@ def scorer_accuracy_on_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_rows")))
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------------
+# -- DuckDB SQL stating the expected result, for tests ------------------------
 
 STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in default_stop_words()) + "]"
 

@@ -155,7 +155,7 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------------
+# -- DuckDB SQL stating the expected result, for tests ------------------------
 
 DUAL_SENTIMENT_SQL = rf"""WITH {corpus_sql.ROWS_CTE_SQL}, {POSTS_CTE_SQL},
 kept AS (

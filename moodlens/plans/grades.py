@@ -79,7 +79,7 @@ def graded_nb_fit(spark: SparkSession, data_dir: str, model_path: str | None = N
                                  "n_train bigint, n_test bigint, n_correct bigint, accuracy double")
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------------
+# -- DuckDB SQL stating the expected result, for tests ------------------------
 
 _GRADED_SQL = f"""WITH {POSTS_CTE_SQL},
 g AS (SELECT DISTINCT tweet_id, topic, grade FROM tweet_grades)

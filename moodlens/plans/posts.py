@@ -165,7 +165,7 @@ def load_or_fit(spark: SparkSession, data_dir: str, model_path: str | None = Non
             .select("tweet_id", "nb_label", "nb_sentiment"))
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------------
+# -- DuckDB SQL stating the expected result, for tests ------------------------
 
 _TAG_TOKENS_SQL = ("list_transform(list_filter(string_split(coalesce(text, ''), ' '), "
                    "lambda x: starts_with(x, '#') OR starts_with(x, '@')), lambda x: lower(x))")

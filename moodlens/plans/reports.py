@@ -211,7 +211,7 @@ def approx_sentiment_quantiles(spark: SparkSession, data_dir: str, accuracy: int
                     F.col("q")[2].alias("q75")))
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------------
+# -- DuckDB SQL stating the expected result, for tests ------------------------
 
 _DAY_SQL = "(DATE '1970-01-01' + CAST(epoch_us(created_at) // 86400000000 AS INTEGER))"
 _HASHTAGS_SQL = ("list_distinct(list_filter(list_transform(string_split(coalesce(text, ''), ' '), lambda x: lower(x)), "

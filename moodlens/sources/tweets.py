@@ -95,7 +95,7 @@ def load_posts(spark: SparkSession, path: str) -> DataFrame:
 
 
 # DuckDB SQL for the posts (one row per tweet_id, earliest delivery), used as
-# a common table expression by the reference SQL of the jobs.
+# a common table expression by the expected-result SQL of the jobs.
 POSTS_CTE_SQL = """posts AS (
   SELECT * EXCLUDE (arrival_rank) FROM (
     SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY received_at) AS arrival_rank

@@ -318,7 +318,7 @@ def tweet_sentiment_upsert(spark: SparkSession, data_dir: str, table_path: str |
     return table.read().select(*DUAL_COLUMNS, F.col("received_at").alias("first_received_at"))
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------------
+# -- DuckDB SQL stating the expected result, for tests ------------------------
 
 def _upsert_sql() -> str:
     from moodlens.plans.dual import DUAL_SENTIMENT_SQL

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables."""
+"""Each query against SQL stating its expected result, run by DuckDB over the same tables."""
 
 import os
 
@@ -76,11 +76,11 @@ DATASETS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, dataset):
+def test_matches_expected_sql(spark, name, dataset):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
     job, sql = CASES[name]
     got, cols = spark_rows(job(spark, data_dir))
     want = duck_rows(duck(data_dir), sql, cols)
-    assert len(got) == len(want), f"{name}: {len(got)} rows, reference {len(want)}"
+    assert len(got) == len(want), f"{name}: {len(got)} rows, expected {len(want)}"
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, f"{name}: {len(diff)} differing rows, e.g. {diff[:3]}"

@@ -1,4 +1,4 @@
-"""Reports without reference SQL: checked against exact versions or their laws."""
+"""Reports without expected-result SQL: checked against exact versions or their laws."""
 
 from pyspark.sql import functions as F
 
