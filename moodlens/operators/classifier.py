@@ -23,7 +23,6 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IDF, IDFMo
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from moodlens.functions import text as tx
 

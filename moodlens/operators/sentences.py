@@ -9,9 +9,10 @@ mean, floored into bands.
 Two execution strategies give the same rows:
 
 * **inline** (default when the lexicon has at most ``INLINE_LEXICON_LIMIT``
-  terms): the lexicon becomes a literal map inside the expression and every
-  post is scored by array functions in a single narrow projection -- no
-  explode, no join and no shuffle, whatever the number of posts;
+  terms): the lexicon becomes literal term sets inside the expression (hash
+  sets after optimization) and every post is scored by array functions in a
+  single narrow projection -- no explode, no join and no shuffle, whatever
+  the number of posts;
 * **join**: sentences and tokens are exploded, joined to the lexicon and
   aggregated back per sentence and per post.  Used for lexicons too large to
   inline; it shuffles on (post, sentence) and post.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions import text as tx
 
-# Lexicons with at most this many terms are inlined as a literal map.
+# Lexicons with at most this many terms are inlined as literal term sets.
 INLINE_LEXICON_LIMIT = 10_000
 
 NOT_UNDERSTOOD = "NOT_UNDERSTOOD"
@@ -79,7 +80,7 @@ class LexiconScorer:
     inline_limit: int = INLINE_LEXICON_LIMIT
 
     def __post_init__(self):
-        self._map: Column | None = None
+        self._groups: dict[int, list[str]] = {}
         self._inline: bool | None = None
 
     # -- strategy ------------------------------------------------------------
@@ -87,24 +88,37 @@ class LexiconScorer:
     def inline(self) -> bool:
         """True when the lexicon is small enough to embed in expressions.
 
-        The lexicon's size is counted first; only a lexicon within the limit
-        is brought to the driver.
+        At most ``inline_limit + 1`` rows are fetched, so a large lexicon is
+        never brought to the driver whole.
         """
         if self._inline is None:
-            n = self.lexicon.count()
-            self._inline = n <= self.inline_limit
+            pairs = (self.lexicon.select(F.lower("term").alias("term"), F.col("polarity").cast("int"))
+                     .limit(self.inline_limit + 1).collect())
+            self._inline = len(pairs) <= self.inline_limit
             if self._inline:
-                pairs = self.lexicon.select(F.lower("term").alias("term"), "polarity").collect()
-                keys = [F.lit(r["term"]) for r in pairs]
-                vals = [F.lit(int(r["polarity"])) for r in pairs]
-                self._map = F.map_from_arrays(F.array(*keys).cast("array<string>"),
-                                              F.array(*vals).cast("array<int>"))
+                self._groups = {}
+                for term, polarity in pairs:
+                    self._groups.setdefault(int(polarity), []).append(term)
         return self._inline
 
+    def _polarity(self, token: Column) -> Column:
+        """Polarity of one token (0 when not in the lexicon).
+
+        Built from ``IN`` lists, which the optimizer turns into hash sets: one
+        set lookup for "any term", then one per polarity value.
+        """
+        all_terms = [t for ts in self._groups.values() for t in ts]
+        if not all_terms:
+            return F.lit(0)
+        by_polarity = None
+        for polarity, terms in sorted(self._groups.items()):
+            cond = token.isin(*terms)
+            by_polarity = (F.when(cond, F.lit(polarity)) if by_polarity is None
+                           else by_polarity.when(cond, F.lit(polarity)))
+        return F.when(token.isin(*all_terms), by_polarity.otherwise(F.lit(0))).otherwise(F.lit(0))
+
     def _token_score(self, sentence: Column) -> Column:
-        lex = self._map
-        return F.aggregate(tx.tokens(sentence), F.lit(0),
-                           lambda acc, t: acc + F.coalesce(F.try_element_at(lex, t), F.lit(0)))
+        return F.aggregate(tx.tokens(sentence), F.lit(0), lambda acc, t: acc + self._polarity(t))
 
     def sentence_class(self, sentence: Column) -> Column:
         """Class 0..4 of one sentence (inline strategy only)."""

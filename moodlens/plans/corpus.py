@@ -13,7 +13,6 @@ from moodlens.config import run_folder
 from moodlens.functions import text as tx
 from moodlens.operators import features as feat
 from moodlens.operators.classifier import (
-    DEFAULT_VOCAB_SIZE,
     SentimentModel,
     class_metrics,
     confusion_matrix,
@@ -23,8 +22,7 @@ from moodlens.operators.classifier import (
     stop_words_with_domain,
     top_terms,
 )
-from moodlens.operators.sentences import LexiconScorer
-from moodlens.plans.training import corpus_model, labelled_with_side, train_and_evaluate
+from moodlens.plans.training import corpus_model, labelled_with_side, lexicon_scorer, train_and_evaluate
 from moodlens.sources import corpus as corpus_src
 from moodlens.sources.tables import Tables
 
@@ -236,7 +234,7 @@ def scorer_accuracy_on_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     result = corpus_model(spark, data_dir)
     test = labelled_with_side(tables.corpus_lines()).filter(F.col("side") == "test")
-    scored = LexiconScorer(tables.lexicon()).detect(
+    scored = lexicon_scorer(spark, data_dir).detect(
         result.model.predict(test, "sentence"), "line_id", "sentence")
     wc = F.col("weighted_class")
     lex_ok = ((F.col("label") == 1.0) & (wc > 2)) | ((F.col("label") == 0.0) & (wc >= 0) & (wc < 2))

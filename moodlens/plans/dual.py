@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import SentimentModel
 from moodlens.operators.sentences import POSITIVE, VERY_POSITIVE, LexiconScorer
-from moodlens.plans.training import corpus_model
+from moodlens.plans.training import corpus_model, lexicon_scorer
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import POSTS_CTE_SQL
 from moodlens.plans import corpus as corpus_sql
@@ -41,7 +41,7 @@ def dual_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored English tagged posts of ``data_dir`` with every post column."""
     tables = Tables(spark, data_dir)
     model = corpus_model(spark, data_dir).model
-    return score_posts(tables.posts(), model, LexiconScorer(tables.lexicon()))
+    return score_posts(tables.posts(), model, lexicon_scorer(spark, data_dir))
 
 
 def dual_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

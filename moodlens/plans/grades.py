@@ -17,8 +17,7 @@ from pyspark.storagelevel import StorageLevel
 from moodlens.config import run_folder
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import accuracy_summary, fit_classifier, fit_features, split_side
-from moodlens.operators.sentences import LexiconScorer
-from moodlens.plans.training import corpus_model
+from moodlens.plans.training import corpus_model, lexicon_scorer
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import POSTS_CTE_SQL
 from moodlens.plans import corpus as corpus_sql
@@ -50,7 +49,7 @@ def lexicon_grades_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per (human grade, lexicon label) pair."""
     tables = Tables(spark, data_dir)
     graded = graded_posts(tables, ("positive", "negative", "neutral")).withColumn("clean_text", tx.clean_text("text"))
-    scored = LexiconScorer(tables.lexicon()).detect(graded, "tweet_id", "clean_text")
+    scored = lexicon_scorer(spark, data_dir).detect(graded, "tweet_id", "clean_text")
     return scored.groupBy("grade", "nlp_sentiment").agg(F.count(F.lit(1)).alias("n_posts"))
 
 

@@ -16,7 +16,7 @@ from moodlens.config import run_folder
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import SentimentModel, class_probabilities
 from moodlens.operators.sentences import LexiconScorer, sentiment_bucket
-from moodlens.plans.training import corpus_model, train_and_evaluate
+from moodlens.plans.training import corpus_model, lexicon_scorer, train_and_evaluate
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import POSTS_CTE_SQL
 from moodlens.plans import corpus as corpus_sql
@@ -65,7 +65,7 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scorer(spark: SparkSession, data_dir: str) -> LexiconScorer:
-    return LexiconScorer(Tables(spark, data_dir).lexicon())
+    return lexicon_scorer(spark, data_dir)
 
 
 def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

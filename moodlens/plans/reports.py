@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import BROADCAST_TERM_LIMIT, filtered_tokens
-from moodlens.operators.sentences import INLINE_LEXICON_LIMIT, LexiconScorer
-from moodlens.plans.training import corpus_model
+from moodlens.plans.training import corpus_model, lexicon_scorer
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import POSTS_CTE_SQL, usable_rows
 from moodlens.plans import corpus as corpus_sql
@@ -147,7 +146,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of English posts: tokens, tokens in the lexicon and lexicon terms seen."""
     tables = Tables(spark, data_dir)
     lexicon = tables.lexicon().select(F.lower("term").alias("term"), F.lit(True).alias("matched"))
-    if lexicon.count() <= INLINE_LEXICON_LIMIT:
+    if lexicon_scorer(spark, data_dir).inline:  # at most INLINE_LEXICON_LIMIT terms
         lexicon = F.broadcast(lexicon)
     tokens = (tables.posts().filter(tx.is_english("lang"))
               .select(tx.utc_day("created_at").alias("day"), F.explode_outer(tx.tokens("text")).alias("term"))
@@ -203,7 +202,7 @@ def approx_sentiment_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     """
     tables = Tables(spark, data_dir)
     posts = tables.posts().filter(tx.is_english("lang"))
-    scored = LexiconScorer(tables.lexicon()).detect(posts, "tweet_id", "text").filter(F.col("n_sentences") > 0)
+    scored = lexicon_scorer(spark, data_dir).detect(posts, "tweet_id", "text").filter(F.col("n_sentences") > 0)
     q = F.percentile_approx("weighted_class", [0.25, 0.5, 0.75], accuracy)
     return (scored.groupBy(tx.utc_day("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_posts"), q.alias("q"))

@@ -114,6 +114,23 @@ def corpus_model(spark: SparkSession, data_dir: str, fit_features_on: str = "all
     return _MODELS[key]
 
 
+_SCORERS: dict[tuple, "LexiconScorer"] = {}
+
+
+def lexicon_scorer(spark: SparkSession, data_dir: str) -> "LexiconScorer":
+    """The lexicon scorer of ``data_dir``, built once per session and lexicon file version."""
+    from moodlens.operators.sentences import LexiconScorer
+
+    tables = Tables(spark, data_dir)
+    path = tables.path("lexicon")
+    key = (id(spark), os.path.abspath(path), _fingerprint(path))
+    if key not in _SCORERS:
+        scorer = LexiconScorer(tables.lexicon())
+        scorer.inline  # decide the strategy (and fetch a small lexicon) once
+        _SCORERS[key] = scorer
+    return _SCORERS[key]
+
+
 def save_model(spark: SparkSession, model: SentimentModel, path: str | None = None) -> str:
     path = path or os.path.join(run_folder(spark, "model"), "sentiment_model")
     model.save(path)

@@ -77,6 +77,8 @@ def earliest_arrival(rows: DataFrame, key: str = "tweet_id", order: str = "recei
     Planned as a hash exchange on the key with a partial top-1 before the
     shuffle (WindowGroupLimit), so at most one row per key and map task is
     shuffled; the key is a post id, which never concentrates on one task.
+    Unlike an aggregate over a struct of all columns, the window lets the
+    optimizer prune the scan to the columns a job actually uses.
     """
     w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last())
     return (rows.withColumn("_arrival_rank", F.row_number().over(w))

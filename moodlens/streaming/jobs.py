@@ -30,7 +30,7 @@ from moodlens.functions import text as tx
 from moodlens.operators.classifier import SentimentModel
 from moodlens.operators.sentences import LexiconScorer
 from moodlens.plans.dual import DUAL_COLUMNS, english_tagged, write_reports
-from moodlens.plans.training import corpus_model
+from moodlens.plans.training import corpus_model, lexicon_scorer
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import TWEET_COLUMNS, quarantined_rows, read_tweet_stream, usable_rows
 from moodlens.streaming.tables import FirstArrivalTable
@@ -202,7 +202,7 @@ def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | N
     run = run or StreamRun.fresh(spark, "stream_dual_sentiment", spark)
     tables = Tables(spark, data_dir)
     model = corpus_model(spark, data_dir).model
-    scorer = LexiconScorer(tables.lexicon())
+    scorer = lexicon_scorer(spark, data_dir)
     results = os.path.join(run.output, "results")
     reports = os.path.join(run.output, "reports")
 
@@ -251,7 +251,7 @@ def stream_model_agreement(spark: SparkSession, data_dir: str, run: StreamRun |
     run = run or StreamRun.fresh(spark, "stream_model_agreement", spark)
     tables = Tables(spark, data_dir)
     model = corpus_model(spark, data_dir).model  # ready before the stream starts
-    scorer = LexiconScorer(tables.lexicon())
+    scorer = lexicon_scorer(spark, data_dir)
 
     def counts_of(new_posts: DataFrame) -> DataFrame:
         return (score_stream(new_posts, model, scorer).groupBy("nlp_sentiment", "nb_sentiment")
@@ -303,19 +303,27 @@ def score_posts_rows(rows: DataFrame, model: SentimentModel, scorer: LexiconScor
 def tweet_sentiment_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge hourly arrival batches of scored posts into a table keyed by tweet_id.
 
-    Batches are the UTC hours of ``received_at``.  All pending hours are
-    merged in one pass, which gives the same table as merging them one by
-    one in time order; re-running any hour, or all of them, changes nothing.
+    Batches are the UTC hours of ``received_at``.  Each batch is first
+    merged into a posts table (a post's earliest delivery in its first batch
+    wins, and every id stays remembered); only the posts a batch inserted are
+    filtered, scored and written to the results under that batch.  All
+    pending hours are merged in one pass, which gives the same tables as
+    merging them one by one in time order; re-running any hour, or all of
+    them, changes nothing.
     """
     tables = Tables(spark, data_dir)
-    path = table_path or os.path.join(run_folder(spark, "tweet_sentiment_upsert"), "results")
+    root = table_path or run_folder(spark, "tweet_sentiment_upsert")
     model = corpus_model(spark, data_dir).model
-    scorer = LexiconScorer(tables.lexicon())
-    rows = usable_rows(tables.tweets())
-    scored = score_posts_rows(rows, model, scorer).select(*DUAL_COLUMNS, "received_at")
-    table = FirstArrivalTable(spark, path)
-    table.merge(scored, F.unix_seconds(tx.utc_hour("received_at")), [F.col("received_at")])
-    return table.read().select(*DUAL_COLUMNS, F.col("received_at").alias("first_received_at"))
+    scorer = lexicon_scorer(spark, data_dir)
+    posts = FirstArrivalTable(spark, os.path.join(root, "posts"))
+    hour = F.unix_seconds(tx.utc_hour("received_at"))
+    new_posts = posts.merge(usable_rows(tables.tweets()), hour, [F.col("received_at")])
+    scored = score_posts_rows(new_posts, model, scorer).select(
+        *DUAL_COLUMNS, F.col("received_at").alias("first_received_at"), "batch")
+    results = os.path.join(root, "results")
+    (scored.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(results))
+    return spark.read.parquet(results).select(*DUAL_COLUMNS, "first_received_at")
 
 
 # -- DuckDB SQL stating the expected result, for tests ------------------------

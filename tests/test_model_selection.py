@@ -1,6 +1,5 @@
 """Cross-validated smoothing search against explicit per-fold MLlib fits."""
 
-import os
 
 import pytest
 from pyspark.ml import PipelineModel
