@@ -22,6 +22,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def reliable_checkpoints(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared checkpoint root if it is not yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "moodlens", "rdd"))
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "moodlens", job, uuid.uuid4().hex)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodlens.config import reliable_checkpoints
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import BROADCAST_TERM_LIMIT, filtered_tokens
 from moodlens.plans.training import corpus_model, lexicon_scorer
@@ -182,11 +183,14 @@ def approx_hashtag_heavy_hitters(spark: SparkSession, data_dir: str, share: floa
     which is within any error bound the report allows.
     """
     posts = _posts(spark, data_dir).select(F.posexplode_outer(tx.hashtags("text")).alias("pos", "tag"))
+    reliable_checkpoints(spark)
+    # written to the shared checkpoint folder: read twice below, and safe
+    # from executor loss without recomputing the posts
     grouped = (posts.rollup("tag")
                .agg(F.count("tag").alias("n_posts"),
                     F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("n_all"),
                     F.grouping_id().alias("gid"))
-               .persist())
+               .checkpoint(eager=True))
     total = grouped.filter(F.col("gid") == 1).select("n_all").first()
     n_all = total["n_all"] if total else 0
     return (grouped.filter((F.col("gid") == 0) & F.col("tag").isNotNull()
