@@ -65,13 +65,16 @@ def train_and_evaluate(lines: DataFrame, model_path: str | None = None, fit_feat
         model = fit_classifier(features, train, 2, "sentence", smoothing=smoothing)
         if model_path:
             model.save(model_path)
+        cols = corpus_src.parse_columns("line")
+        ok = corpus_src.line_status(cols["label"], cols["sentence"]) == F.lit(corpus_src.STATUS_OK)
         counts = lines.select(
             F.count(F.lit(1)).alias("n_lines"),
-            F.count_if(corpus_src.line_status(*_parsed(lines)) == F.lit(corpus_src.STATUS_OK)).alias("n_ok"),
+            F.count_if(ok).alias("n_ok"),
+            F.count_if(ok & (split_side("line_id") == F.lit("train"))).alias("n_train"),
         ).first()
         test_pred = model.predict(rows.filter(F.col("side") == "test"), "sentence")
         acc = accuracy_summary(test_pred).first()
-        n_train = rows.filter(F.col("side") == "train").count()
+        n_train = counts["n_train"]
         report = spark.createDataFrame([(
             counts["n_lines"], counts["n_lines"] - counts["n_ok"], n_train, acc["n_test"],
             acc["n_correct"], acc["accuracy"])], REPORT_SCHEMA)
@@ -80,11 +83,6 @@ def train_and_evaluate(lines: DataFrame, model_path: str | None = None, fit_feat
     return TrainingResult(model, report, test_pred, rows, model_path)
 
 
-def _parsed(lines: DataFrame):
-    cols = corpus_src.parse_columns("line")
-    return cols["label"], cols["sentence"]
-
-
 # -- models of a data folder --------------------------------------------------
 
 _MODELS: dict[tuple, TrainingResult] = {}
