@@ -32,14 +32,16 @@ def parse_columns(line="line") -> dict[str, F.Column]:
     One trailing CR and then any trailing tabs are dropped before the line is
     split at tabs; the label is the first field without surrounding white
     space and must be a finite decimal number; the sentence is the second
-    field as is.  Later fields are ignored.
+    field as is.  Later fields are ignored.  Only string functions touch the
+    whole line (the optimizer may repeat these expressions inside filters);
+    the one regular expression runs on the short label field.
     """
     raw = F.col(line) if isinstance(line, str) else line
-    body = F.regexp_replace(F.regexp_replace(raw, F.lit(r"\r\z"), F.lit("")), F.lit(r"\t+\z"), F.lit(""))
-    fields = F.split(body, "\t", -1)
-    label_text = F.regexp_replace(F.get(fields, 0), F.lit(r"^\s+|\s+$"), F.lit(""))
-    value = F.when(label_text.rlike(DECIMAL_PATTERN), label_text.try_cast("double"))
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
+    no_cr = F.when(raw.endswith("\r"), F.substring(raw, F.lit(1), F.length(raw) - 1)).otherwise(raw)
+    fields = F.split(F.rtrim(no_cr, F.lit("\t")), "\t", -1)
+    label_text = F.btrim(F.get(fields, 0), F.lit(" \n\u000b\f\r"))
+    value = label_text.try_cast("double")
+    finite = label_text.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf")))
     return {
         "label": F.when(finite, value),
         "sentence": F.get(fields, 1),
