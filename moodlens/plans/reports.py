@@ -92,8 +92,8 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     Pairs are formed inside each post (the output itself is pairs) and
     counted with a map-side partial aggregation.
     """
-    posts = _posts(spark, data_dir).select(tx.hashtags("text").alias("tags")).filter(F.size("tags") >= 2)
-    return (posts.select(F.inline(tag_pairs(F.col("tags"))))
+    posts = _posts(spark, data_dir).select(tx.hashtags("text").alias("tags"))
+    return (posts.select(F.inline(tag_pairs(F.col("tags"))))  # fewer than two tags: no pairs
             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_posts")))
 
 
@@ -206,10 +206,15 @@ def approx_sentiment_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     """
     tables = Tables(spark, data_dir)
     posts = tables.posts().filter(tx.is_english("lang"))
-    scored = lexicon_scorer(spark, data_dir).detect(posts, "tweet_id", "text").filter(F.col("n_sentences") > 0)
-    q = F.percentile_approx("weighted_class", [0.25, 0.5, 0.75], accuracy)
+    scored = lexicon_scorer(spark, data_dir).detect(posts, "tweet_id", "text")
+    # Posts without sentences are left out by conditional aggregation (the
+    # summary skips nulls) rather than a filter, which the optimizer would
+    # push below the scoring projection and so score every post twice.
+    has = F.col("n_sentences") > 0
+    q = F.percentile_approx(F.when(has, F.col("weighted_class")), [0.25, 0.5, 0.75], accuracy)
     return (scored.groupBy(tx.utc_day("created_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("n_posts"), q.alias("q"))
+            .agg(F.count_if(has).alias("n_posts"), q.alias("q"))
+            .filter(F.col("n_posts") > 0)
             .select("day", "n_posts", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                     F.col("q")[2].alias("q75")))
 
