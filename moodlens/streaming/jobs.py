@@ -44,6 +44,11 @@ class StreamRun:
     output: str
     output_spark: SparkSession | None = None
     max_files_per_trigger: int | None = None
+    # replay: process what has landed and stop; otherwise run on a
+    # processing-time trigger until ``timeout_seconds`` have passed
+    replay: bool = True
+    interval: str = "5 seconds"
+    timeout_seconds: float | None = 100.0
 
     @staticmethod
     def fresh(spark: SparkSession, job: str, session: SparkSession | None = None) -> "StreamRun":
@@ -75,12 +80,12 @@ def _trigger(writer, replay: bool, interval: str):
     return writer.trigger(availableNow=True) if replay else writer.trigger(processingTime=interval)
 
 
-def append_to_parquet(stream: DataFrame, run: StreamRun, replay: bool = True, interval: str = "5 seconds",
-                      timeout_seconds: float | None = None) -> None:
+def append_to_parquet(stream: DataFrame, run: StreamRun) -> None:
     """Append a stateless stream to Parquet with exactly-once commits."""
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", run.checkpoint).option("path", run.output))
-    run_until_done(_trigger(writer, replay, interval).start(), timeout_seconds)
+    run_until_done(_trigger(writer, run.replay, run.interval).start(),
+                   None if run.replay else run.timeout_seconds)
 
 
 # -- stateless jobs ------------------------------------------------------------------
@@ -150,10 +155,10 @@ def _posts_batch_writer(run: StreamRun, order: list[F.Column], then=None):
     return table, write_batch
 
 
-def _run_batches(stream: DataFrame, run: StreamRun, write_batch, replay: bool = True,
-                 timeout_seconds: float | None = None) -> None:
+def _run_batches(stream: DataFrame, run: StreamRun, write_batch) -> None:
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", run.checkpoint)
-    run_until_done(_trigger(writer, replay, "5 seconds").start(), None if replay else timeout_seconds)
+    run_until_done(_trigger(writer, run.replay, run.interval).start(),
+                   None if run.replay else run.timeout_seconds)
 
 
 def stream_dedupe_tweets(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -190,14 +195,15 @@ def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                          replay: bool = True, timeout_seconds: float | None = 100.0) -> DataFrame:
+def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Dual-score posts as they land into a results table keyed by tweet_id.
 
     The model is fitted before the stream starts.  Each micro-batch is
     merged into the posts table (a post's earliest delivery in its first
     batch wins); the posts it inserted are scored, and their results and
     reports are written under the batch id, so every write is idempotent.
+    With ``run.replay`` off it runs on a processing-time trigger and stops
+    after ``run.timeout_seconds``.
     """
     run = run or StreamRun.fresh(spark, "stream_dual_sentiment", spark)
     tables = Tables(spark, data_dir)
@@ -215,7 +221,7 @@ def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | N
             scored.unpersist()
 
     _, write_batch = _posts_batch_writer(run, [F.col("received_at")], score_new)
-    _run_batches(run.source(spark, tables.path("tweets")), run, write_batch, replay, timeout_seconds)
+    _run_batches(run.source(spark, tables.path("tweets")), run, write_batch)
     schema = "tweet_id bigint, text string, clean_text string, nlp_sentiment string, nb_sentiment string"
     return _read_batches(spark, results, schema).select(*DUAL_COLUMNS)
 

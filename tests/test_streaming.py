@@ -110,3 +110,15 @@ def test_upsert_is_idempotent(spark, sf0001, tmp_path):
     assert first == second
     want, _ = spark_rows(dual.dual_sentiment(spark, sf0001))
     assert [r[:5] for r in first] == want
+
+
+def test_timed_run_stops_after_wait(spark, landed):
+    data_dir, files = landed
+    publish(files, os.path.join(data_dir, "tweets.parquet"))
+    run = StreamRun.fresh(spark, "test_timed")
+    run.replay, run.interval, run.timeout_seconds = False, "1 second", 25.0
+    got = jobs.stream_filter_clean(spark, data_dir, run=run)
+    assert not any(q.isActive for q in spark.streams.active)
+    from moodlens.streaming.jobs import filter_and_clean
+    want = filter_and_clean(Tables(spark, data_dir).tweets())
+    assert spark_rows(got)[0] == spark_rows(want.select(*got.columns))[0]
