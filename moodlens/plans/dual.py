@@ -79,6 +79,22 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _positive_shares(scored, "tag")
 
 
+def daily_hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of writing and hashtag: scored posts and positive shares of both scorers.
+
+    Follows how a tag's mood moves from day to day; summed over days, the
+    post counts equal those of :func:`hashtag_sentiment`.
+    """
+    scored = dual_frame(spark, data_dir).select(
+        tx.utc_day("created_at").alias("day"), F.explode(tx.hashtags("text")).alias("tag"),
+        "nb_sentiment", "nlp_sentiment")
+    return scored.groupBy("day", "tag").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        (F.count_if(F.col("nb_sentiment") == POSITIVE) / F.count(F.lit(1))).alias("share_nb_positive"),
+        (F.count_if(F.col("nlp_sentiment").isin(POSITIVE, VERY_POSITIVE)) / F.count(F.lit(1)))
+        .alias("share_nlp_positive"))
+
+
 def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mentioned account of the scored posts: count and positive shares."""
     scored = dual_frame(spark, data_dir).select(
@@ -202,3 +218,9 @@ WHERE mention <> '' GROUP BY mention"""
 
 USER_SENTIMENT_SQL = f"""SELECT user_id, arg_max(screen_name, (created_at, tweet_id)) AS screen_name, {_SHARES_SQL}
 FROM ({_DUAL_WIDE_SQL}) GROUP BY user_id"""
+
+DAILY_HASHTAG_SENTIMENT_SQL = f"""SELECT day, tag, {_SHARES_SQL} FROM (
+  SELECT (DATE '1970-01-01' + CAST(epoch_us(created_at) // 86400000000 AS INTEGER)) AS day,
+         unnest(list_distinct(list_filter(list_transform(string_split(text, ' '), lambda x: lower(x)),
+                                          lambda x: starts_with(x, '#')))) AS tag, nb_sentiment, nlp_sentiment
+  FROM ({_DUAL_WIDE_SQL})) GROUP BY day, tag"""

@@ -48,6 +48,7 @@ CASES = {
     "model_agreement": (dual.model_agreement, dual.MODEL_AGREEMENT_SQL),
     "hourly_sentiment": (dual.hourly_sentiment, dual.HOURLY_SENTIMENT_SQL),
     "hashtag_sentiment": (dual.hashtag_sentiment, dual.HASHTAG_SENTIMENT_SQL),
+    "daily_hashtag_sentiment": (dual.daily_hashtag_sentiment, dual.DAILY_HASHTAG_SENTIMENT_SQL),
     "mention_sentiment": (dual.mention_sentiment, dual.MENTION_SENTIMENT_SQL),
     "user_sentiment": (dual.user_sentiment, dual.USER_SENTIMENT_SQL),
     "nb_grades_evaluation": (grades.nb_grades_evaluation, grades.NB_GRADES_EVALUATION_SQL),

@@ -63,3 +63,14 @@ def test_graded_fit(spark, sf0001):
     r = grades.graded_nb_fit(spark, sf0001).first()
     assert r["n_train"] > 0 and r["n_test"] >= r["n_correct"] >= 0
     assert r["accuracy"] is None or 0.0 <= r["accuracy"] <= 1.0
+
+
+def test_daily_hashtag_sentiment_sums_to_totals(spark, sf001):
+    daily = dual.daily_hashtag_sentiment(spark, sf001)
+    per_tag = {r["tag"]: r["n_posts"] for r in daily.groupBy("tag").agg(F.sum("n_posts").alias("n_posts")).collect()}
+    total = {r["tag"]: r["n_posts"] for r in dual.hashtag_sentiment(spark, sf001).collect()}
+    assert per_tag == total
+    weighted = {r["tag"]: r["w"] for r in daily.groupBy("tag").agg(
+        F.sum(F.col("share_nb_positive") * F.col("n_posts")).alias("w")).collect()}
+    shares = {r["tag"]: r["share_nb_positive"] * r["n_posts"] for r in dual.hashtag_sentiment(spark, sf001).collect()}
+    assert all(abs(weighted[t] - shares[t]) < 1e-6 for t in total)
