@@ -135,15 +135,8 @@ class SentimentModel:
         score_c = log prior(c) + sum_t tfidf(t) * log theta(c, t); the label
         is the arg-max (lowest class on a tie).  Narrow: no shuffle.
         """
-        stages = []
-        for stage in self.pipeline.stages:
-            if isinstance(stage, RegexTokenizer):
-                stage = stage.copy().setInputCol(_PREDICT_INPUT)
-            elif isinstance(stage, NaiveBayesModel):
-                stage = stage.copy().setProbabilityCol("").setPredictionCol("nb_label")
-            stages.append(stage)
         source = df.withColumn(_PREDICT_INPUT, tx.text_or_empty(F.col(text_col)))
-        scored = PipelineModel(stages).transform(source)
+        scored = self._scoring_pipeline().transform(source)
         raw = vector_to_array(F.col("rawPrediction"))
         return scored.select(
             *[F.col(c) for c in df.columns],
@@ -152,9 +145,29 @@ class SentimentModel:
             tx.label_name(F.col("nb_label")).alias("nb_sentiment"),
         )
 
+    def _scoring_pipeline(self) -> PipelineModel:
+        """The fitted stages reading a private input column, without probabilities (built once)."""
+        cached = self.__dict__.get("_scoring")
+        if cached is None:
+            stages = []
+            for stage in self.pipeline.stages:
+                if isinstance(stage, RegexTokenizer):
+                    stage = stage.copy().setInputCol(_PREDICT_INPUT)
+                elif isinstance(stage, NaiveBayesModel):
+                    stage = stage.copy().setProbabilityCol("").setPredictionCol("nb_label")
+                stages.append(stage)
+            cached = self.__dict__["_scoring"] = PipelineModel(stages)
+        return cached
+
     # -- parameters as tables ----------------------------------------------
     def term_table(self, spark: SparkSession) -> DataFrame:
-        """``term_index, term, idf, n_docs`` for every vocabulary term."""
+        """``term_index, term, idf, n_docs`` for every vocabulary term (built once per session)."""
+        tables = self.__dict__.setdefault("_term_tables", {})
+        if id(spark) not in tables:
+            tables[id(spark)] = self._build_term_table(spark)
+        return tables[id(spark)]
+
+    def _build_term_table(self, spark: SparkSession) -> DataFrame:
         idf = self.idf_model
         pdf = pd.DataFrame({
             "term_index": np.arange(len(self.vocabulary), dtype=np.int32),
