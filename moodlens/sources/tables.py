@@ -13,6 +13,25 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Where an already landed posts table (one row per tweet_id, as written by the
+# ingest job) is looked up, by data folder; see ``use_landed_posts``.
+_LANDED_POSTS: dict[str, str] = {}
+
+
+def use_landed_posts(data_dir: str, posts_path: str | None) -> None:
+    """Read the posts of ``data_dir`` from ``posts_path`` instead of deduplicating deliveries.
+
+    Landing the posts once (``moodlens.streaming.jobs.ingest_tweets``) and
+    pointing the reports at that table saves one full shuffle of all
+    deliveries per report.  ``None`` switches back to deduplicating.
+    """
+    key = os.path.abspath(data_dir)
+    if posts_path is None:
+        _LANDED_POSTS.pop(key, None)
+    else:
+        _LANDED_POSTS[key] = posts_path
+
+
 class Tables:
     """Readers for ``tweets``, ``tweet_grades``, ``corpus_lines`` and ``lexicon``."""
 
@@ -27,6 +46,10 @@ class Tables:
         return tweets.read_tweets(self.spark, self.path("tweets"))
 
     def posts(self) -> DataFrame:
+        """One row per tweet_id: a landed posts table if one is registered, else derived."""
+        landed = _LANDED_POSTS.get(os.path.abspath(self.data_dir))
+        if landed:
+            return self.spark.read.schema(tweets.TWEET_SCHEMA).parquet(landed)
         return tweets.posts(self.tweets())
 
     def corpus_lines(self) -> DataFrame:

@@ -122,3 +122,19 @@ def test_timed_run_stops_after_wait(spark, landed):
     from moodlens.streaming.jobs import filter_and_clean
     want = filter_and_clean(Tables(spark, data_dir).tweets())
     assert spark_rows(got)[0] == spark_rows(want.select(*got.columns))[0]
+
+
+def test_reports_read_landed_posts(spark, sf0001):
+    from moodlens.sources.tables import use_landed_posts
+
+    run = StreamRun.fresh(spark, "test_landed")
+    jobs.ingest_tweets(spark, sf0001, run=run)
+    want, cols = spark_rows(dual.model_agreement(spark, sf0001))
+    use_landed_posts(sf0001, os.path.join(run.output, "posts"))
+    try:
+        got, _ = spark_rows(dual.model_agreement(spark, sf0001).select(*cols))
+        plan = dual.dual_sentiment(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        use_landed_posts(sf0001, None)
+    assert got == want
+    assert "Exchange" not in plan
