@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodlens.config import run_folder
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import SentimentModel, class_probabilities
-from moodlens.operators.sentences import LexiconScorer, sentiment_bucket
+from moodlens.operators.sentences import ROLLUP_COLUMNS, LexiconScorer, sentiment_bucket
 from moodlens.plans.training import corpus_model, lexicon_scorer, train_and_evaluate
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import POSTS_CTE_SQL
@@ -77,7 +77,7 @@ def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sentence roll-ups and the final label for every post."""
     scored = _scorer(spark, data_dir).detect(posts_table(spark, data_dir), "tweet_id", "text")
-    return scored.select("tweet_id", "n_sentences", "main_class", "avg_class", "weighted_class", "nlp_sentiment")
+    return scored.select("tweet_id", *ROLLUP_COLUMNS)
 
 
 def main_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

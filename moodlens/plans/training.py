@@ -4,7 +4,9 @@ The training job reads the raw corpus lines, sets malformed lines aside,
 fits the features (on all labelled rows, or on the training side only),
 splits the rows 80/20 with a seeded hash of the line id, fits Naive Bayes on
 the training side, measures hold-out accuracy in one aggregate pass and
-saves the whole fitted unit.
+saves the whole fitted unit.  It also keeps, per session and input file
+version, the fitted model and the lexicon scorer of a data folder, so the
+reports over one folder share a single fit.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from moodlens.config import run_folder
 from moodlens.operators.classifier import (
     DEFAULT_SMOOTHING,
     DEFAULT_VOCAB_SIZE,
@@ -26,6 +27,7 @@ from moodlens.operators.classifier import (
     fit_features,
     split_side,
 )
+from moodlens.operators.sentences import LexiconScorer
 from moodlens.sources import corpus as corpus_src
 from moodlens.sources.tables import Tables
 
@@ -112,13 +114,11 @@ def corpus_model(spark: SparkSession, data_dir: str, fit_features_on: str = "all
     return _MODELS[key]
 
 
-_SCORERS: dict[tuple, "LexiconScorer"] = {}
+_SCORERS: dict[tuple, LexiconScorer] = {}
 
 
-def lexicon_scorer(spark: SparkSession, data_dir: str) -> "LexiconScorer":
+def lexicon_scorer(spark: SparkSession, data_dir: str) -> LexiconScorer:
     """The lexicon scorer of ``data_dir``, built once per session and lexicon file version."""
-    from moodlens.operators.sentences import LexiconScorer
-
     tables = Tables(spark, data_dir)
     path = tables.path("lexicon")
     key = (id(spark), os.path.abspath(path), _fingerprint(path))
@@ -127,9 +127,3 @@ def lexicon_scorer(spark: SparkSession, data_dir: str) -> "LexiconScorer":
         scorer.inline  # decide the strategy (and fetch a small lexicon) once
         _SCORERS[key] = scorer
     return _SCORERS[key]
-
-
-def save_model(spark: SparkSession, model: SentimentModel, path: str | None = None) -> str:
-    path = path or os.path.join(run_folder(spark, "model"), "sentiment_model")
-    model.save(path)
-    return path

@@ -91,11 +91,6 @@ def posts(tweets: DataFrame) -> DataFrame:
     return earliest_arrival(usable_rows(tweets))
 
 
-def load_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed posts and reduce them to the posts table."""
-    return posts(read_tweets(spark, path))
-
-
 # DuckDB SQL for the posts (one row per tweet_id, earliest delivery), used as
 # a common table expression by the expected-result SQL of the jobs.
 POSTS_CTE_SQL = """posts AS (
