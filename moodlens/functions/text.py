@@ -22,7 +22,7 @@ TAG_TOKEN_PATTERN = r"(?:^| )([#@][^ ]*)"
 # marks and underscore.  Group 1 captures the run only when it is an ASCII
 # letter followed by one or more ASCII letters or digits; any other run is
 # consumed whole (possessively) and yields an empty group.
-_WORD_CHAR = r"[\p{L}\p{Nd}\p{Mn}_]"
+_WORD_CHAR = r"[\p{L}\p{Nd}\p{M}_]"
 CLEAN_PATTERN = r"([A-Za-z][A-Za-z0-9]++)(?!" + _WORD_CHAR + r")|" + _WORD_CHAR + r"++"
 # As CLEAN_PATTERN, but the characters after the first letter must be
 # lower-case ASCII letters or digits.

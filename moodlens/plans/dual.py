@@ -176,7 +176,7 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 DUAL_SENTIMENT_SQL = rf"""WITH {corpus_sql.ROWS_CTE_SQL}, {POSTS_CTE_SQL},
 kept AS (
   SELECT tweet_id AS id, text AS raw_text,
-         array_to_string(list_filter(regexp_extract_all(coalesce(text, ''), '[\p{{L}}\p{{Nd}}\p{{Mn}}_]+'),
+         array_to_string(list_filter(regexp_extract_all(coalesce(text, ''), '[\p{{L}}\p{{Nd}}\p{{M}}_]+'),
                                      lambda w: regexp_full_match(w, '[A-Za-z][A-Za-z0-9]+')), ' ') AS text
   FROM posts WHERE lang = 'en' AND regexp_matches(text, '(^| )[#@]')),
 lex AS (

@@ -84,7 +84,7 @@ _GRADED_SQL = f"""WITH {POSTS_CTE_SQL},
 g AS (SELECT DISTINCT tweet_id, topic, grade FROM tweet_grades)
 SELECT p.tweet_id, p.text, g.topic, g.grade FROM posts p JOIN g USING (tweet_id)"""
 
-_CLEAN_SQL = r"""array_to_string(list_filter(regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}\p{Mn}_]+'),
+_CLEAN_SQL = r"""array_to_string(list_filter(regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}\p{M}_]+'),
                              lambda w: regexp_full_match(w, '[A-Za-z][A-Za-z0-9]+')), ' ')"""
 
 NB_GRADES_EVALUATION_SQL = f"""WITH {corpus_sql.ROWS_CTE_SQL},

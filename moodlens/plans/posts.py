@@ -177,7 +177,7 @@ EXTRACT_TAGS_SQL = f"SELECT tweet_id, {_TAG_TOKENS_SQL} AS tags FROM tweets"
 HAS_TAG_FILTER_SQL = f"SELECT tweet_id, text FROM tweets WHERE text IS NOT NULL AND len({_TAG_TOKENS_SQL}) > 0"
 
 _CLEAN_EXPR_SQL = r"""array_to_string(list_filter(
-    regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}\p{Mn}_]+'),
+    regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}\p{M}_]+'),
     lambda w: regexp_full_match(w, '[A-Za-z][A-Za-z0-9]+')), ' ')"""
 
 CLEAN_TEXT_SQL = f"SELECT tweet_id, {_CLEAN_EXPR_SQL} AS clean_text FROM tweets"
