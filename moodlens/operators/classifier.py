@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IDF, IDFModel, RegexTokenizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,21 +204,89 @@ def fit_features(rows: DataFrame, text_col: str = INPUT_COL, stop_words: list[st
     return feature_pipeline(stop_words, vocab_size).fit(as_input(rows, text_col))
 
 
+def _features_part(features: PipelineModel, kind):
+    return next(s for s in features.stages if isinstance(s, kind))
+
+
+def class_term_sums(features: PipelineModel, train_rows: DataFrame, num_classes: int,
+                    text_col: str = INPUT_COL, label_col: str = "label") -> DataFrame:
+    """Per class: the TF-IDF sums of every vocabulary term and the row count.
+
+    ``label, m array<double> (by term index), n_c``.  One aggregation of
+    term occurrences per (class, term), combined on the map side, so a very
+    common term never concentrates in one task; a term's sum is its
+    occurrences times its IDF.  The result has classes x vocabulary values,
+    bounded by the vocabulary cap.
+    """
+    spark = train_rows.sparkSession
+    vocab = _features_part(features, CountVectorizerModel).vocabulary
+    idf = _features_part(features, IDFModel).idf.toArray()
+    stop_words = _features_part(features, StopWordsRemover).getStopWords()
+    v = len(vocab)
+    terms = spark.createDataFrame(pd.DataFrame({
+        "term_index": np.arange(v, dtype=np.int32), "term": list(vocab), "idf": idf.astype(float)}),
+        "term_index int, term string, idf double")
+    known = F.broadcast(terms) if v <= BROADCAST_TERM_LIMIT else terms
+    rows = train_rows.select(F.col(label_col).cast("double").alias("label"),
+                             filtered_tokens(text_col, stop_words).alias("tokens"))
+    occurrences = (rows.select("label", F.explode("tokens").alias("term"))
+                   .join(known.select("term", "term_index"), "term")
+                   .groupBy("label", "term_index").agg(F.count(F.lit(1)).alias("occ")))
+    sizes = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
+    labels = F.array(*[F.lit(float(c)) for c in range(num_classes)])
+    grid = known.select("term_index", "idf", F.explode(labels).alias("label"))
+    sums = (grid.join(occurrences, ["label", "term_index"], "left")
+            .select("label", "term_index", (F.coalesce(F.col("occ"), F.lit(0)) * F.col("idf")).alias("m")))
+    vectors = (sums.groupBy("label")
+               .agg(F.sort_array(F.collect_list(F.struct("term_index", "m"))).alias("entries"))
+               .select("label", F.transform("entries", lambda e: e["m"]).alias("m")))
+    return vectors.join(sizes, "label")
+
+
+# A direct fit merges one vocabulary-sized vector per class and input
+# partition in a single task per class; above this many bytes the per-class
+# sums are pre-aggregated instead.
+DIRECT_FIT_MERGE_LIMIT = 256 << 20
+
+
 def fit_classifier(features: PipelineModel, train_rows: DataFrame, num_classes: int,
                    text_col: str = INPUT_COL, label_col: str = "label",
-                   smoothing: float = DEFAULT_SMOOTHING) -> SentimentModel:
+                   smoothing: float = DEFAULT_SMOOTHING, strategy: str = "auto") -> SentimentModel:
     """Fit multinomial Naive Bayes on the TF-IDF of ``train_rows``.
 
-    Labels must be ``0 .. num_classes-1`` and every class must occur, since
-    the classifier numbers classes by the labels it sees.
+    ``strategy='direct'`` fits MLlib's Naive Bayes on the featurized rows;
+    its final merge adds, per class, one vocabulary-sized vector from every
+    input partition in one task.  ``'aggregated'`` first computes the
+    per-class sums with a map-side-combined aggregation
+    (:func:`class_term_sums`) and fits on two weighted rows per class -- the
+    sum vector with weight 1 and a zero vector with weight ``n_c - 1`` --
+    which gives exactly the same priors and term likelihoods.  ``'auto'``
+    picks ``'direct'`` while that merge stays under
+    ``DIRECT_FIT_MERGE_LIMIT`` bytes.  Labels must be ``0 .. num_classes-1``
+    and every class must occur, since the classifier numbers classes by the
+    labels it sees.
     """
-    featurized = features.transform(as_input(train_rows, text_col))
-    nb = NaiveBayes(featuresCol="idfFeatures", labelCol=label_col, predictionCol="nb_label",
-                    modelType="multinomial", smoothing=smoothing)
-    model = nb.fit(featurized)
+    v = len(_features_part(features, CountVectorizerModel).vocabulary)
+    if strategy == "auto":
+        merge_bytes = train_rows.rdd.getNumPartitions() * v * 8
+        strategy = "direct" if merge_bytes <= DIRECT_FIT_MERGE_LIMIT else "aggregated"
+    if strategy == "direct":
+        fit_rows = features.transform(as_input(train_rows, text_col))
+        nb = NaiveBayes(featuresCol="idfFeatures", labelCol=label_col, modelType="multinomial",
+                        smoothing=smoothing)
+    else:
+        sums = class_term_sums(features, train_rows, num_classes, text_col, label_col)
+        fit_rows = sums.select("label", F.inline(F.array(
+            F.struct(array_to_vector(F.col("m")).alias("features"), F.lit(1.0).alias("weight")),
+            F.struct(array_to_vector(F.array_repeat(F.lit(0.0), v)).alias("features"),
+                     (F.col("n_c") - 1).cast("double").alias("weight"))))).filter(F.col("weight") > 0)
+        nb = NaiveBayes(featuresCol="features", labelCol="label", weightCol="weight",
+                        modelType="multinomial", smoothing=smoothing)
+    model = nb.fit(fit_rows)
     if model.numClasses != num_classes:
         raise ValueError(
             f"training rows hold {model.numClasses} classes, expected all of 0..{num_classes - 1}")
+    model.setFeaturesCol("idfFeatures").setPredictionCol("nb_label")
     return SentimentModel(PipelineModel(list(features.stages) + [model]))
 
 

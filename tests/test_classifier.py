@@ -59,3 +59,26 @@ def test_one_class_fails(spark):
     rows = spark.createDataFrame([(1, 1.0, "good"), (2, 1.0, "fine")], "line_id long, label double, sentence string")
     with pytest.raises(ValueError):
         train_model(rows, rows)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_aggregated_fit_equals_direct_fit(spark, data):
+    import os
+
+    import numpy as np
+
+    from moodlens.operators.classifier import fit_classifier, fit_features
+    from moodlens.plans.training import labelled_with_side
+    from moodlens.sources.tables import Tables
+
+    rows = labelled_with_side(Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], data)).corpus_lines())
+    features = fit_features(rows, "sentence")
+    train = rows.filter("side = 'train'")
+    direct = fit_classifier(features, train, 2, "sentence", strategy="direct")
+    aggregated = fit_classifier(features, train, 2, "sentence", strategy="aggregated")
+    assert np.array_equal(direct.classifier.pi.toArray(), aggregated.classifier.pi.toArray())
+    assert np.allclose(direct.classifier.theta.toArray(), aggregated.classifier.theta.toArray(), rtol=0, atol=1e-12)
+    test = rows.filter("side = 'test'")
+    a = [r["nb_label"] for r in direct.predict(test, "sentence").orderBy("line_id").collect()]
+    b = [r["nb_label"] for r in aggregated.predict(test, "sentence").orderBy("line_id").collect()]
+    assert a == b
