@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,8 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodlens.config import run_folder
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import SentimentModel
-from moodlens.operators.sentences import LexiconScorer
-from moodlens.plans.dual import DUAL_COLUMNS, english_tagged, write_reports
+from moodlens.plans.dual import DUAL_COLUMNS, english_tagged, score_posts, write_reports
 from moodlens.plans.training import corpus_model, lexicon_scorer
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import TWEET_COLUMNS, quarantined_rows, read_tweet_stream, usable_rows
@@ -42,7 +42,7 @@ class StreamRun:
 
     checkpoint: str
     output: str
-    output_spark: SparkSession | None = None
+    spark: SparkSession | None = None
     max_files_per_trigger: int | None = None
     # replay: process what has landed and stop; otherwise run on a
     # processing-time trigger until ``timeout_seconds`` have passed
@@ -51,9 +51,10 @@ class StreamRun:
     timeout_seconds: float | None = 100.0
 
     @staticmethod
-    def fresh(spark: SparkSession, job: str, session: SparkSession | None = None) -> "StreamRun":
+    def fresh(spark: SparkSession, job: str) -> "StreamRun":
+        """A new run in a fresh folder below the checkpoint root."""
         root = run_folder(spark, job)
-        return StreamRun(os.path.join(root, "checkpoint"), os.path.join(root, "output"), session or spark)
+        return StreamRun(os.path.join(root, "checkpoint"), os.path.join(root, "output"), spark)
 
     @staticmethod
     def at(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> "StreamRun":
@@ -98,14 +99,14 @@ def filter_and_clean(stream: DataFrame) -> DataFrame:
 
 def post_stream_source(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Land every delivered row, unchanged, through a checkpointed stream."""
-    run = run or StreamRun.fresh(spark, "post_stream_source", spark)
+    run = run or StreamRun.fresh(spark, "post_stream_source")
     append_to_parquet(run.source(spark, Tables(spark, data_dir).path("tweets")), run)
     return spark.read.parquet(run.output).select(*TWEET_COLUMNS)
 
 
 def stream_filter_clean(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """English tagged posts with cleaned text, appended as they land."""
-    run = run or StreamRun.fresh(spark, "stream_filter_clean", spark)
+    run = run or StreamRun.fresh(spark, "stream_filter_clean")
     append_to_parquet(filter_and_clean(run.source(spark, Tables(spark, data_dir).path("tweets"))), run)
     return spark.read.parquet(run.output)
 
@@ -118,7 +119,7 @@ def classify_stream(stream: DataFrame, model: SentimentModel) -> DataFrame:
 
 def stream_nb_predict(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Classify English tagged posts as they land with a model fitted beforehand."""
-    run = run or StreamRun.fresh(spark, "stream_nb_predict", spark)
+    run = run or StreamRun.fresh(spark, "stream_nb_predict")
     model = corpus_model(spark, data_dir).model  # ready before the stream starts
     stream = run.source(spark, Tables(spark, data_dir).path("tweets"))
     append_to_parquet(classify_stream(stream, model), run)
@@ -141,7 +142,7 @@ def _posts_batch_writer(run: StreamRun, order: list[F.Column], then=None):
     in a later batch is dropped whatever its delay; ``then(new_posts,
     batch_id)`` receives only the posts this batch inserted.
     """
-    table = FirstArrivalTable(run.output_spark, os.path.join(run.output, "posts"))
+    table = FirstArrivalTable(run.spark, os.path.join(run.output, "posts"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = usable_rows(batch).persist()
@@ -163,35 +164,23 @@ def _run_batches(stream: DataFrame, run: StreamRun, write_batch) -> None:
 
 def stream_dedupe_tweets(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Every post once: its first row in arrival (file) order; later copies dropped."""
-    run = run or StreamRun.fresh(spark, "stream_dedupe_tweets", spark)
+    run = run or StreamRun.fresh(spark, "stream_dedupe_tweets")
     stream = with_file_order(run.source(spark, Tables(spark, data_dir).path("tweets")))
     table, write_batch = _posts_batch_writer(run, [F.col("_file_order")])
     _run_batches(stream, run, write_batch)
     return table.read().select(*TWEET_COLUMNS)
 
 
-def score_stream(stream: DataFrame, model: SentimentModel, scorer: LexiconScorer) -> DataFrame:
-    """Both labels for the English tagged posts of a stream, per row.
-
-    Requires a lexicon small enough to inline, so that scoring stays a
-    stateless projection inside the streaming plan.
-    """
-    if not scorer.inline:
-        raise ValueError("streaming scoring needs a lexicon within the inline limit")
-    cleaned = english_tagged(stream).withColumn("clean_text", tx.clean_text("text"))
-    labelled = scorer.detect(cleaned, "tweet_id", "clean_text")
-    return model.predict(labelled, "clean_text")
-
-
 def _write_batch_table(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one batch's rows to their own folder (re-running replaces them)."""
     df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
 
 
 def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All stored batches, or an empty table when no batch has written yet."""
     try:
         return spark.read.parquet(folder)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
@@ -205,7 +194,7 @@ def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | N
     With ``run.replay`` off it runs on a processing-time trigger and stops
     after ``run.timeout_seconds``.
     """
-    run = run or StreamRun.fresh(spark, "stream_dual_sentiment", spark)
+    run = run or StreamRun.fresh(spark, "stream_dual_sentiment")
     tables = Tables(spark, data_dir)
     model = corpus_model(spark, data_dir).model
     scorer = lexicon_scorer(spark, data_dir)
@@ -213,7 +202,7 @@ def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | N
     reports = os.path.join(run.output, "reports")
 
     def score_new(new_posts: DataFrame, batch_id: int) -> None:
-        scored = score_stream(new_posts, model, scorer).select(*DUAL_COLUMNS).persist()
+        scored = score_posts(new_posts, model, scorer).select(*DUAL_COLUMNS).persist()
         try:
             _write_batch_table(scored, results, batch_id)
             write_reports(scored, reports, batch_id)
@@ -242,7 +231,7 @@ def _running_counts(spark: SparkSession, run: StreamRun, counts_of, keys: list[s
 
 def stream_tag_counts(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Running number of distinct posts per hashtag over the stream."""
-    run = run or StreamRun.fresh(spark, "stream_tag_counts", spark)
+    run = run or StreamRun.fresh(spark, "stream_tag_counts")
 
     def counts_of(new_posts: DataFrame) -> DataFrame:
         return (new_posts.select(F.explode(tx.hashtags("text")).alias("tag"))
@@ -254,13 +243,13 @@ def stream_tag_counts(spark: SparkSession, data_dir: str, run: StreamRun | None
 
 def stream_model_agreement(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Running posts per (lexicon label, classifier label) over the stream."""
-    run = run or StreamRun.fresh(spark, "stream_model_agreement", spark)
+    run = run or StreamRun.fresh(spark, "stream_model_agreement")
     tables = Tables(spark, data_dir)
     model = corpus_model(spark, data_dir).model  # ready before the stream starts
     scorer = lexicon_scorer(spark, data_dir)
 
     def counts_of(new_posts: DataFrame) -> DataFrame:
-        return (score_stream(new_posts, model, scorer).groupBy("nlp_sentiment", "nb_sentiment")
+        return (score_posts(new_posts, model, scorer).groupBy("nlp_sentiment", "nb_sentiment")
                 .agg(F.count(F.lit(1)).alias("n_posts")))
 
     stream = run.source(spark, tables.path("tweets"))
@@ -286,7 +275,7 @@ def ingest_tweets(spark: SparkSession, data_dir: str, run: StreamRun | None = No
     their reason; each micro-batch is merged into the posts table keyed by
     tweet_id, keeping the earliest arrival.
     """
-    run = run or StreamRun.fresh(spark, "ingest_tweets", spark)
+    run = run or StreamRun.fresh(spark, "ingest_tweets")
     table = FirstArrivalTable(spark, os.path.join(run.output, "posts"))
     quarantine = os.path.join(run.output, "quarantine")
 
@@ -301,11 +290,6 @@ def ingest_tweets(spark: SparkSession, data_dir: str, run: StreamRun | None = No
     return table.read().select(*TWEET_COLUMNS)
 
 
-def score_posts_rows(rows: DataFrame, model: SentimentModel, scorer: LexiconScorer) -> DataFrame:
-    cleaned = english_tagged(rows).withColumn("clean_text", tx.clean_text("text"))
-    return model.predict(scorer.detect(cleaned, "tweet_id", "clean_text"), "clean_text")
-
-
 def tweet_sentiment_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge hourly arrival batches of scored posts into a table keyed by tweet_id.
 
@@ -324,7 +308,7 @@ def tweet_sentiment_upsert(spark: SparkSession, data_dir: str, table_path: str |
     posts = FirstArrivalTable(spark, os.path.join(root, "posts"))
     hour = F.unix_seconds(tx.utc_hour("received_at"))
     new_posts = posts.merge(usable_rows(tables.tweets()), hour, [F.col("received_at")])
-    scored = score_posts_rows(new_posts, model, scorer).select(
+    scored = score_posts(new_posts, model, scorer).select(
         *DUAL_COLUMNS, F.col("received_at").alias("first_received_at"), "batch")
     results = os.path.join(root, "results")
     (scored.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
