@@ -378,7 +378,10 @@ def top_terms(parameters: DataFrame, n: int = 20) -> DataFrame:
     lifts = wide.select("term", F.inline(F.array(
         F.struct(F.lit(0.0).alias("label"), (F.col("t0") - F.col("t1")).alias("lift")),
         F.struct(F.lit(1.0).alias("label"), (F.col("t1") - F.col("t0")).alias("lift")))))
-    w = Window.partitionBy("label").orderBy(F.col("lift").desc(), F.col("term").asc())
+    # Lifts that are equal in exact arithmetic can differ in the last bits
+    # (summation order); ranking on the lift rounded to 1e-9 lets such ties
+    # fall to the term, as intended.
+    w = Window.partitionBy("label").orderBy(F.round("lift", 9).desc(), F.col("term").asc())
     return (lifts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
             .select("label", "rank", "term", "lift"))
 

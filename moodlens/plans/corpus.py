@@ -373,7 +373,7 @@ wide AS (SELECT term, max(theta) FILTER (WHERE label = 0.0) AS t0, max(theta) FI
          FROM nb GROUP BY term),
 lifts AS (SELECT 0.0 AS label, term, t0 - t1 AS lift FROM wide UNION ALL SELECT 1.0, term, t1 - t0 FROM wide)
 SELECT label, CAST(rank AS INTEGER) AS rank, term, lift FROM (
-  SELECT *, row_number() OVER (PARTITION BY label ORDER BY lift DESC, term) AS rank FROM lifts)
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY round(lift, 9) DESC, term) AS rank FROM lifts)
 WHERE rank <= 20"""
 
 TRAIN_AND_EVALUATE_SQL = f"""{_TEST_PREDICTIONS_SQL}
