@@ -31,9 +31,9 @@ QUARANTINE_REASON_NO_ID = "missing tweet_id"
 QUARANTINE_REASON_NO_TIME = "missing created_at"
 
 
-def read_tweets(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of landed posts with the declared schema (nothing inferred)."""
-    return spark.read.schema(TWEET_SCHEMA).parquet(path)
+def read_tweets(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Batch read of landed posts (Parquet or JSON lines) with the declared schema."""
+    return spark.read.schema(TWEET_SCHEMA).format(fmt).load(path)
 
 
 def streamable_path(path: str) -> str:
@@ -47,12 +47,13 @@ def streamable_path(path: str) -> str:
     return path
 
 
-def read_tweet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed posts as an unbounded stream, in file (arrival) order, declared schema."""
-    reader = spark.readStream.schema(TWEET_SCHEMA)
+def read_tweet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      fmt: str = "parquet") -> DataFrame:
+    """Landed posts (Parquet or JSON lines) as an unbounded stream, in file order, declared schema."""
+    reader = spark.readStream.schema(TWEET_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(streamable_path(path))
+    return reader.load(streamable_path(path))
 
 
 def quarantine_reason() -> F.Column:

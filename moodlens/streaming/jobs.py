@@ -49,6 +49,8 @@ class StreamRun:
     replay: bool = True
     interval: str = "5 seconds"
     timeout_seconds: float | None = 100.0
+    # format of the landed files: "parquet" or "json" (JSON lines)
+    source_format: str = "parquet"
 
     @staticmethod
     def fresh(spark: SparkSession, job: str) -> "StreamRun":
@@ -63,7 +65,7 @@ class StreamRun:
                          max_files_per_trigger)
 
     def source(self, spark: SparkSession, path: str) -> DataFrame:
-        return read_tweet_stream(spark, path, self.max_files_per_trigger)
+        return read_tweet_stream(spark, path, self.max_files_per_trigger, self.source_format)
 
 
 def run_until_done(query: StreamingQuery, timeout_seconds: float | None = None) -> None:

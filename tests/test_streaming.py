@@ -138,3 +138,19 @@ def test_reports_read_landed_posts(spark, sf0001):
         use_landed_posts(sf0001, None)
     assert got == want
     assert "Exchange" not in plan
+
+
+def test_json_landing(spark, sf0001, tmp_path):
+    from moodlens.sources.tweets import read_tweets
+
+    data = tmp_path / "data"
+    tweets = read_tweets(spark, os.path.join(sf0001, "tweets.parquet"))
+    (tweets.repartition(3).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .json(str(data / "tweets.parquet")))  # JSON lines under the usual table name
+    for name in ("lexicon", "corpus_lines"):
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), str(data / f"{name}.parquet"))
+    assert spark_rows(read_tweets(spark, str(data / "tweets.parquet"), "json"))[0] == spark_rows(tweets)[0]
+    run = StreamRun.fresh(spark, "test_json")
+    run.source_format = "json"
+    got, cols = spark_rows(jobs.stream_dual_sentiment(spark, str(data), run=run))
+    assert got == spark_rows(dual.dual_sentiment(spark, sf0001).select(*cols))[0]
