@@ -50,3 +50,16 @@ def test_skewed_groups_are_combined_map_side(spark, sf0001):
     for job in (reports.hashtag_counts, dual.user_sentiment, reports.tag_cooccurrence):
         plan = _plan(job(spark, sf0001))
         assert "partial_" in plan
+
+
+def test_review_sample_limits_strata_before_shuffle(spark, sf0001):
+    plan = _plan(dual.review_sample(spark, sf0001))
+    assert "WindowGroupLimit" in plan
+
+
+def test_vocabulary_join_is_broadcast(spark, sf0001):
+    from moodlens.plans import corpus
+
+    for job in (corpus.term_frequency, reports.vocabulary_drift):
+        plan = _plan(job(spark, sf0001))
+        assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
