@@ -102,15 +102,17 @@ def filter_and_clean(stream: DataFrame) -> DataFrame:
 def post_stream_source(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Land every delivered row, unchanged, through a checkpointed stream."""
     run = run or StreamRun.fresh(spark, "post_stream_source")
-    append_to_parquet(run.source(spark, Tables(spark, data_dir).path("tweets")), run)
-    return spark.read.parquet(run.output).select(*TWEET_COLUMNS)
+    stream = run.source(spark, Tables(spark, data_dir).path("tweets"))
+    append_to_parquet(stream, run)
+    return _read_batches(spark, run.output, stream.schema).select(*TWEET_COLUMNS)
 
 
 def stream_filter_clean(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """English tagged posts with cleaned text, appended as they land."""
     run = run or StreamRun.fresh(spark, "stream_filter_clean")
-    append_to_parquet(filter_and_clean(run.source(spark, Tables(spark, data_dir).path("tweets"))), run)
-    return spark.read.parquet(run.output)
+    cleaned = filter_and_clean(run.source(spark, Tables(spark, data_dir).path("tweets")))
+    append_to_parquet(cleaned, run)
+    return _read_batches(spark, run.output, cleaned.schema)
 
 
 def classify_stream(stream: DataFrame, model: SentimentModel) -> DataFrame:
@@ -124,8 +126,9 @@ def stream_nb_predict(spark: SparkSession, data_dir: str, run: StreamRun | None
     run = run or StreamRun.fresh(spark, "stream_nb_predict")
     model = corpus_model(spark, data_dir).model  # ready before the stream starts
     stream = run.source(spark, Tables(spark, data_dir).path("tweets"))
-    append_to_parquet(classify_stream(stream, model), run)
-    return spark.read.parquet(run.output)
+    classified = classify_stream(stream, model)
+    append_to_parquet(classified, run)
+    return _read_batches(spark, run.output, classified.schema)
 
 
 # -- once per post --------------------------------------------------------------------

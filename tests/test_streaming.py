@@ -154,3 +154,13 @@ def test_json_landing(spark, sf0001, tmp_path):
     run.source_format = "json"
     got, cols = spark_rows(jobs.stream_dual_sentiment(spark, str(data), run=run))
     assert got == spark_rows(dual.dual_sentiment(spark, sf0001).select(*cols))[0]
+
+
+def test_empty_landing_gives_empty_results(spark, sf0001, tmp_path):
+    data = tmp_path / "data"
+    (data / "tweets.parquet").mkdir(parents=True)
+    for name in ("lexicon", "corpus_lines"):
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), str(data / f"{name}.parquet"))
+    for job in (jobs.post_stream_source, jobs.stream_filter_clean, jobs.stream_nb_predict,
+                jobs.stream_dual_sentiment, jobs.stream_tag_counts):
+        assert job(spark, str(data)).count() == 0
