@@ -4,10 +4,11 @@
 2. A node goes to tiles: a band of set sizes with one of several min-hash keys.
    Sets at the threshold meet in some tile but for a chance of
    (1 - 0.75 ** 4) ** 50, about 6e-9.
-3. In a tile, each node is first paired with the smallest one, so a group of
-   near copies costs one pair per copy. Only nodes that stay in different
-   groups are then paired with one another.
-4. Hashed bitmaps of both sets bound their overlap from above; pairs that may
+3. In a tile, all nodes are first paired with the one that meets most others,
+   so a group of near copies costs one pair per copy.
+4. Only tiles whose nodes are not all in one group by then are joined with
+   themselves, in cells of bounded size.
+5. Hashed bitmaps of two sets bound their overlap from above; pairs that may
    still link get the exact intersection of their sorted n-grams.
 """
 
@@ -30,8 +31,10 @@ PERCENT = 75
 TILES, KEYS_PER_TILE = 50, 4
 #: Sizes in a band differ by at most this factor.
 BAND = 4
-#: Bits of a bitmap for each n-gram of the largest set in its band, within limits.
-BITS_PER_GRAM, FEWEST_BITS, MOST_BITS = 2, 64, 8192
+#: Bits of a bitmap for each n-gram of the largest set that is compared.
+BITS_PER_GRAM = 16
+#: Nodes of a tile that one cell takes from each side.
+CELL = 1500
 
 _ODD = np.random.default_rng(8).integers(1 << 62, (1 << 63) - 1, 256).astype(np.uint64) | np.uint64(1)
 
@@ -72,32 +75,67 @@ def tile_keys(grams: np.ndarray) -> np.ndarray:
     return keys
 
 
-def bands(n: int) -> list[int]:
+def _bands(n: Column) -> Column:
     """Bands of a set size: its own, and the next if a set there could still link."""
-    own = next(k for k in range(64) if n < BAND ** (k + 1))
-    return [own, own + 1] if 100 * n >= PERCENT * BAND ** (own + 1) else [own]
+    own = F.floor(F.log(float(BAND), n + F.lit(0.5))).cast("int")
+    return F.when(100 * n >= PERCENT * F.pow(F.lit(float(BAND)), own + 1), F.array(own, own + 1)).otherwise(F.array(own))
 
 
-def bitmap(grams: np.ndarray, band: int) -> bytes:
-    """Which hashed bits the set uses; the width follows from the band."""
-    width = min(MOST_BITS, max(FEWEST_BITS, BITS_PER_GRAM * BAND ** (band + 1)))
-    used = np.zeros(width, bool)
-    used[(grams * _ODD[250] >> np.uint64(20)) % np.uint64(width)] = True
-    return np.packbits(used).tobytes()
+def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node, grams``: the packed n-grams of the ``wanted`` nodes, from one text of each (``node, text_key``)."""
 
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingles(x).tobytes() for x in texts], dtype=object)
+
+    return (docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key")
+            .select("node", packed("text").alias("grams")).dropDuplicates(["node"]))
+
+
+def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bytes for each set: which of its hashed bits are used."""
+    width = 64 * -(-BITS_PER_GRAM * max(map(len, sets)) // 64)
+    used = np.zeros((len(sets), width), bool)
+    for row, grams in enumerate(sets):
+        used[row, grams % np.asarray(width, grams.dtype)] = True
+    return np.packbits(used, axis=1).view(np.uint64)
 
-def may_link(n: np.ndarray, m: np.ndarray, only_n: np.ndarray, only_m: np.ndarray) -> np.ndarray:
-    """Whether sets of sizes ``n`` and ``m`` can link if at least so many n-grams are in one of them only."""
-    return (100 + PERCENT) * np.minimum(n - only_n, m - only_m) >= PERCENT * (n + m)
 
+def may_link(n: int, sizes: np.ndarray, bits: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether a set of size ``n`` can link with each of the others: a bit that only one side uses is an n-gram that the other lacks."""
+    only_here = np.bitwise_count(bits & ~others).sum(1, dtype=np.int64)
+    only_there = np.bitwise_count(others & ~bits).sum(1, dtype=np.int64)
+    return (100 + PERCENT) * np.minimum(n - only_here, sizes - only_there) >= PERCENT * (n + sizes)
 
-_BITMAPS = "array<struct<band:int,bits:binary>>"
+
+def linked(one: np.ndarray, two: np.ndarray) -> bool:
+    """Exact test of two sorted sets."""
+    small, large = sorted((one, two), key=len)
+    at = np.minimum(np.searchsorted(large, small), len(large) - 1)
+    return (100 + PERCENT) * int((large[at] == small).sum()) >= PERCENT * (len(small) + len(large))
+
+
+def links_across(groups: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Places of linked sets in different groups; groups that these links join are not compared further."""
+    names, group, members = np.unique(groups, return_inverse=True, return_counts=True)
+    if len(names) < 2:
+        return []
+    sizes, bits, found = np.array([len(x) for x in sets]), bitmaps(sets), []
+    for here in np.flatnonzero(group != members.argmax()):
+        open_ = group != group[here]
+        near = np.flatnonzero(open_)
+        near = near[may_link(sizes[here], sizes[near], bits[here], bits[near])]
+        for there in near:
+            if group[there] != group[here] and linked(sets[here], sets[there]):
+                found.append((int(here), int(there)))
+                group[group == group[there]] = group[here]
+    return found
 
 
 def _described(docs: DataFrame) -> DataFrame:
-    """Per row: id, a hash of the text, set size, node, tile keys and bitmaps by band."""
+    """Per row: id, a hash of the text, set size, node and tile keys."""
 
-    @F.pandas_udf(f"n long, node long, keys array<long>, bitmaps {_BITMAPS}")
+    @F.pandas_udf("n long, node long, keys array<long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
@@ -105,49 +143,55 @@ def _described(docs: DataFrame) -> DataFrame:
                 grams = shingles(text)
                 if len(grams):
                     node = _mixed(np.uint64(len(grams)) + _mixed(grams * _ODD[251]).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]
-                    rows.append((len(grams), int(node), tile_keys(grams).view(np.int64),
-                                 [{"band": b, "bits": bitmap(grams, b)} for b in bands(len(grams))]))
+                    rows.append((len(grams), int(node), tile_keys(grams).view(np.int64)))
                 else:
-                    rows.append((0, None, [], []))
-            yield pd.DataFrame(rows, columns=["n", "node", "keys", "bitmaps"]).astype({"node": "Int64"})
+                    rows.append((0, None, []))
+            yield pd.DataFrame(rows, columns=["n", "node", "keys"]).astype({"node": "Int64"})
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), describe("text").alias("d")).select("doc_id", "text_key", "d.*")
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``a, b, band`` of ``pairs`` whose sets link: bitmaps first, then exact intersection."""
-
-    @F.pandas_udf("boolean")
-    def possible(n: pd.Series, m: pd.Series, one: pd.Series, two: pd.Series) -> pd.Series:
-        left = [np.bitwise_count(np.frombuffer(a, np.uint8) & ~np.frombuffer(b, np.uint8)).sum(dtype=int) for a, b in zip(one, two, strict=True)]
-        right = [np.bitwise_count(np.frombuffer(b, np.uint8) & ~np.frombuffer(a, np.uint8)).sum(dtype=int) for a, b in zip(one, two, strict=True)]
-        return pd.Series(may_link(n.to_numpy(), m.to_numpy(), np.array(left, int), np.array(right, int)))
-
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(x).tobytes() for x in texts], dtype=object)
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``a, b`` of ``pairs`` whose sets link: bitmaps first, then exact intersection."""
 
     @F.pandas_udf("boolean")
     def link(one: pd.Series, two: pd.Series) -> pd.Series:
         result = []
         for x, y in zip(one, two, strict=True):
-            small, large = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
-            at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-            result.append((100 + PERCENT) * int((large[at] == small).sum()) >= PERCENT * (len(small) + len(large)))
+            a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            bits = bitmaps([a, b])
+            result.append(bool(may_link(len(a), np.array([len(b)]), bits[0], bits[1:])[0]) and linked(a, b))
         return pd.Series(result, dtype=bool)
 
-    bits = nodes.select("node", "n", F.explode("bitmaps").alias("m")).select("node", "n", "m.band", "m.bits")
-    close = (pairs.join(bits.selectExpr("node a", "n n_a", "band", "bits bits_a"), ["a", "band"])
-             .join(bits.selectExpr("node b", "n n_b", "band", "bits bits_b"), ["b", "band"])
-             .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
-             .where(possible("n_a", "n_b", "bits_a", "bits_b")).select("a", "b").distinct().checkpoint())
-    needed = close.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "text_key"), "node")
-    sets = (docs.select("text", F.xxhash64("text").alias("text_key")).join(needed, "text_key")
-            .select("node", "text").groupBy("node").agg(F.min("text").alias("text")).select("node", packed("text").alias("grams")))
-    return (close.join(sets.selectExpr("node a", "grams grams_a"), "a").join(sets.selectExpr("node b", "grams grams_b"), "b")
+    return (pairs.join(sets.selectExpr("node a", "grams grams_a"), "a").join(sets.selectExpr("node b", "grams grams_b"), "b")
+            .where(f"100 * least(length(grams_a), length(grams_b)) >= {PERCENT} * greatest(length(grams_a), length(grams_b))")
             .where(link("grams_a", "grams_b")).select("a", "b"))
 
 
+def _across(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of nodes that share a tile, link and are in different groups, as far as they are needed to connect these.
+
+    A tile of many nodes is dealt into blocks, and each two blocks meet in a cell.
+    Cells compare half of each n-gram's hash, which can only add links; the
+    caller verifies them.
+    """
+    blocks = placed.groupBy("tile").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
+    dealt = (placed.join(blocks, "tile").withColumn("mine", F.pmod(F.hash("node"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("tile", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "node", "component"))
+
+    @F.pandas_udf("binary")
+    def halved(grams: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(np.frombuffer(x, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes() for x in grams], dtype=object)
+
+    def join(cell: pd.DataFrame) -> pd.DataFrame:
+        found = links_across(cell["component"].to_numpy(), [np.frombuffer(x, np.uint32) for x in cell["grams"]])
+        nodes = cell["node"].to_numpy()
+        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in found], columns=["a", "b"])
+
+    return dealt.join(sets.select("node", halved("grams").alias("grams")), "node").groupBy("tile", "x", "y").applyInPandas(join, "a long, b long").distinct()
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, n_shingles, component_id`` for each row of ``docs``.
 
@@ -160,21 +204,20 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     _described(docs).write.parquet(path)
     rows = spark.read.parquet(path)
     nodes = (rows.where("n > 0").groupBy("node")
-             .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("text_key", "n", "keys", "bitmaps")).alias("d"))
-             .select("node", "least_id", "d.*"))
-    tiles = (nodes.select("node", F.explode("bitmaps.band").alias("band"), "keys")
-             .select("node", "band", F.posexplode("keys").alias("k", "key")).select("node", "band", F.xxhash64("k", "key", "band").alias("tile")))
-    firsts = tiles.groupBy("tile").agg(F.min("node").alias("a"), F.max("node").alias("other")).where("a != other").select("tile", "a")
-    shared = tiles.join(firsts, "tile").checkpoint()
-    links = _linked(shared.where("a != node").select("a", F.col("node").alias("b"), "band").distinct(), nodes, docs).checkpoint()
-    groups = connected_components(links)
-    # tiles whose nodes are not all in one group yet
-    placed = shared.select("tile", "band", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("tile").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("tile")
-    placed = placed.join(mixed, "tile").checkpoint()
-    across = (placed.selectExpr("tile", "band", "node a", "component group_a").join(placed.selectExpr("tile", "node b", "component group_b"), "tile")
-              .where("group_a < group_b").select("a", "b", "band").distinct())
-    links = links.union(_linked(across, nodes, docs)).checkpoint()
+             .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("text_key", "n", "keys")).alias("d")).select("node", "least_id", "d.*"))
+    tiles = (nodes.select("node", F.explode(_bands(F.col("n"))).alias("band"), "keys")
+             .select("node", "band", F.posexplode("keys").alias("k", "key")).select("node", F.xxhash64("k", "key", "band").alias("tile")))
+    shared = tiles.join(tiles.groupBy("tile").agg(F.count("*").alias("size")).where("size > 1"), "tile").checkpoint()
+    sets = _sets(docs, shared.select("node").distinct().join(nodes.select("node", "text_key"), "node")).checkpoint()
+    # the node that meets most others in its tiles is likely to link with most of them
+    meetings = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    ranked = shared.join(meetings, "node").select("tile", "node", "met")
+    hubs = ranked.groupBy("tile").agg(F.max(F.struct("met", "node")).alias("hub")).select("tile", F.col("hub.node").alias("a"))
+    pairs = shared.join(hubs, "tile").where("a != node").select("a", F.col("node").alias("b")).distinct()
+    links = _verified(pairs, sets).checkpoint()
+    placed = shared.select("tile", "node").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = placed.groupBy("tile").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("tile")
+    links = links.union(_verified(_across(placed.join(apart, "tile"), sets), sets)).checkpoint()
     groups = connected_components(links).join(nodes.select("node", "least_id"), "node")
     ids = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = groups.join(ids, "component").select("node", "component_id")
