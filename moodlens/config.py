@@ -28,6 +28,23 @@ def reliable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "moodlens", "rdd"))
 
 
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever file system it names."""
+    store, place = _hadoop_path(spark, path)
+    return bool(store.exists(place))
+
+
+def file_versions(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of each file of a table, which change when the table does."""
+    store, place = _hadoop_path(spark, path)
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in store.listStatus(place)))
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "moodlens", job, uuid.uuid4().hex)

@@ -33,9 +33,6 @@ DEFAULT_SMOOTHING = 1.0
 # next to the default English list (optional; off by default).
 DOMAIN_STOP_WORDS = ["da", "vinci", "code", "mission", "impossible", "harry", "potter", "brokeback", "mountain"]
 
-# Term tables at most this long are broadcast when joined to token rows.
-BROADCAST_TERM_LIMIT = 2_000_000
-
 INPUT_COL = "sentence"
 _PREDICT_INPUT = "_nb_text"
 
@@ -226,7 +223,7 @@ def class_term_sums(features: PipelineModel, train_rows: DataFrame, num_classes:
     terms = spark.createDataFrame(pd.DataFrame({
         "term_index": np.arange(v, dtype=np.int32), "term": list(vocab), "idf": idf.astype(float)}),
         "term_index int, term string, idf double")
-    known = F.broadcast(terms) if v <= BROADCAST_TERM_LIMIT else terms
+    known = F.broadcast(terms)  # bounded by the vocabulary cap
     rows = train_rows.select(F.col(label_col).cast("double").alias("label"),
                              filtered_tokens(text_col, stop_words).alias("tokens"))
     occurrences = (rows.select("label", F.explode("tokens").alias("term"))
@@ -243,45 +240,27 @@ def class_term_sums(features: PipelineModel, train_rows: DataFrame, num_classes:
     return vectors.join(sizes, "label")
 
 
-# A direct fit merges one vocabulary-sized vector per class and input
-# partition in a single task per class; above this many bytes the per-class
-# sums are pre-aggregated instead.
-DIRECT_FIT_MERGE_LIMIT = 256 << 20
-
-
 def fit_classifier(features: PipelineModel, train_rows: DataFrame, num_classes: int,
                    text_col: str = INPUT_COL, label_col: str = "label",
-                   smoothing: float = DEFAULT_SMOOTHING, strategy: str = "auto") -> SentimentModel:
+                   smoothing: float = DEFAULT_SMOOTHING) -> SentimentModel:
     """Fit multinomial Naive Bayes on the TF-IDF of ``train_rows``.
 
-    ``strategy='direct'`` fits MLlib's Naive Bayes on the featurized rows;
-    its final merge adds, per class, one vocabulary-sized vector from every
-    input partition in one task.  ``'aggregated'`` first computes the
-    per-class sums with a map-side-combined aggregation
-    (:func:`class_term_sums`) and fits on two weighted rows per class -- the
-    sum vector with weight 1 and a zero vector with weight ``n_c - 1`` --
-    which gives exactly the same priors and term likelihoods.  ``'auto'``
-    picks ``'direct'`` while that merge stays under
-    ``DIRECT_FIT_MERGE_LIMIT`` bytes.  Labels must be ``0 .. num_classes-1``
-    and every class must occur, since the classifier numbers classes by the
-    labels it sees.
+    The per-class sums come from a map-side-combined aggregation
+    (:func:`class_term_sums`).  MLlib then fits two weighted rows per class --
+    the sum vector with weight 1 and a zero vector with weight ``n_c - 1`` --
+    which gives the priors and term likelihoods of a fit on all rows, without
+    merging a vocabulary-sized vector from every input partition in one task.
+    Labels must be ``0 .. num_classes-1`` and every class must occur, since
+    the classifier numbers classes by the labels it sees.
     """
     v = len(_features_part(features, CountVectorizerModel).vocabulary)
-    if strategy == "auto":
-        merge_bytes = train_rows.rdd.getNumPartitions() * v * 8
-        strategy = "direct" if merge_bytes <= DIRECT_FIT_MERGE_LIMIT else "aggregated"
-    if strategy == "direct":
-        fit_rows = features.transform(as_input(train_rows, text_col))
-        nb = NaiveBayes(featuresCol="idfFeatures", labelCol=label_col, modelType="multinomial",
-                        smoothing=smoothing)
-    else:
-        sums = class_term_sums(features, train_rows, num_classes, text_col, label_col)
-        fit_rows = sums.select("label", F.inline(F.array(
-            F.struct(array_to_vector(F.col("m")).alias("features"), F.lit(1.0).alias("weight")),
-            F.struct(array_to_vector(F.array_repeat(F.lit(0.0), v)).alias("features"),
-                     (F.col("n_c") - 1).cast("double").alias("weight"))))).filter(F.col("weight") > 0)
-        nb = NaiveBayes(featuresCol="features", labelCol="label", weightCol="weight",
-                        modelType="multinomial", smoothing=smoothing)
+    sums = class_term_sums(features, train_rows, num_classes, text_col, label_col)
+    fit_rows = sums.select("label", F.inline(F.array(
+        F.struct(array_to_vector(F.col("m")).alias("features"), F.lit(1.0).alias("weight")),
+        F.struct(array_to_vector(F.array_repeat(F.lit(0.0), v)).alias("features"),
+                 (F.col("n_c") - 1).cast("double").alias("weight"))))).filter(F.col("weight") > 0)
+    nb = NaiveBayes(featuresCol="features", labelCol="label", weightCol="weight",
+                    modelType="multinomial", smoothing=smoothing)
     model = nb.fit(fit_rows)
     if model.numClasses != num_classes:
         raise ValueError(

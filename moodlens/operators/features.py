@@ -3,8 +3,7 @@
 These mirror what the fitted MLlib feature stages compute, as rows that can
 be inspected and joined: one row per (row id, term) instead of a sparse
 vector.  Vocabulary restriction is a semi-join against the fitted model's
-term table, which is bounded by the vocabulary cap and is broadcast only
-within ``BROADCAST_TERM_LIMIT``.
+term table, which is bounded by the vocabulary cap and therefore broadcast.
 """
 
 from __future__ import annotations
@@ -13,11 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions import text as tx
-from moodlens.operators.classifier import BROADCAST_TERM_LIMIT, SentimentModel, filtered_tokens
-
-
-def _bounded(df: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(df) if n_rows <= BROADCAST_TERM_LIMIT else df
+from moodlens.operators.classifier import SentimentModel, filtered_tokens
 
 
 def token_lists(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -38,7 +33,7 @@ def term_counts(model: SentimentModel, rows: DataFrame, id_col: str, text_col: s
     """
     vocab = model.term_table(rows.sparkSession).select("term")
     toks = rows.select(id_col, F.explode(filtered_tokens(text_col, model.stop_words)).alias("term"))
-    known = toks.join(_bounded(vocab, len(model.vocabulary)), "term", "left_semi")
+    known = toks.join(F.broadcast(vocab), "term", "left_semi")
     return known.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -58,6 +53,6 @@ def tf_idf_table(model: SentimentModel, rows: DataFrame, id_col: str, text_col:
     """``id, term, value``: count times idf, not normalised."""
     terms = model.term_table(rows.sparkSession).select("term", "idf")
     counts = term_counts(model, rows, id_col, text_col)
-    return (counts.join(_bounded(terms, len(model.vocabulary)), "term")
+    return (counts.join(F.broadcast(terms), "term")
             .select(id_col, "term", (F.col("count") * F.col("idf")).alias("value")))
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions import text as tx
 
-# Lexicons with at most this many terms are inlined as literal term sets.
+# A lexicon scored inline may have at most this many terms.
 INLINE_LEXICON_LIMIT = 10_000
 
 NOT_UNDERSTOOD = "NOT_UNDERSTOOD"
@@ -74,32 +74,36 @@ def split_into_sentences(df: DataFrame, id_col: str, text_col: str) -> DataFrame
 
 @dataclass
 class LexiconScorer:
-    """Scores sentences with a ``(term, polarity)`` lexicon of unique terms."""
+    """Scores sentences with a ``(term, polarity)`` lexicon of unique terms.
+
+    ``method`` is the caller's choice: ``'inline'`` embeds the terms in the
+    expressions and needs no shuffle, ``'join'`` takes lexicons of any size.
+    """
 
     lexicon: DataFrame
-    inline_limit: int = INLINE_LEXICON_LIMIT
+    method: str = "inline"
 
     def __post_init__(self):
+        if self.method not in ("inline", "join"):
+            raise ValueError(f"method must be 'inline' or 'join', not {self.method!r}")
         self._groups: dict[int, list[str]] = {}
-        self._inline: bool | None = None
+        self._loaded = False
 
-    # -- strategy ------------------------------------------------------------
     @property
     def inline(self) -> bool:
-        """True when the lexicon is small enough to embed in expressions.
+        return self.method == "inline"
 
-        At most ``inline_limit + 1`` rows are fetched, so a large lexicon is
-        never brought to the driver whole.
-        """
-        if self._inline is None:
+    def load(self) -> LexiconScorer:
+        """Fetch the terms for inline scoring; more than ``INLINE_LEXICON_LIMIT`` are an error."""
+        if self.inline and not self._loaded:
             pairs = (self.lexicon.select(F.lower("term").alias("term"), F.col("polarity").cast("int"))
-                     .limit(self.inline_limit + 1).collect())
-            self._inline = len(pairs) <= self.inline_limit
-            if self._inline:
-                self._groups = {}
-                for term, polarity in pairs:
-                    self._groups.setdefault(int(polarity), []).append(term)
-        return self._inline
+                     .limit(INLINE_LEXICON_LIMIT + 1).collect())
+            if len(pairs) > INLINE_LEXICON_LIMIT:
+                raise ValueError(f"the lexicon has over {INLINE_LEXICON_LIMIT} terms; use method='join'")
+            for term, polarity in pairs:
+                self._groups.setdefault(int(polarity), []).append(term)
+            self._loaded = True
+        return self
 
     def _polarity(self, token: Column) -> Column:
         """Polarity of one token (0 when not in the lexicon).
@@ -107,6 +111,7 @@ class LexiconScorer:
         Built from ``IN`` lists, which the optimizer turns into hash sets: one
         set lookup for "any term", then one per polarity value.
         """
+        self.load()
         all_terms = [t for ts in self._groups.values() for t in ts]
         if not all_terms:
             return F.lit(0)
@@ -121,7 +126,7 @@ class LexiconScorer:
         return F.aggregate(tx.tokens(sentence), F.lit(0), lambda acc, t: acc + self._polarity(t))
 
     def sentence_class(self, sentence: Column) -> Column:
-        """Class 0..4 of one sentence (inline strategy only)."""
+        """Class 0..4 of one sentence (inline method only)."""
         return clamp_class(self._token_score(sentence))
 
     # -- per sentence --------------------------------------------------------

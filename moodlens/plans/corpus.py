@@ -13,7 +13,6 @@ from moodlens.config import run_folder
 from moodlens.functions import text as tx
 from moodlens.operators import features as feat
 from moodlens.operators.classifier import (
-    BROADCAST_TERM_LIMIT,
     SentimentModel,
     class_metrics,
     confusion_matrix,
@@ -198,9 +197,7 @@ def smoothing_search(model: SentimentModel, rows: DataFrame, grid=SMOOTHING_GRID
     # The statistics hold folds x vocabulary rows (bounded by the vocabulary
     # cap); broadcasting them keeps rows of a very common term from meeting
     # in one task.
-    if folds * v <= BROADCAST_TERM_LIMIT:
-        train_m = F.broadcast(train_m)
-    terms = tfidf.join(train_m, (F.col("fold") == F.col("held_out")) & (F.col("term") == F.col("_term")), "left")
+    terms = tfidf.join(F.broadcast(train_m), (F.col("fold") == F.col("held_out")) & (F.col("term") == F.col("_term")), "left")
     sums = [F.sum(F.col("value") * F.log(F.coalesce(F.col(f"m{c}"), F.lit(0.0)) + F.lit(s))).alias(f"x{c}_{i}")
             for i, s in enumerate(grid) for c in range(k)]
     per_row = terms.groupBy("line_id").agg(F.sum("value").alias("xsum"), *sums)

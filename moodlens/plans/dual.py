@@ -134,8 +134,7 @@ def review_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20, see
             .select(*DUAL_COLUMNS))
 
 
-REPORT_LABELS = ("The tweet is : ", "The processed tweet is : ",
-                 "Sentiment derived by the lexicon scorer: ", "Sentiment derived by Naive Bayes: ")
+REPORT_LABELS = ("post: ", "words: ", "lexicon: ", "classifier: ")
 
 
 def report_lines(scored: DataFrame) -> DataFrame:

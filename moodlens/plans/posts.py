@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.config import run_folder
+from moodlens.config import path_exists, run_folder
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import SentimentModel, class_probabilities
 from moodlens.operators.sentences import ROLLUP_COLUMNS, LexiconScorer, sentiment_bucket
@@ -140,10 +140,7 @@ def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_exists(spark: SparkSession, path: str) -> bool:
     """True when a saved model's metadata is present at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "metadata"))
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return path_exists(spark, os.path.join(path, "metadata"))
 
 
 def load_or_fit_model(spark: SparkSession, model_path: str, corpus_lines: DataFrame) -> SentimentModel:

@@ -10,41 +10,41 @@ shuffle -- and distinct counts are planned as two-level aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodlens.config import reliable_checkpoints
 from moodlens.functions import text as tx
-from moodlens.operators.classifier import BROADCAST_TERM_LIMIT, filtered_tokens
+from moodlens.operators.classifier import filtered_tokens
 from moodlens.plans.training import corpus_model, lexicon_scorer
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import POSTS_CTE_SQL, usable_rows
 from moodlens.plans import corpus as corpus_sql
 
 
-def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).posts()
+def _posts(spark: SparkSession, data_dir: str, **derived: Column) -> DataFrame:
+    """The posts with ``derived`` columns, computed before deduplicating so that no text is shuffled for them."""
+    return Tables(spark, data_dir).posts(**derived)
 
 
 def post_hashtags(posts: DataFrame) -> DataFrame:
-    """``tweet_id, user_id, created_at, tag``: one row per distinct hashtag of a post."""
-    return posts.select("tweet_id", "user_id", "created_at", F.explode(tx.hashtags("text")).alias("tag"))
+    """``tweet_id, user_id, created_at, tag``: one row per entry of a post's ``tags``."""
+    return posts.select("tweet_id", "user_id", "created_at", F.explode("tags").alias("tag"))
 
 
 def post_mentions(posts: DataFrame) -> DataFrame:
-    """``tweet_id, user_id, mention``: one row per distinct mention of a post."""
-    return posts.select("tweet_id", "user_id", F.explode(tx.mentions("text")).alias("mention"))
+    """``tweet_id, user_id, mention``: one row per entry of a post's ``mentions``."""
+    return posts.select("tweet_id", "user_id", F.explode("mentions").alias("mention"))
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and distinct authors per hashtag."""
-    return (post_hashtags(_posts(spark, data_dir)).groupBy("tag")
+    return (post_hashtags(_posts(spark, data_dir, tags=tx.hashtags("text"))).groupBy("tag")
             .agg(F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_users")))
 
 
 def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and distinct authors per mentioned account."""
-    return (post_mentions(_posts(spark, data_dir)).groupBy("mention")
+    return (post_mentions(_posts(spark, data_dir, mentions=tx.mentions("text"))).groupBy("mention")
             .agg(F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_users")))
 
 
@@ -61,14 +61,14 @@ def top_hashtags_daily(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     (partial top-k), so at most ``n`` rows per day and task move.
     """
     w = Window.partitionBy("day").orderBy(F.col("n_posts").desc(), F.col("tag").asc())
-    return (daily_tag_counts(_posts(spark, data_dir))
+    return (daily_tag_counts(_posts(spark, data_dir, tags=tx.hashtags("text")))
             .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
             .select("day", "rank", "tag", "n_posts"))
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hashtag's posts per day against the previous calendar day."""
-    daily = daily_tag_counts(_posts(spark, data_dir))
+    daily = daily_tag_counts(_posts(spark, data_dir, tags=tx.hashtags("text")))
     w = Window.partitionBy("tag").orderBy("day")
     prev_day = F.lag("day").over(w)
     prev_n = F.lag("n_posts").over(w)
@@ -78,31 +78,25 @@ def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
                       ((F.col("n_posts") + 1) / (F.col("prev_posts") + 1)).alias("growth"))
 
 
-def tag_pairs(tags) -> F.Column:
-    """All unordered pairs of different entries of a distinct tag array, a < b."""
-    indexed = F.transform(tags, lambda t, i: F.struct(t.alias("t"), i.alias("i")))
-    return F.flatten(F.transform(indexed, lambda x: F.transform(
-        F.slice(tags, x["i"] + 2, F.greatest(F.size(tags) - x["i"] - 1, F.lit(0))),
-        lambda y: F.struct(F.least(x["t"], y).alias("tag_a"), F.greatest(x["t"], y).alias("tag_b")))))
-
-
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts carrying both hashtags, per unordered pair of different hashtags.
 
-    Pairs are formed inside each post (the output itself is pairs) and
-    counted with a map-side partial aggregation.
+    Each tag of a post is paired with those after it, one tag at a time, and
+    the pairs are counted with a map-side partial aggregation.
     """
-    posts = _posts(spark, data_dir).select(tx.hashtags("text").alias("tags"))
-    return (posts.select(F.inline(tag_pairs(F.col("tags"))))  # fewer than two tags: no pairs
-            .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_posts")))
+    tags = _posts(spark, data_dir, tags=tx.hashtags("text")).select("tags", F.posexplode("tags").alias("pos", "one"))
+    later = F.slice("tags", F.col("pos") + 2, F.size("tags"))
+    return (tags.select("one", F.explode(later).alias("two"))
+            .groupBy(F.least("one", "two").alias("tag_a"), F.greatest("one", "two").alias("tag_b"))
+            .agg(F.count(F.lit(1)).alias("n_posts")))
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, tagged posts and distinct authors per day and language code."""
-    posts = _posts(spark, data_dir).withColumn("day", tx.utc_day("created_at"))
+    posts = _posts(spark, data_dir, tagged=tx.has_tag("text")).withColumn("day", tx.utc_day("created_at"))
     return posts.groupBy("day", "lang").agg(
         F.count(F.lit(1)).alias("n_posts"),
-        F.count_if(tx.has_tag("text")).alias("n_tagged"),
+        F.count_if("tagged").alias("n_tagged"),
         F.count_distinct("user_id").alias("n_users"))
 
 
@@ -129,9 +123,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_after_seconds: int =
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of English posts: tokens after stop words, and how many the classifier knows."""
     model = corpus_model(spark, data_dir).model
-    vocab = model.term_table(spark).select("term", F.lit(True).alias("known"))
-    if len(model.vocabulary) <= BROADCAST_TERM_LIMIT:
-        vocab = F.broadcast(vocab)
+    vocab = F.broadcast(model.term_table(spark).select("term", F.lit(True).alias("known")))
     posts = (_posts(spark, data_dir).filter(tx.is_english("lang"))
              .select(tx.utc_day("created_at").alias("day"),
                      F.posexplode_outer(filtered_tokens("text", model.stop_words)).alias("pos", "term")))
@@ -163,39 +155,33 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- approximate reports ----------------------------------------------------------
 
 
-def approx_distinct_users_per_tag(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact posts and HyperLogLog++ estimate of distinct authors per hashtag.
+def approx_distinct_users_per_tag(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """Exact posts and a sketched number of distinct authors per hashtag.
 
-    Each tag keeps a fixed-size sketch (set by ``rsd``) instead of the set
-    of authors, so memory per tag does not grow with its audience.
+    A tag's HyperLogLog sketch takes a few bytes for a few authors and grows
+    to at most ``2 ** log_size`` buckets, whatever its audience.
     """
-    return (post_hashtags(_posts(spark, data_dir)).groupBy("tag")
+    return (post_hashtags(_posts(spark, data_dir, tags=tx.hashtags("text"))).groupBy("tag")
             .agg(F.count(F.lit(1)).alias("n_posts"),
-                 F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("bigint").alias("approx_users")))
+                 F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)), F.lit(1)).cast("bigint").alias("approx_users")))
+
+
+#: Tags that the frequent-items sketch tracks, and tags it may report.
+TRACKED_TAGS, REPORTED_TAGS = 1 << 16, 20_000
 
 
 def approx_hashtag_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Hashtags carried by at least ``share`` of all posts, with their counts.
+    """Hashtags carried by about ``share`` of all posts or more, with estimated counts.
 
-    One pass: a rollup gives per-tag counts and the number of posts
-    together (map-side combined, so memory per task is bounded by the
-    distinct tags it sees and spills beyond that).  The counts are exact,
-    which is within any error bound the report allows.
+    One pass keeps a frequent-items sketch of ``TRACKED_TAGS`` tags and the
+    number of posts. Tags within a quarter of ``share`` below it are listed
+    too, as an estimate may be too low by that.
     """
-    posts = _posts(spark, data_dir).select(F.posexplode_outer(tx.hashtags("text")).alias("pos", "tag"))
-    reliable_checkpoints(spark)
-    # written to the shared checkpoint folder: read twice below, and safe
-    # from executor loss without recomputing the posts
-    grouped = (posts.rollup("tag")
-               .agg(F.count("tag").alias("n_posts"),
-                    F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("n_all"),
-                    F.grouping_id().alias("gid"))
-               .checkpoint(eager=True))
-    total = grouped.filter(F.col("gid") == 1).select("n_all").first()
-    n_all = total["n_all"] if total else 0
-    return (grouped.filter((F.col("gid") == 0) & F.col("tag").isNotNull()
-                           & (F.col("n_posts") >= F.lit(share * n_all)))
-            .select("tag", F.col("n_posts").alias("est_posts")))
+    tags = _posts(spark, data_dir, tags=tx.hashtags("text")).select(F.posexplode_outer("tags").alias("pos", "tag"))
+    found = tags.agg(F.expr(f"approx_top_k(tag, {REPORTED_TAGS}, {TRACKED_TAGS})").alias("top"),
+                     F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_all"))
+    return (found.select("n_all", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("n_all")))
+            .select(F.col("item").alias("tag"), F.least("count", "n_all").alias("est_posts")))
 
 
 def approx_sentiment_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -11,13 +11,13 @@ reports over one folder share a single fit.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from moodlens.config import file_versions
 from moodlens.operators.classifier import (
     DEFAULT_SMOOTHING,
     DEFAULT_VOCAB_SIZE,
@@ -90,24 +90,15 @@ def train_and_evaluate(lines: DataFrame, model_path: str | None = None, fit_feat
 _MODELS: dict[tuple, TrainingResult] = {}
 
 
-def _fingerprint(path: str) -> tuple:
-    try:
-        st = os.stat(path)
-        return (st.st_size, st.st_mtime_ns)
-    except OSError:
-        return (None, None)
-
-
 def corpus_model(spark: SparkSession, data_dir: str, fit_features_on: str = "all") -> TrainingResult:
     """The training job's result for the corpus of ``data_dir``.
 
     Fitted once per session and corpus file version, so several reports over
-    the same corpus share one fit.  The model is also saved below the
-    checkpoint root so that executors and later jobs can load it.
+    the same corpus share one fit.
     """
     tables = Tables(spark, data_dir)
     path = tables.path("corpus_lines")
-    key = (id(spark), os.path.abspath(path), _fingerprint(path), fit_features_on)
+    key = (id(spark), path, file_versions(spark, path), fit_features_on)
     if key not in _MODELS:
         result = train_and_evaluate(tables.corpus_lines(), fit_features_on=fit_features_on)
         _MODELS[key] = result
@@ -121,9 +112,7 @@ def lexicon_scorer(spark: SparkSession, data_dir: str) -> LexiconScorer:
     """The lexicon scorer of ``data_dir``, built once per session and lexicon file version."""
     tables = Tables(spark, data_dir)
     path = tables.path("lexicon")
-    key = (id(spark), os.path.abspath(path), _fingerprint(path))
+    key = (id(spark), path, file_versions(spark, path))
     if key not in _SCORERS:
-        scorer = LexiconScorer(tables.lexicon())
-        scorer.inline  # decide the strategy (and fetch a small lexicon) once
-        _SCORERS[key] = scorer
+        _SCORERS[key] = LexiconScorer(tables.lexicon()).load()
     return _SCORERS[key]

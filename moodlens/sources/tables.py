@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from moodlens.sources import corpus, tweets
 
@@ -45,12 +45,12 @@ class Tables:
     def tweets(self) -> DataFrame:
         return tweets.read_tweets(self.spark, self.path("tweets"))
 
-    def posts(self) -> DataFrame:
-        """One row per tweet_id: a landed posts table if one is registered, else derived."""
+    def posts(self, **derived: Column) -> DataFrame:
+        """One row per tweet_id, with ``derived`` columns: a landed posts table if one is registered, else deduplicated."""
         landed = _LANDED_POSTS.get(os.path.abspath(self.data_dir))
         if landed:
-            return self.spark.read.schema(tweets.TWEET_SCHEMA).parquet(landed)
-        return tweets.posts(self.tweets())
+            return self.spark.read.schema(tweets.TWEET_SCHEMA).parquet(landed).withColumns(derived)
+        return tweets.posts(self.tweets().withColumns(derived))
 
     def corpus_lines(self) -> DataFrame:
         return corpus.read_corpus_lines(self.spark, self.path("corpus_lines"))

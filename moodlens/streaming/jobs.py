@@ -21,12 +21,11 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodlens.config import run_folder
+from moodlens.config import path_exists, run_folder
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import SentimentModel
 from moodlens.plans.dual import DUAL_COLUMNS, english_tagged, score_posts, write_reports
@@ -183,10 +182,8 @@ def _write_batch_table(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All stored batches, or an empty table when no batch has written yet."""
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    stored = path_exists(spark, folder) and spark.read.schema(schema).parquet(folder)
+    return stored if stored else spark.createDataFrame([], schema)
 
 
 def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -281,7 +278,7 @@ def ingest_tweets(spark: SparkSession, data_dir: str, run: StreamRun | None = No
     tweet_id, keeping the earliest arrival.
     """
     run = run or StreamRun.fresh(spark, "ingest_tweets")
-    table = FirstArrivalTable(spark, os.path.join(run.output, "posts"))
+    table = FirstArrivalTable(spark, os.path.join(run.output, "posts"), rank="received_at")
     quarantine = os.path.join(run.output, "quarantine")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -316,7 +313,7 @@ def tweet_sentiment_upsert(spark: SparkSession, data_dir: str, table_path: str |
     scored = score_posts(new_posts, model, scorer).select(
         *DUAL_COLUMNS, F.col("received_at").alias("first_received_at"), "batch")
     results = os.path.join(root, "results")
-    (scored.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (scored.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(results))
     return spark.read.parquet(results).select(*DUAL_COLUMNS, "first_received_at")
 

@@ -10,40 +10,50 @@ that arrives in a later batch is never inserted again, however late.
 Merging several batches at once gives the same table as merging them one
 after another in batch order: each key is inserted by the earliest batch
 that carries it, with its first row there by the given ordering.
+
+With a ``rank`` column, a row of a later batch that ranks before the stored
+one takes its place: it is appended, and the stored row is noted in a second
+small table, which reads leave out.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodlens.config import path_exists
+
 BATCH_COL = "batch"
 
 
 class FirstArrivalTable:
-    """Upsert target: one row per ``key``, the first row of its first batch."""
+    """Upsert target: one row per ``key``, the first row of its first batch, or the one of the smallest ``rank``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "tweet_id"):
+    def __init__(self, spark: SparkSession, path: str, key: str = "tweet_id", rank: str | None = None):
         self.spark = spark
         self.path = path
         self.key = key
+        self.rank = rank
+        self._replaced = path.rstrip("/") + "_replaced"
         self._schema: T.StructType | None = None
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            if self._schema is None:
-                raise
-            return self.spark.createDataFrame([], self._schema)
+        stored = self._stored()
+        if stored is not None:
+            return stored
+        if self._schema is None:
+            raise ValueError(f"nothing has been merged into {self.path} yet")
+        return self.spark.createDataFrame([], self._schema)
 
     def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.path):
             return None
+        stored = self.spark.read.parquet(self.path)
+        if self.rank and path_exists(self.spark, self._replaced):
+            gone = self.spark.read.parquet(self._replaced).select(self.key, F.col("stored_batch").alias(BATCH_COL))
+            stored = stored.join(gone, [self.key, BATCH_COL], "left_anti")
+        return stored
 
     def merge(self, rows: DataFrame, batch: Column, order: list[Column]) -> DataFrame:
         """Insert the keys of ``rows`` not stored by another batch; return the inserted rows.
@@ -68,13 +78,22 @@ class FirstArrivalTable:
             if bounds["lo"] is not None:
                 batches = incoming.select(BATCH_COL).distinct()
                 other = (stored.filter(F.col(self.key).between(bounds["lo"], bounds["hi"]))
-                         .select(self.key, BATCH_COL).join(batches, BATCH_COL, "left_anti").select(self.key))
-                first = first.join(other, self.key, "left_anti")
+                         .join(batches, BATCH_COL, "left_anti"))
+                if self.rank:
+                    other = other.select(self.key, F.col(self.rank).alias("_stored_rank"), F.col(BATCH_COL).alias("_stored_batch"))
+                    first = (first.join(other, self.key, "left")
+                             .filter(F.col("_stored_batch").isNull() | (F.col(self.rank) < F.col("_stored_rank"))))
+                else:
+                    first = first.join(other.select(self.key), self.key, "left_anti")
         keep = [c for c in first.columns if not c.startswith("_")]
         out = first.select(*keep)
         self._schema = out.schema
-        # one file per batch partition: batches are small next to the table
-        (out.repartition(BATCH_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if "_stored_batch" in first.columns:
+            # noted before the new rows are written: a re-run after a failure in between writes both again
+            (first.filter("_stored_batch is not null").select(self.key, F.col("_stored_batch").alias("stored_batch"), BATCH_COL)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(self._replaced))
+        # rebalancing gives each small batch one file and splits a large one over many tasks
+        (out.hint("rebalance", BATCH_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COL).parquet(self.path))
         written = self.read()
         return written.join(incoming.select(BATCH_COL).distinct(), BATCH_COL, "left_semi")

@@ -62,10 +62,11 @@ def test_one_class_fails(spark):
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
-def test_aggregated_fit_equals_direct_fit(spark, data):
+def test_fit_does_not_depend_on_partitions_and_equals_mllib(spark, data):
     import os
 
     import numpy as np
+    from pyspark.ml.classification import NaiveBayes
 
     from moodlens.operators.classifier import fit_classifier, fit_features
     from moodlens.plans.training import labelled_with_side
@@ -74,11 +75,8 @@ def test_aggregated_fit_equals_direct_fit(spark, data):
     rows = labelled_with_side(Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], data)).corpus_lines())
     features = fit_features(rows, "sentence")
     train = rows.filter("side = 'train'")
-    direct = fit_classifier(features, train, 2, "sentence", strategy="direct")
-    aggregated = fit_classifier(features, train, 2, "sentence", strategy="aggregated")
-    assert np.array_equal(direct.classifier.pi.toArray(), aggregated.classifier.pi.toArray())
-    assert np.allclose(direct.classifier.theta.toArray(), aggregated.classifier.theta.toArray(), rtol=0, atol=1e-12)
-    test = rows.filter("side = 'test'")
-    a = [r["nb_label"] for r in direct.predict(test, "sentence").orderBy("line_id").collect()]
-    b = [r["nb_label"] for r in aggregated.predict(test, "sentence").orderBy("line_id").collect()]
-    assert a == b
+    direct = NaiveBayes(featuresCol="idfFeatures").fit(features.transform(train))
+    for partitions in (1, 200):
+        fitted = fit_classifier(features, train.repartition(partitions), 2, "sentence")
+        assert np.array_equal(direct.pi.toArray(), fitted.classifier.pi.toArray())
+        assert np.allclose(direct.theta.toArray(), fitted.classifier.theta.toArray(), rtol=0, atol=1e-12)

@@ -21,12 +21,12 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("inline_limit", [10_000, 0])
-def test_rollups(spark, inline_limit):
+@pytest.mark.parametrize("method", ["inline", "join"])
+def test_rollups(spark, method):
     lexicon = spark.createDataFrame(LEXICON, "term string, polarity int")
     texts = list(EXPECTED) + [None]
     posts = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
-    scorer = LexiconScorer(lexicon, inline_limit=inline_limit)
+    scorer = LexiconScorer(lexicon, method=method)
     got = {r["id"]: r for r in scorer.detect(posts, "id", "text").collect()}
     for i, t in enumerate(texts):
         main, avg, weighted, label = EXPECTED[t] if t is not None else EXPECTED[""]

@@ -9,10 +9,9 @@ from moodlens.functions import text as tx
 
 # Made-up posts for the test: (text, tags, clean, strict); '\n' is a newline inside the post
 CASES = [
-    ("@JaneDoe @Some_User @realName @ABC @ABCNews @BigNews You couldn't see this coming before the election?",
-     ["@janedoe", "@some_user", "@realname", "@abc", "@abcnews", "@bignews"],
-     "JaneDoe realName ABC ABCNews BigNews You couldn see this coming before the election",
-     "You couldn see this coming before the election"),
+    ("Queue at @TeaHut was 40min, but the oat_latte wasn't bad @Mia_K #LateAgain",
+     ["@teahut", "@mia_k", "#lateagain"],
+     "Queue at TeaHut was but the wasn bad LateAgain", "Queue at was but the wasn bad"),
     ("RT @bob: 2day http://t.co/Ab1 &amp; more", ["@bob:"], "RT bob http co Ab1 amp more", "bob http co Ab1 amp more"),
     ("café naïve ok #Win2", ["#win2"], "ok Win2", "ok Win2"),
     ("see\n#hidden (#x) a@b.com", [], "see hidden com", "see hidden com"),
