@@ -183,7 +183,8 @@ def read_archives(archives: DataFrame, with_payload: bool = True, split_bytes: i
                             rows, held = [], 0
                     yield _frame(rows)
 
-    return splits.repartition("path", "start").mapInPandas(read, RECORD)
+    # as many tasks as ranges: Spark would merge the few bytes that name them into one
+    return splits.repartition(max(1, splits.count())).mapInPandas(read, RECORD)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
