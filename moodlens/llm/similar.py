@@ -37,6 +37,7 @@ BITS_PER_GRAM = 16
 CELL = 1500
 
 _ODD = np.random.default_rng(8).integers(1 << 62, (1 << 63) - 1, 256).astype(np.uint64) | np.uint64(1)
+_ODD_HALVES = ((_ODD[8:8 + TILES * KEYS_PER_TILE, None] >> np.uint64(32)) | np.uint64(1)).astype(np.uint32)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -67,8 +68,11 @@ def shingles(text: str | None, size: int = WORDS) -> np.ndarray:
 
 
 def tile_keys(grams: np.ndarray) -> np.ndarray:
-    """One key per tile, each from the smallest n-grams under ``KEYS_PER_TILE`` hash functions."""
-    smallest = np.array([(grams * odd).min() for odd in _ODD[8:8 + TILES * KEYS_PER_TILE]]).reshape(TILES, -1)
+    """One key per tile, each from the smallest n-grams under ``KEYS_PER_TILE`` hash functions of 32 bits."""
+    halves, smallest = (grams >> np.uint64(32)).astype(np.uint32), np.full(TILES * KEYS_PER_TILE, 0xFFFFFFFF, np.uint32)
+    for at in range(0, len(halves), 2048):
+        np.minimum(smallest, (halves[at:at + 2048] * _ODD_HALVES).min(1), out=smallest)
+    smallest = smallest.astype(np.uint64).reshape(TILES, -1)
     keys = np.arange(TILES, dtype=np.uint64)
     for k in range(KEYS_PER_TILE):
         keys = _mixed(keys * _ODD[k] + smallest[:, k])
