@@ -45,6 +45,13 @@ def file_versions(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in store.listStatus(place)))
 
 
+def move(spark: SparkSession, made: str, path: str) -> None:
+    """Move what this run wrote at ``made`` to ``path``, where nothing may be yet."""
+    store, place = _hadoop_path(spark, path)
+    if not store.rename(_hadoop_path(spark, made)[1], place):
+        raise OSError(f"could not move {made} to {path}")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "moodlens", job, uuid.uuid4().hex)

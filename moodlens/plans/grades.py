@@ -29,7 +29,7 @@ def graded_posts(tables: Tables, grades_kept: tuple[str, ...]) -> DataFrame:
     """Posts with their (deduplicated) grade, for the listed grades only."""
     grades = (tables.grades().filter(F.col("grade").isin(*grades_kept))
               .dropDuplicates(["tweet_id"]).select("tweet_id", "topic", "grade"))
-    return tables.posts().join(grades, "tweet_id")
+    return tables.posts(only=grades.select("tweet_id")).join(grades, "tweet_id")
 
 
 def nb_grades_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

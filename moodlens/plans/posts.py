@@ -7,16 +7,17 @@ a projection; the ones over "the posts" add the single hash exchange on
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.config import path_exists, run_folder
+from moodlens.config import checkpoint_root, file_versions, run_folder
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import SentimentModel, class_probabilities
 from moodlens.operators.sentences import ROLLUP_COLUMNS, LexiconScorer, sentiment_bucket
-from moodlens.plans.training import corpus_model, lexicon_scorer, train_and_evaluate
+from moodlens.plans.training import corpus_model, kept_model, lexicon_scorer, train_and_evaluate
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import POSTS_CTE_SQL
 from moodlens.plans import corpus as corpus_sql
@@ -138,25 +139,23 @@ def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_saved_model(spark, path, posts_table(spark, data_dir))
 
 
-def model_exists(spark: SparkSession, path: str) -> bool:
-    """True when a saved model's metadata is present at ``path``."""
-    return path_exists(spark, os.path.join(path, "metadata"))
-
-
 def load_or_fit_model(spark: SparkSession, model_path: str, corpus_lines: DataFrame) -> SentimentModel:
     """The model saved at ``model_path``; trained on the corpus and saved there first if absent.
 
     Vocabulary, IDF and classifier always come from the same fit.
     """
-    if model_exists(spark, model_path):
-        return SentimentModel.load(model_path)
-    return train_and_evaluate(corpus_lines, model_path=model_path).model
+    return kept_model(spark, model_path, lambda: train_and_evaluate(corpus_lines).model)
 
 
 def load_or_fit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score posts with the model at ``model_path`` (trained and saved when absent)."""
+    """Score posts with the model at ``model_path`` (trained and saved when absent).
+
+    By default each version of the corpus files has a place of its own below
+    the checkpoint root, so a later call over the same corpus does not train.
+    """
     tables = Tables(spark, data_dir)
-    path = model_path or os.path.join(run_folder(spark, "load_or_fit"), "model")
+    corpus = hashlib.sha256(repr(file_versions(spark, tables.path("corpus_lines"))).encode()).hexdigest()
+    path = model_path or os.path.join(checkpoint_root(spark), "moodlens", "models", corpus)
     model = load_or_fit_model(spark, path, tables.corpus_lines())
     return (model.predict(tables.posts().select("tweet_id", "text"), "text")
             .select("tweet_id", "nb_label", "nb_sentiment"))

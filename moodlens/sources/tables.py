@@ -45,12 +45,16 @@ class Tables:
     def tweets(self) -> DataFrame:
         return tweets.read_tweets(self.spark, self.path("tweets"))
 
-    def posts(self, **derived: Column) -> DataFrame:
-        """One row per tweet_id, with ``derived`` columns: a landed posts table if one is registered, else deduplicated."""
+    def posts(self, only: DataFrame | None = None, **derived: Column) -> DataFrame:
+        """One row per tweet_id, with ``derived`` columns: a landed posts table if one is registered, else deduplicated.
+
+        With ``only``, a table of ``tweet_id``, other posts are left out before their copies are compared.
+        """
         landed = _LANDED_POSTS.get(os.path.abspath(self.data_dir))
         if landed:
             return self.spark.read.schema(tweets.TWEET_SCHEMA).parquet(landed).withColumns(derived)
-        return tweets.posts(self.tweets().withColumns(derived))
+        rows = self.tweets() if only is None else self.tweets().join(only, "tweet_id", "left_semi")
+        return tweets.posts(rows.withColumns(derived))
 
     def corpus_lines(self) -> DataFrame:
         return corpus.read_corpus_lines(self.spark, self.path("corpus_lines"))

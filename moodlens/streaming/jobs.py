@@ -28,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from moodlens.config import path_exists, run_folder
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import SentimentModel
-from moodlens.plans.dual import DUAL_COLUMNS, english_tagged, score_posts, write_reports
-from moodlens.plans.training import corpus_model, lexicon_scorer
+from moodlens.plans.dual import DUAL_COLUMNS, english_tagged, label_pair_counts, score_posts, write_reports
+from moodlens.plans.training import corpus_model, kept_model, lexicon_scorer
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import TWEET_COLUMNS, quarantined_rows, read_tweet_stream, usable_rows
 from moodlens.streaming.tables import FirstArrivalTable
@@ -50,6 +50,8 @@ class StreamRun:
     timeout_seconds: float | None = 100.0
     # format of the landed files: "parquet" or "json" (JSON lines)
     source_format: str = "parquet"
+    # where the run's classifier is kept; by default beside its checkpoint
+    model_path: str | None = None
 
     @staticmethod
     def fresh(spark: SparkSession, job: str) -> "StreamRun":
@@ -63,6 +65,11 @@ class StreamRun:
         return StreamRun(os.path.join(root, "checkpoint"), os.path.join(root, "output"), spark,
                          max_files_per_trigger)
 
+    def model(self, spark: SparkSession, data_dir: str) -> SentimentModel:
+        """The run's classifier: saved at the first start and loaded at every restart, so results never mix two models."""
+        path = self.model_path or self.checkpoint.rstrip("/") + "_model"
+        return kept_model(spark, path, lambda: corpus_model(spark, data_dir).model)
+
     def source(self, spark: SparkSession, path: str) -> DataFrame:
         return read_tweet_stream(spark, path, self.max_files_per_trigger, self.source_format)
 
@@ -123,7 +130,7 @@ def classify_stream(stream: DataFrame, model: SentimentModel) -> DataFrame:
 def stream_nb_predict(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Classify English tagged posts as they land with a model fitted beforehand."""
     run = run or StreamRun.fresh(spark, "stream_nb_predict")
-    model = corpus_model(spark, data_dir).model  # ready before the stream starts
+    model = run.model(spark, data_dir)  # ready before the stream starts
     stream = run.source(spark, Tables(spark, data_dir).path("tweets"))
     classified = classify_stream(stream, model)
     append_to_parquet(classified, run)
@@ -198,7 +205,7 @@ def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | N
     """
     run = run or StreamRun.fresh(spark, "stream_dual_sentiment")
     tables = Tables(spark, data_dir)
-    model = corpus_model(spark, data_dir).model
+    model = run.model(spark, data_dir)
     scorer = lexicon_scorer(spark, data_dir)
     results = os.path.join(run.output, "results")
     reports = os.path.join(run.output, "reports")
@@ -247,7 +254,7 @@ def stream_model_agreement(spark: SparkSession, data_dir: str, run: StreamRun |
     """Running posts per (lexicon label, classifier label) over the stream."""
     run = run or StreamRun.fresh(spark, "stream_model_agreement")
     tables = Tables(spark, data_dir)
-    model = corpus_model(spark, data_dir).model  # ready before the stream starts
+    model = run.model(spark, data_dir)  # ready before the stream starts
     scorer = lexicon_scorer(spark, data_dir)
 
     def counts_of(new_posts: DataFrame) -> DataFrame:
@@ -259,6 +266,59 @@ def stream_model_agreement(spark: SparkSession, data_dir: str, run: StreamRun |
                            "nlp_sentiment string, nb_sentiment string, n_posts bigint", stream)
 
 
+def stream_hourly_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                            lateness: str = "48 hours") -> DataFrame:
+    """Scored posts per UTC hour of writing and pair of labels, counted as they land.
+
+    Spark remembers a post's id until the watermark, ``lateness`` behind the
+    latest post, has passed it by as much again; a post written before the
+    watermark is dropped, so the figures of an hour settle when it passes.
+    Each batch adds its own counts, and hours still open show theirs so far.
+    """
+    run = run or StreamRun.fresh(spark, "stream_hourly_sentiment")
+    model = run.model(spark, data_dir)  # ready before the stream starts
+    scorer = lexicon_scorer(spark, data_dir)
+    folder = os.path.join(run.output, "increments")
+
+    def add(new_posts: DataFrame, batch_id: int) -> None:
+        scored = score_posts(new_posts, model, scorer).withColumn("hour", tx.utc_hour("created_at"))
+        _write_batch_table(label_pair_counts(scored, "hour"), folder, batch_id)
+
+    delivered = usable_rows(english_tagged(run.source(spark, Tables(spark, data_dir).path("tweets"))))
+    _run_batches(delivered.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["tweet_id"]), run, add)
+    schema = "hour timestamp, nlp_sentiment string, nb_sentiment string, n_posts bigint, batch_id int"
+    return (_read_batches(spark, folder, schema).groupBy("hour", "nlp_sentiment", "nb_sentiment")
+            .agg(F.sum("n_posts").alias("n_posts")))
+
+
+def stream_arrival_lag(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                       interval_seconds: int = 5) -> DataFrame:
+    """How long after writing the scored posts landed, per trigger interval of arrival.
+
+    Each post counts once, with its earliest arrival, whatever batch brings
+    it. Intervals are counted from midnight UTC; a lag is negative where a
+    post landed before its stated time.
+    """
+    run = run or StreamRun.fresh(spark, "stream_arrival_lag")
+    table = FirstArrivalTable(spark, os.path.join(run.output, "posts"), rank="received_at")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = usable_rows(batch).select("tweet_id", "created_at", "received_at",
+                                         (tx.is_english("lang") & tx.has_tag("text")).alias("scored")).persist()
+        try:
+            table.merge(rows, F.lit(batch_id), [F.col("received_at")])
+        finally:
+            rows.unpersist()
+
+    _run_batches(run.source(spark, Tables(spark, data_dir).path("tweets")), run, write_batch)
+    arrived = F.unix_micros("received_at")
+    start = arrived - F.pmod(F.pmod(arrived, F.lit(86_400_000_000)), F.lit(interval_seconds * 1_000_000))
+    lag = arrived - F.unix_micros("created_at")  # whole numbers, so the mean does not depend on their order
+    return (table.read().filter("scored").select(F.timestamp_micros(start).alias("batch_start"), lag.alias("lag"))
+            .groupBy("batch_start").agg(F.count(F.lit(1)).alias("n_posts"), (F.avg("lag") / 1_000_000).alias("avg_lag_seconds"),
+                                        (F.max("lag") / 1_000_000).alias("max_lag_seconds")))
+
+
 # -- upserts ---------------------------------------------------------------------------
 
 
@@ -298,23 +358,29 @@ def tweet_sentiment_upsert(spark: SparkSession, data_dir: str, table_path: str |
     Batches are the UTC hours of ``received_at``.  Each batch is first
     merged into a posts table (a post's earliest delivery in its first batch
     wins, and every id stays remembered); only the posts a batch inserted are
-    filtered, scored and written to the results under that batch.  All
-    pending hours are merged in one pass, which gives the same tables as
-    merging them one by one in time order; re-running any hour, or all of
-    them, changes nothing.
+    filtered, scored and written to the results under that batch.  Hours
+    that are new, or have got more rows, since the last call are merged in
+    one pass; the others are left as they are.
     """
     tables = Tables(spark, data_dir)
     root = table_path or run_folder(spark, "tweet_sentiment_upsert")
-    model = corpus_model(spark, data_dir).model
-    scorer = lexicon_scorer(spark, data_dir)
-    posts = FirstArrivalTable(spark, os.path.join(root, "posts"))
-    hour = F.unix_seconds(tx.utc_hour("received_at"))
-    new_posts = posts.merge(usable_rows(tables.tweets()), hour, [F.col("received_at")])
-    scored = score_posts(new_posts, model, scorer).select(
-        *DUAL_COLUMNS, F.col("received_at").alias("first_received_at"), "batch")
-    results = os.path.join(root, "results")
-    (scored.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(results))
+    results, merged = os.path.join(root, "results"), os.path.join(root, "merged_hours")
+    rows = usable_rows(tables.tweets()).withColumn("_hour", F.unix_seconds(tx.utc_hour("received_at")))
+    pending = rows.groupBy("_hour").agg(F.count(F.lit(1)).alias("n_rows"))
+    if path_exists(spark, merged):
+        pending = pending.join(spark.read.parquet(merged), ["_hour", "n_rows"], "left_anti")
+    pending = pending.persist()
+    try:
+        if not path_exists(spark, results) or not pending.isEmpty():
+            posts = FirstArrivalTable(spark, os.path.join(root, "posts"))
+            new_posts = posts.merge(rows.join(pending, "_hour", "left_semi"), F.col("_hour"), [F.col("received_at")])
+            scored = score_posts(new_posts, corpus_model(spark, data_dir).model, lexicon_scorer(spark, data_dir)).select(
+                *DUAL_COLUMNS, F.col("received_at").alias("first_received_at"), "batch")
+            (scored.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(results))
+            pending.write.mode("append").parquet(merged)
+    finally:
+        pending.unpersist()
     return spark.read.parquet(results).select(*DUAL_COLUMNS, "first_received_at")
 
 

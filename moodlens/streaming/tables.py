@@ -51,7 +51,9 @@ class FirstArrivalTable:
             return None
         stored = self.spark.read.parquet(self.path)
         if self.rank and path_exists(self.spark, self._replaced):
-            gone = self.spark.read.parquet(self._replaced).select(self.key, F.col("stored_batch").alias(BATCH_COL))
+            # the schema is stated, since merges that replace nothing leave no file to take it from
+            schema = T.StructType([stored.schema[self.key], T.StructField("stored_batch", T.StringType())])
+            gone = self.spark.read.schema(schema).parquet(self._replaced).select(self.key, F.col("stored_batch").alias(BATCH_COL))
             stored = stored.join(gone, [self.key, BATCH_COL], "left_anti")
         return stored
 
