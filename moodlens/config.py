@@ -39,6 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(store.exists(place))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in whatever file system it names."""
+    store, place = _hadoop_path(spark, path)
+    return bool(store.exists(place)) and bool(store.getFileStatus(place).isFile())
+
+
 def file_versions(spark: SparkSession, path: str) -> tuple:
     """Name, size and time of each file of a table, which change when the table does."""
     store, place = _hadoop_path(spark, path)

@@ -8,12 +8,12 @@ earliest arrival is a deterministic representative of each post.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodlens.config import is_file
+
 TWEET_SCHEMA = T.StructType([
     T.StructField("tweet_id", T.LongType()),
     T.StructField("created_at", T.TimestampType()),
@@ -36,13 +36,13 @@ def read_tweets(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return spark.read.schema(TWEET_SCHEMA).format(fmt).load(path)
 
 
-def streamable_path(path: str) -> str:
+def streamable_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
 
     The file source watches directories or globs.  A single landed file is
     turned into a one-file glob so it can be replayed as a stream too.
     """
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
@@ -53,7 +53,7 @@ def read_tweet_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(TWEET_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(streamable_path(path))
+    return reader.load(streamable_path(spark, path))
 
 
 def quarantine_reason() -> F.Column:

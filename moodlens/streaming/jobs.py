@@ -6,11 +6,12 @@ stopped job resumes after its last committed micro-batch:
 
 * stateless jobs (source, filter and clean, classify) append to a Parquet
   sink, whose commit log makes output exactly-once;
-* jobs that must see each post once merge every micro-batch into a posts
-  table keyed by tweet_id (first arrival wins); the stored ids are the
-  durable state of seen posts, so a copy arriving later -- however late --
-  is dropped, and inside a batch the order is explicit (earliest
-  ``received_at``, or file and row position) rather than shuffle order;
+* jobs that must see each post once merge every micro-batch into a table
+  keyed by tweet_id (first arrival wins), which holds whole posts only where
+  they are the job's result; the stored ids are the durable state of seen
+  posts, so a copy arriving later -- however late -- is dropped, and inside a
+  batch the order is explicit (earliest ``received_at``, or file and row
+  position) rather than shuffle order;
 * results, reports and count increments of a batch are written under its
   batch id, so a re-run batch replaces its own output and never doubles it;
 * running counts are the sums of the stored per-batch increments.
@@ -31,7 +32,7 @@ from moodlens.operators.classifier import SentimentModel
 from moodlens.plans.dual import DUAL_COLUMNS, english_tagged, label_pair_counts, score_posts, write_reports
 from moodlens.plans.training import corpus_model, kept_model, lexicon_scorer
 from moodlens.sources.tables import Tables
-from moodlens.sources.tweets import TWEET_COLUMNS, quarantined_rows, read_tweet_stream, usable_rows
+from moodlens.sources.tweets import TWEET_COLUMNS, posts, quarantined_rows, read_tweet_stream, usable_rows
 from moodlens.streaming.tables import FirstArrivalTable
 
 
@@ -141,30 +142,29 @@ def stream_nb_predict(spark: SparkSession, data_dir: str, run: StreamRun | None
 
 
 def with_file_order(stream: DataFrame) -> DataFrame:
-    """Add ``_file_order``: (file time, file path, row in file) -- the arrival order."""
+    """Add ``_file_order``: (file time, file path, start of the part of the file that one task reads)."""
     return stream.withColumn("_file_order", F.struct(
-        F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+        F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"), F.col("_metadata.file_block_start")))
 
 
-def _posts_batch_writer(run: StreamRun, order: list[F.Column], then=None):
-    """foreachBatch function: merge a micro-batch into the run's posts table.
+def _new_posts_writer(run: StreamRun, then):
+    """foreachBatch function: call ``then(new_posts, batch_id)`` with the posts that no earlier batch had.
 
-    The posts table remembers every id already inserted, so a copy arriving
-    in a later batch is dropped whatever its delay; ``then(new_posts,
-    batch_id)`` receives only the posts this batch inserted.
+    Of the copies in a batch the one received first counts.  The run keeps the
+    ids it has seen, not the posts, so a copy arriving in a later batch is
+    dropped whatever its delay.
     """
-    table = FirstArrivalTable(run.spark, os.path.join(run.output, "posts"))
+    seen = FirstArrivalTable(run.spark, os.path.join(run.output, "seen"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = usable_rows(batch).persist()
+        first = posts(batch).persist()
         try:
-            new_posts = table.merge(rows, F.lit(batch_id), order)
-            if then is not None:
-                then(new_posts, batch_id)
+            inserted = seen.merge(first.select("tweet_id"), F.lit(batch_id), [F.col("tweet_id")])
+            then(first.join(inserted, "tweet_id", "left_semi"), batch_id)
         finally:
-            rows.unpersist()
+            first.unpersist()
 
-    return table, write_batch
+    return write_batch
 
 
 def _run_batches(stream: DataFrame, run: StreamRun, write_batch) -> None:
@@ -177,7 +177,16 @@ def stream_dedupe_tweets(spark: SparkSession, data_dir: str, run: StreamRun | No
     """Every post once: its first row in arrival (file) order; later copies dropped."""
     run = run or StreamRun.fresh(spark, "stream_dedupe_tweets")
     stream = with_file_order(run.source(spark, Tables(spark, data_dir).path("tweets")))
-    table, write_batch = _posts_batch_writer(run, [F.col("_file_order")])
+    table = FirstArrivalTable(spark, os.path.join(run.output, "posts"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # tasks read rows in file order, whatever the format, so these numbers rise within a part of a file
+        rows = usable_rows(batch.withColumn("_row", F.monotonically_increasing_id())).persist()
+        try:
+            table.merge(rows, F.lit(batch_id), [F.col("_file_order"), F.col("_row")])
+        finally:
+            rows.unpersist()
+
     _run_batches(stream, run, write_batch)
     return table.read().select(*TWEET_COLUMNS)
 
@@ -197,9 +206,9 @@ def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | N
     """Dual-score posts as they land into a results table keyed by tweet_id.
 
     The model is fitted before the stream starts.  Each micro-batch is
-    merged into the posts table (a post's earliest delivery in its first
-    batch wins); the posts it inserted are scored, and their results and
-    reports are written under the batch id, so every write is idempotent.
+    reduced to the posts not seen before (a post's earliest delivery in its
+    first batch wins); these are scored, and their results and reports are
+    written under the batch id, so every write is idempotent.
     With ``run.replay`` off it runs on a processing-time trigger and stops
     after ``run.timeout_seconds``.
     """
@@ -218,8 +227,7 @@ def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | N
         finally:
             scored.unpersist()
 
-    _, write_batch = _posts_batch_writer(run, [F.col("received_at")], score_new)
-    _run_batches(run.source(spark, tables.path("tweets")), run, write_batch)
+    _run_batches(run.source(spark, tables.path("tweets")), run, _new_posts_writer(run, score_new))
     schema = "tweet_id bigint, text string, clean_text string, nlp_sentiment string, nb_sentiment string"
     return _read_batches(spark, results, schema).select(*DUAL_COLUMNS)
 
@@ -232,8 +240,7 @@ def _running_counts(spark: SparkSession, run: StreamRun, counts_of, keys: list[s
     def add(new_posts: DataFrame, batch_id: int) -> None:
         _write_batch_table(counts_of(new_posts), folder, batch_id)
 
-    _, write_batch = _posts_batch_writer(run, [F.col("received_at")], add)
-    _run_batches(stream, run, write_batch)
+    _run_batches(stream, run, _new_posts_writer(run, add))
     return (_read_batches(spark, folder, schema + ", batch_id int")
             .groupBy(*keys).agg(F.sum("n_posts").alias("n_posts")))
 
@@ -372,8 +379,8 @@ def tweet_sentiment_upsert(spark: SparkSession, data_dir: str, table_path: str |
     pending = pending.persist()
     try:
         if not path_exists(spark, results) or not pending.isEmpty():
-            posts = FirstArrivalTable(spark, os.path.join(root, "posts"))
-            new_posts = posts.merge(rows.join(pending, "_hour", "left_semi"), F.col("_hour"), [F.col("received_at")])
+            table = FirstArrivalTable(spark, os.path.join(root, "posts"))
+            new_posts = table.merge(rows.join(pending, "_hour", "left_semi"), F.col("_hour"), [F.col("received_at")])
             scored = score_posts(new_posts, corpus_model(spark, data_dir).model, lexicon_scorer(spark, data_dir)).select(
                 *DUAL_COLUMNS, F.col("received_at").alias("first_received_at"), "batch")
             (scored.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -92,6 +92,29 @@ def test_dedupe_keeps_first_in_file_order(spark):
     assert got == want
 
 
+def test_dedupe_reads_json_lines_in_file_order(spark, tmp_path):
+    # made-up posts: the copy that stands first stays, though it was received later
+    landing = tmp_path / "tweets.parquet"
+    landing.mkdir()
+    post = '{"tweet_id": %d, "created_at": "2024-01-01T00:00:00Z", "received_at": "2024-01-01T0%d:00:00Z", "text": "%s"}\n'
+    (landing / "a.json").write_text(post % (1, 5, "first") + post % (2, 1, "other") + post % (1, 2, "copy"))
+    run = StreamRun.fresh(spark, "test_dedupe_json")
+    run.source_format = "json"
+    found = jobs.stream_dedupe_tweets(spark, str(tmp_path), run=run)
+    assert sorted((r["tweet_id"], r["text"]) for r in found.collect()) == [(1, "first"), (2, "other")]
+
+
+def test_a_single_file_named_by_uri_is_streamed(spark, sf0001):
+    data = "file://" + os.path.abspath(sf0001)
+    assert jobs.stream_filter_clean(spark, data).count() == jobs.stream_filter_clean(spark, sf0001).count() > 0
+
+
+def test_counting_streams_store_ids_only(spark, sf0001):
+    run = StreamRun.fresh(spark, "test_seen")
+    jobs.stream_tag_counts(spark, sf0001, run=run)
+    assert set(spark.read.parquet(os.path.join(run.output, "seen")).columns) == {"tweet_id", "batch"}
+
+
 def test_stateless_stream_equals_batch(spark, landed):
     data_dir, files = landed
     publish(files, os.path.join(data_dir, "tweets.parquet"))
