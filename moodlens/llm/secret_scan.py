@@ -59,10 +59,10 @@ def random_strings(text: str, tokens: Callable[[str], int]) -> list[Span]:
 
 
 def all_secrets(text: str | None, tokens: Callable[[str], int]) -> list[Span]:
-    """Known forms, and random strings that overlap none of them, by start."""
+    """Known forms, and random strings that none of them contains whole, by start. The two may overlap."""
     text = text or ""
     known = known_secrets(text)
-    added = [r for r in random_strings(text, tokens) if all(r[2] <= start or end <= r[1] for _, start, end in known)]
+    added = [r for r in random_strings(text, tokens) if not any(start <= r[1] and r[2] <= end for _, start, end in known)]
     return sorted(known + added, key=_order)
 
 

@@ -124,6 +124,10 @@ def test_secrets_known_and_random():
     for harmless in ("6F9619FF-8B86-D011-B42D-00CF4FC964FF", "AB12CD34EF56AB12CD34EF56AB12CD34", "internationalization_of_services", "", None):
         assert secret_scan.random_strings(harmless or "", tokens) == []
     assert secret_scan.mask("a token=abcdefghijklmnop b", tokens) == "a [SECRET] b"
+    # a made-up access token: an account number, then random characters
+    long = "1234567890123456789-q7Zt0XvLp3Rk9WmBx2Ny8HsJ4dQf6TcGu5VaEi1o"
+    assert find(long) == [("hex", long[:19]), ("random", long)]
+    assert secret_scan.mask(f"a {long} b", tokens) == "a [SECRET] b"
 
 
 def test_mix_stops_at_twice_a_source_and_shares_the_rest(docs, empty):
