@@ -33,7 +33,9 @@ _HEX = re.compile(r"[0-9a-f]+")
 _STRING = re.compile(r"(?<![^\W_])[A-Za-z0-9+/_-]{%d,}={0,2}(?!\w)" % SHORTEST)
 _DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
-_IDENTIFIER = re.compile(r"(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[-_/+]+(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*|[0-9_/+-]+")
+_PART = r"(?:[A-Za-z]?[a-z]{1,%d}|[A-Z]{1,%d}|[0-9]{1,4})" % (SHORTEST - 2, SHORTEST - 1)
+#: Short parts joined by separators. A longer run of letters may be a key, so its tokens decide.
+_IDENTIFIER = re.compile(rf"{_PART}(?:[-_/+]+{_PART})*|[0-9_/+-]+")
 
 Span = tuple[str, int, int]
 

@@ -128,6 +128,10 @@ def test_secrets_known_and_random():
     long = "1234567890123456789-q7Zt0XvLp3Rk9WmBx2Ny8HsJ4dQf6TcGu5VaEi1o"
     assert find(long) == [("hex", long[:19]), ("random", long)]
     assert secret_scan.mask(f"a {long} b", tokens) == "a [SECRET] b"
+    # made-up keys of letters only
+    for letters in ("qzvkxjwpfhgtbnrmcdyoqzuxkvjwhpgf", "QZVKXJWPFHGTBNRMCDYOQZUXKVJWHPGF", "key-qzvkxjwpfhgtbnrmcdyoqzuxkvjwhpgf"):
+        assert find(letters) == [("random", letters)]
+    assert find("path/to/xq_zv_kx_jw_pf_hg_tb_nr") == []
 
 
 def test_mix_stops_at_twice_a_source_and_shares_the_rest(docs, empty):
