@@ -176,24 +176,19 @@ def _across(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of nodes that share a tile, link and are in different groups, as far as they are needed to connect these.
 
     A tile of many nodes is dealt into blocks, and each two blocks meet in a cell.
-    Cells compare half of each n-gram's hash, which can only add links; the
-    caller verifies them.
+    Cells compare whole n-gram hashes, so their links are exact.
     """
     blocks = placed.groupBy("tile").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
     dealt = (placed.join(blocks, "tile").withColumn("mine", F.pmod(F.hash("node"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("tile", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "node", "component"))
 
-    @F.pandas_udf("binary")
-    def halved(grams: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(np.frombuffer(x, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes() for x in grams], dtype=object)
-
     def join(cell: pd.DataFrame) -> pd.DataFrame:
-        found = links_across(cell["component"].to_numpy(), [np.frombuffer(x, np.uint32) for x in cell["grams"]])
+        found = links_across(cell["component"].to_numpy(), [np.frombuffer(x, np.uint64) for x in cell["grams"]])
         nodes = cell["node"].to_numpy()
         return pd.DataFrame([(nodes[i], nodes[j]) for i, j in found], columns=["a", "b"])
 
-    return dealt.join(sets.select("node", halved("grams").alias("grams")), "node").groupBy("tile", "x", "y").applyInPandas(join, "a long, b long").distinct()
+    return dealt.join(sets, "node").groupBy("tile", "x", "y").applyInPandas(join, "a long, b long").distinct()
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -221,7 +216,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = _verified(pairs, sets).checkpoint()
     placed = shared.select("tile", "node").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("tile").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("tile")
-    links = links.union(_verified(_across(placed.join(apart, "tile"), sets), sets)).checkpoint()
+    links = links.union(_across(placed.join(apart, "tile"), sets)).checkpoint()
     groups = connected_components(links).join(nodes.select("node", "least_id"), "node")
     ids = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = groups.join(ids, "component").select("node", "component_id")

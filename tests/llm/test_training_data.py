@@ -68,6 +68,14 @@ def test_one_of_each_group_stays(spark, docs, empty):
     assert similar.keep_one_of_similar(spark, empty, "").count() == 0
 
 
+def test_links_between_groups_need_whole_hashes(spark):
+    import numpy as np
+    grams = np.array([1 << 33, (1 << 33) + 1, 2 << 33, 3 << 33], np.uint64)  # the first two differ in their lower halves only
+    sets = spark.createDataFrame([(1, bytearray(grams.tobytes())), (2, bytearray(grams[:3].tobytes()))], "node long, grams binary")
+    placed = spark.createDataFrame([(7, 1, 1), (7, 2, 2)], "tile long, node long, component long")
+    assert [set(r) for r in similar._across(placed, sets).collect()] == [{1, 2}]
+
+
 def test_links_across_groups_connect_all_that_link():
     import numpy as np
     base = np.arange(100, dtype=np.uint32)
