@@ -192,10 +192,11 @@ def _across(placed: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` for each row of ``docs``.
+    """``doc_id, text_key, n_shingles, component_id, group`` for each row of ``docs``.
 
     ``component_id`` is the smallest id that links lead to, the own included;
-    rows without words link to nothing. Ids may be null, which counts as larger
+    rows without words link to nothing. ``group`` tells groups apart even if
+    ids repeat, and is null for rows without words. Ids may be null, which counts as larger
     than all others, or repeated. Only ``doc_id`` and ``text`` are read.
     """
     spark = docs.sparkSession
@@ -219,9 +220,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = links.union(_across(placed.join(apart, "tile"), sets)).checkpoint()
     groups = connected_components(links).join(nodes.select("node", "least_id"), "node")
     ids = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    found = groups.join(ids, "component").select("node", "component_id")
+    found = groups.join(ids, "component").select("node", "component", "component_id")
     return (rows.select("doc_id", "text_key", "n", "node").join(nodes.select("node", "least_id"), "node", "left").join(found, "node", "left")
-            .select("doc_id", "text_key", F.col("n").alias("n_shingles"), F.coalesce("component_id", "least_id", "doc_id").alias("component_id")))
+            .select("doc_id", "text_key", F.col("n").alias("n_shingles"), F.coalesce("component_id", "least_id", "doc_id").alias("component_id"),
+                    F.coalesce("component", "node").alias("group")))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,10 +232,12 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with the smallest id of each group of similar documents.
+    """One of each group of similar ``docs``: that with the smallest id, null being the largest, then the smallest hash of its text.
 
     Documents without words all stay. Rows that repeat both id and text count once.
     """
-    stay = similar_groups(docs).where("n_shingles = 0 or doc_id <=> component_id").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
+    alone = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")))
+    stay = similar_groups(docs).groupBy("group", alone.alias("alone")).agg(first.alias("first")).select("first._id", "first._text")
     return (docs.withColumn("_key", F.xxhash64("text")).join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")), "left_semi")
             .dropDuplicates(["doc_id", "_key"]).drop("_key"))

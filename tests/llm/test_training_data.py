@@ -68,6 +68,13 @@ def test_one_of_each_group_stays(spark, docs, empty):
     assert similar.keep_one_of_similar(spark, empty, "").count() == 0
 
 
+def test_one_stays_of_near_copies_with_equal_or_no_ids(spark):
+    other = [" ".join(reversed(x.split())) for x in (STORY, NEAR)]
+    texts = [(5, STORY), (5, NEAR), (None, other[0]), (None, other[1])]
+    kept = similar.keep_one_of_similar(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").collect()
+    assert sorted(str(r["doc_id"]) for r in kept) == ["5", "None"]
+
+
 def test_links_between_groups_need_whole_hashes(spark):
     import numpy as np
     grams = np.array([1 << 33, (1 << 33) + 1, 2 << 33, 3 << 33], np.uint64)  # the first two differ in their lower halves only
