@@ -126,11 +126,11 @@ def search(index: DataFrame, phrases: dict[tuple[bytes, ...], list[str]], slack:
 
 def blocks_of_phrases(items: Iterable[tuple[object, str | None]], size: int = WINDOW,
                       at_once: int = PHRASES_AT_ONCE) -> Iterator[dict[tuple[bytes, ...], list[str]]]:
-    """The windows of all items with the ids of those that hold them, in blocks of about ``at_once``."""
+    """The windows of all items with the ids, if any, of those that hold them, in blocks of about ``at_once``."""
     block: dict[tuple[bytes, ...], list[str]] = {}
     for item, text in items:
         for window in set(windows(words_of(text), size)):
-            block.setdefault(window, []).append(str(item))
+            block.setdefault(window, []).extend([] if item is None else [str(item)])
         if len(block) >= at_once:
             yield block
             block = {}
@@ -142,13 +142,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, slack: int = 0) -> Data
 
     Returns ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``,
     one row per row of ``docs``, whatever other columns either table has. Null
-    and empty texts have no words and match nothing; so do items without words
-    and those without an id. The index stays in a new folder below the
-    checkpoint folder.
+    and empty texts have no words and match nothing; so do items without words.
+    Items without an id count as hits but not among the items. The index stays
+    in a new folder below the checkpoint folder.
     """
     spark = docs.sparkSession
     index = build_index(docs, run_folder(spark, "phrase-index"))
-    items = benchmark.select("item_id", "text").where("item_id is not null").toLocalIterator()
+    items = benchmark.select("item_id", "text").toLocalIterator()
     found = None
     for block in blocks_of_phrases(items):
         part = search(index, block, slack)

@@ -102,6 +102,12 @@ def test_contamination_finds_windows_short_items_and_repeats(spark, docs, empty)
     assert len(got) == len(TEXTS) and phrase_index.contamination(empty, benchmark).count() == 0
 
 
+def test_items_without_an_id_contaminate(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
+    found = phrase_index.contamination(docs, spark.createDataFrame([(None, "two three")], "item_id string, text string"))
+    assert {r["doc_id"]: (r["n_hit"], r["n_items"], r["contaminated"]) for r in found.collect()} == {1: (2, 0, True), 2: (0, 0, False)}
+
+
 def test_phrases_with_slack(spark):
     docs = spark.createDataFrame([(1, "red cats often chase small mice"), (2, "mice"), (3, "red")], "doc_id long, text string")
     index = phrase_index.build_index(docs, phrase_index.run_folder(spark, "slack"))
