@@ -22,14 +22,17 @@ SEPARATORS = " .-_*~"
 CLASSES = 60
 #: Costs in nats of a symbol for a letter, of a separator, and of writing a letter more often than meant.
 SWAP, GAP, EXTRA = 1.0, 0.1, 0.5
-#: Longer stretches are keys, numbers or links, not words.
-LONGEST = 40
+#: Longer stretches without spaces stay as they are if they look like a link, or rather like a key or number than like words.
+LONG = 40
+#: Nats a character from which a reading is no language: disguised words cost 2 to 5, random keys 6 or more.
+RANDOM = 5.5
 REMEMBERED = 100_000
 
 _ODD = re.compile(
     r"(?<!\S)(?:[^\W_](?: [^\W_]){2,}(?!\S)"          # s p a c e d
     r"|(?=\S*?(?:[0-9@$!|+(€£]|([^\W\d_])\1\1|[^\W_][.\-_*~][^\W_][.\-_*~][^\W_]))\S+)")
-_CORE = re.compile(r"^([\"'#,.;:?%&]*)(.*?)([^\w@$]*)$", re.S)
+_CORE = re.compile(r"^([\"'#,.;:?%&]*)(.*[\w@$]|)(.*)$", re.S)
+_LINK = re.compile(r"\W*(?:[a-z]+://|www\.|\w[\w-]+(?:\.[\w-]{2,})+[:/])")
 
 
 def _class_table() -> np.ndarray:
@@ -88,38 +91,54 @@ class Deobfuscator:
 
     def _stretch(self, match: re.Match) -> str:
         stretch = match[0]
-        if len(stretch) > LONGEST:
-            return stretch
+        if len(stretch) > LONG:
+            return self._read(stretch, words=" " in stretch)
         known = self._known.get(stretch)
         if known is None:
             if len(self._known) >= REMEMBERED:
                 self._known.clear()
-            before, core, after = _CORE.match(stretch).groups()
-            whole = stretch[len(before):].rstrip(".,;:?\"'#%&*")  # a closing symbol may be a letter
-            options = {core, whole} if any(c.isalpha() for c in core) else set()
-            best = min((self.decode(x) for x in options if x), default=(0, core))
-            known = self._known[stretch] = f"{before}{best[1]}{after}" if options else stretch
+            known = self._known[stretch] = self._read(stretch, words=True)
         return known
 
+    def _read(self, stretch: str, words: bool) -> str:
+        """``stretch`` decoded; unless it is known to be ``words``, links, keys and numbers are kept."""
+        before, core, after = _CORE.match(stretch).groups()
+        if not any(c.isalpha() for c in core) or not words and _LINK.match(stretch):
+            return stretch
+        whole = stretch[len(before):].rstrip(".,;:?\"'#%&*")  # a closing symbol may be a letter
+        cost, letters = min(self.decode(x) for x in {core, whole})
+        if not words and cost >= RANDOM * sum(c not in SEPARATORS for c in core):
+            return stretch
+        return f"{before}{letters}{after}"
+
     def decode(self, word: str) -> tuple[float, str]:
         """Cost and letters of the likeliest path through the lattice of ``word``."""
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        # a path is its cost and its last letters, linked to those before them
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for run in re.finditer(r"(.)\1*", word, re.S):
             symbol, times = run[1], len(run[0])
             if symbol in SEPARATORS:
-                paths = {state: (cost + GAP, text) for state, (cost, text) in paths.items()}
+                paths = {state: (cost + GAP, way) for state, (cost, way) in paths.items()}
                 continue
             choices = [(c, SWAP) for c in LOOK_ALIKES.get(symbol, "")] or [(symbol, 0.0)]
-            step: dict[tuple[int, int], tuple[float, str]] = {}
+            step: dict[tuple[int, int], tuple[float, tuple]] = {}
             for letter, swap in choices:
                 kind = int(_CLASS[min(ord(letter), 0xFFFF)])
                 for meant in {1, min(times, 2)}:
-                    for (a, b), (cost, text) in paths.items():
+                    for (a, b), (cost, way) in paths.items():
                         cost += swap * times + EXTRA * (times - meant)
                         for _ in range(meant):
                             cost += float(self.cost[a, b, kind])
                             a, b = b, kind
                         if (a, b) not in step or cost < step[a, b][0]:
-                            step[a, b] = (cost, text + letter * meant)
+                            step[a, b] = (cost, (way, letter * meant))
             paths = step
-        return min((cost + float(self.cost[a, b, 0]), text) for (a, b), (cost, text) in paths.items())
+        return min((cost + float(self.cost[a, b, 0]), _letters(way)) for (a, b), (cost, way) in paths.items())
+
+
+def _letters(way: tuple) -> str:
+    parts = []
+    while way:
+        way, letters = way
+        parts.append(letters)
+    return "".join(reversed(parts))

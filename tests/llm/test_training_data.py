@@ -195,6 +195,11 @@ def test_classifiers_learn_and_take_any_text():
     assert quality.train([], []).score("x") == 0.5
     decoder = Deobfuscator.from_counts(trigram_counts([STORY + " you nasty stupid person"] * 20))
     assert decoder.restore("5tup1d s t u p i d stuuuupid") == "stupid stupid stupid"
+    # long made-up disguises, then a link and a key that stay
+    assert decoder.restore(" ".join("younastystupidperson" * 2)) == "younastystupidperson" * 2
+    assert decoder.restore(f"st{'u' * 60}pid {'.'.join('younastystupidperson' * 2)}") == f"stupid {'younastystupidperson' * 2}"
+    for kept in ("https://houses.example/where-people-meet-to-trade-1", "q7zt0xvlp3rk9wmbx2ny8hsj4dqf6tcgu5vaei1oq7zk2"):
+        assert decoder.restore(kept) == kept
     rude = toxicity.train(decoder, good + [f"{x} stupid" for x in good], [0] * 40 + [1] * 40)
     assert rude.score("the river is $tup1d") > 0.5 > rude.score("the river") and 0 < rude.score(None) < 1
 
