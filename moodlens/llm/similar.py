@@ -1,229 +1,48 @@
-"""Documents that share most of their word n-grams: an exact Jaccard join by tiles.
-
-1. Each text becomes the set of its hashed n-grams. Equal sets are one node.
-2. A node goes to tiles: a band of set sizes with one of several min-hash keys.
-   Sets at the threshold meet in some tile but for a chance of
-   (1 - 0.75 ** 4) ** 50, about 6e-9.
-3. In a tile, all nodes are first paired with the one that meets most others,
-   so a group of near copies costs one pair per copy.
-4. Only tiles whose nodes are not all in one group by then are joined with
-   themselves, in cells of bounded size.
-5. Hashed bitmaps of two sets bound their overlap from above; pairs that may
-   still link get the exact intersection of their sorted n-grams.
+"""Documents that share most of their word n-grams: a Jaccard join by size-banded tiles.
+
+A set goes to tiles: a band of set sizes with one of several min-hash keys. Sets
+at the threshold meet in some tile but for a chance of (1 - 0.75 ** 3) ** 34,
+about 8e-9. What meets is compared by hashed bitmaps, whose bit counts bound the
+overlap from above, and then exactly; see ``overlap``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from moodlens.config import run_folder
-from moodlens.llm.components import connected_components
+from moodlens.llm.overlap import ODD, least_hashes, mixed, overlapping_groups, without_copies
 from moodlens.sources.tables import table_path
 
-WORDS = 5
 #: Two sets link when 100 times their overlap is at least so many times their union.
 PERCENT = 75
-TILES, KEYS_PER_TILE = 50, 4
+TILES, KEYS_PER_TILE = 34, 3
 #: Sizes in a band differ by at most this factor.
 BAND = 4
-#: Bits of a bitmap for each n-gram of the largest set that is compared.
-BITS_PER_GRAM = 16
-#: Nodes of a tile that one cell takes from each side.
-CELL = 1500
-
-_ODD = np.random.default_rng(8).integers(1 << 62, (1 << 63) - 1, 256).astype(np.uint64) | np.uint64(1)
-_ODD_HALVES = ((_ODD[8:8 + TILES * KEYS_PER_TILE, None] >> np.uint64(32)) | np.uint64(1)).astype(np.uint32)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _ODD[255]
-    x = (x ^ (x >> np.uint64(29))) * _ODD[254]
-    return x ^ (x >> np.uint64(32))
-
-
-def shingles(text: str | None, size: int = WORDS) -> np.ndarray:
-    """Sorted hashes of the distinct ``size`` consecutive words, in 64 bits.
-
-    Words are runs of anything but ASCII white space, with A-Z in lower case.
-    Fewer words are one n-gram; a text without words, or null, has none.
-    """
-    data = np.frombuffer(b" " + (text or "").encode("utf-8", "replace").lower() + b" ", np.uint8)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    place = np.arange(len(data), dtype=np.int64) - np.repeat(np.append(0, starts), np.diff(np.append(np.append(0, starts), len(data))))
-    letters = _mixed(data.astype(np.uint64) + np.uint64(1) + place.astype(np.uint64) * np.uint64(257))
-    words = _mixed(np.add.reduceat(np.where(space, np.uint64(0), letters), starts))
-    count = max(1, len(words) - size + 1)
-    found = np.full(count, min(size, len(words)), np.uint64)
-    for k in range(min(size, len(words))):
-        found += words[k:k + count] * _ODD[k]
-    return np.unique(_mixed(found))
 
+_HALVES = ((ODD[8:8 + TILES * KEYS_PER_TILE, None] >> np.uint64(32)) | np.uint64(1)).astype(np.uint32)
 
-def tile_keys(grams: np.ndarray) -> np.ndarray:
-    """One key per tile, each from the smallest n-grams under ``KEYS_PER_TILE`` hash functions of 32 bits."""
-    halves, smallest = (grams >> np.uint64(32)).astype(np.uint32), np.full(TILES * KEYS_PER_TILE, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(halves), 2048):
-        np.minimum(smallest, (halves[at:at + 2048] * _ODD_HALVES).min(1), out=smallest)
-    smallest = smallest.astype(np.uint64).reshape(TILES, -1)
-    keys = np.arange(TILES, dtype=np.uint64)
-    for k in range(KEYS_PER_TILE):
-        keys = _mixed(keys * _ODD[k] + smallest[:, k])
-    return keys
 
-
-def _bands(n: Column) -> Column:
+def bands(n: int) -> list[int]:
     """Bands of a set size: its own, and the next if a set there could still link."""
-    own = F.floor(F.log(float(BAND), n + F.lit(0.5))).cast("int")
-    return F.when(100 * n >= PERCENT * F.pow(F.lit(float(BAND)), own + 1), F.array(own, own + 1)).otherwise(F.array(own))
-
-
-def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node, grams``: the packed n-grams of the ``wanted`` nodes, from one text of each (``node, text_key``)."""
-
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(x).tobytes() for x in texts], dtype=object)
-
-    return (docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key")
-            .select("node", packed("text").alias("grams")).dropDuplicates(["node"]))
-
-
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of bytes for each set: which of its hashed bits are used."""
-    width = 64 * -(-BITS_PER_GRAM * max(map(len, sets)) // 64)
-    used = np.zeros((len(sets), width), bool)
-    for row, grams in enumerate(sets):
-        used[row, grams % np.asarray(width, grams.dtype)] = True
-    return np.packbits(used, axis=1).view(np.uint64)
-
-
-def may_link(n: int, sizes: np.ndarray, bits: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether a set of size ``n`` can link with each of the others: a bit that only one side uses is an n-gram that the other lacks."""
-    only_here = np.bitwise_count(bits & ~others).sum(1, dtype=np.int64)
-    only_there = np.bitwise_count(others & ~bits).sum(1, dtype=np.int64)
-    return (100 + PERCENT) * np.minimum(n - only_here, sizes - only_there) >= PERCENT * (n + sizes)
-
-
-def linked(one: np.ndarray, two: np.ndarray) -> bool:
-    """Exact test of two sorted sets."""
-    small, large = sorted((one, two), key=len)
-    at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-    return (100 + PERCENT) * int((large[at] == small).sum()) >= PERCENT * (len(small) + len(large))
-
-
-def links_across(groups: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Places of linked sets in different groups; groups that these links join are not compared further."""
-    names, group, members = np.unique(groups, return_inverse=True, return_counts=True)
-    if len(names) < 2:
-        return []
-    sizes, bits, found = np.array([len(x) for x in sets]), bitmaps(sets), []
-    for here in np.flatnonzero(group != members.argmax()):
-        open_ = group != group[here]
-        near = np.flatnonzero(open_)
-        near = near[may_link(sizes[here], sizes[near], bits[here], bits[near])]
-        for there in near:
-            if group[there] != group[here] and linked(sets[here], sets[there]):
-                found.append((int(here), int(there)))
-                group[group == group[there]] = group[here]
-    return found
+    own = int(math.log(n + 0.5, BAND))
+    return [own, own + 1] if 100 * n >= PERCENT * BAND ** (own + 1) else [own]
 
 
-def _described(docs: DataFrame) -> DataFrame:
-    """Per row: id, a hash of the text, set size, node and tile keys."""
-
-    @F.pandas_udf("n long, node long, keys array<long>")
-    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            rows = []
-            for text in texts:
-                grams = shingles(text)
-                if len(grams):
-                    node = _mixed(np.uint64(len(grams)) + _mixed(grams * _ODD[251]).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]
-                    rows.append((len(grams), int(node), tile_keys(grams).view(np.int64)))
-                else:
-                    rows.append((0, None, []))
-            yield pd.DataFrame(rows, columns=["n", "node", "keys"]).astype({"node": "Int64"})
-
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), describe("text").alias("d")).select("doc_id", "text_key", "d.*")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose sets link: bitmaps first, then exact intersection."""
-
-    @F.pandas_udf("boolean")
-    def link(one: pd.Series, two: pd.Series) -> pd.Series:
-        result = []
-        for x, y in zip(one, two, strict=True):
-            a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            bits = bitmaps([a, b])
-            result.append(bool(may_link(len(a), np.array([len(b)]), bits[0], bits[1:])[0]) and linked(a, b))
-        return pd.Series(result, dtype=bool)
-
-    return (pairs.join(sets.selectExpr("node a", "grams grams_a"), "a").join(sets.selectExpr("node b", "grams grams_b"), "b")
-            .where(f"100 * least(length(grams_a), length(grams_b)) >= {PERCENT} * greatest(length(grams_a), length(grams_b))")
-            .where(link("grams_a", "grams_b")).select("a", "b"))
-
-
-def _across(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of nodes that share a tile, link and are in different groups, as far as they are needed to connect these.
-
-    A tile of many nodes is dealt into blocks, and each two blocks meet in a cell.
-    Cells compare whole n-gram hashes, so their links are exact.
-    """
-    blocks = placed.groupBy("tile").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
-    dealt = (placed.join(blocks, "tile").withColumn("mine", F.pmod(F.hash("node"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("tile", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "node", "component"))
-
-    def join(cell: pd.DataFrame) -> pd.DataFrame:
-        found = links_across(cell["component"].to_numpy(), [np.frombuffer(x, np.uint64) for x in cell["grams"]])
-        nodes = cell["node"].to_numpy()
-        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in found], columns=["a", "b"])
-
-    return dealt.join(sets, "node").groupBy("tile", "x", "y").applyInPandas(join, "a long, b long").distinct()
+def tile_keys(grams: np.ndarray) -> np.ndarray:
+    """One key per tile and band, each from the smallest n-grams under ``KEYS_PER_TILE`` hash functions of 32 bits."""
+    smallest = least_hashes(grams, _HALVES).reshape(TILES, -1)
+    keys = np.arange(TILES, dtype=np.uint64)
+    for k in range(KEYS_PER_TILE):
+        keys = mixed(keys * ODD[k] + smallest[:, k])
+    return np.concatenate([mixed(keys + np.uint64(band)) for band in bands(len(grams))])
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id, group`` for each row of ``docs``.
-
-    ``component_id`` is the smallest id that links lead to, the own included;
-    rows without words link to nothing. ``group`` tells groups apart even if
-    ids repeat, and is null for rows without words. Ids may be null, which counts as larger
-    than all others, or repeated. Only ``doc_id`` and ``text`` are read.
-    """
-    spark = docs.sparkSession
-    path = run_folder(spark, "similar")
-    _described(docs).write.parquet(path)
-    rows = spark.read.parquet(path)
-    nodes = (rows.where("n > 0").groupBy("node")
-             .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("text_key", "n", "keys")).alias("d")).select("node", "least_id", "d.*"))
-    tiles = (nodes.select("node", F.explode(_bands(F.col("n"))).alias("band"), "keys")
-             .select("node", "band", F.posexplode("keys").alias("k", "key")).select("node", F.xxhash64("k", "key", "band").alias("tile")))
-    shared = tiles.join(tiles.groupBy("tile").agg(F.count("*").alias("size")).where("size > 1"), "tile").checkpoint()
-    sets = _sets(docs, shared.select("node").distinct().join(nodes.select("node", "text_key"), "node")).checkpoint()
-    # the node that meets most others in its tiles is likely to link with most of them
-    meetings = shared.groupBy("node").agg(F.sum("size").alias("met"))
-    ranked = shared.join(meetings, "node").select("tile", "node", "met")
-    hubs = ranked.groupBy("tile").agg(F.max(F.struct("met", "node")).alias("hub")).select("tile", F.col("hub.node").alias("a"))
-    pairs = shared.join(hubs, "tile").where("a != node").select("a", F.col("node").alias("b")).distinct()
-    links = _verified(pairs, sets).checkpoint()
-    placed = shared.select("tile", "node").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("tile").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("tile")
-    links = links.union(_across(placed.join(apart, "tile"), sets)).checkpoint()
-    groups = connected_components(links).join(nodes.select("node", "least_id"), "node")
-    ids = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    found = groups.join(ids, "component").select("node", "component", "component_id")
-    return (rows.select("doc_id", "text_key", "n", "node").join(nodes.select("node", "least_id"), "node", "left").join(found, "node", "left")
-            .select("doc_id", "text_key", F.col("n").alias("n_shingles"), F.coalesce("component_id", "least_id", "doc_id").alias("component_id"),
-                    F.coalesce("component", "node").alias("group")))
+    """``doc_id, text_key, n_shingles, component_id, group`` for each row of ``docs``, as ``overlap.overlapping_groups`` describes."""
+    return overlapping_groups(docs, PERCENT, tile_keys)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,12 +51,5 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One of each group of similar ``docs``: that with the smallest id, null being the largest, then the smallest hash of its text.
-
-    Documents without words all stay. Rows that repeat both id and text count once.
-    """
-    alone = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")))
-    stay = similar_groups(docs).groupBy("group", alone.alias("alone")).agg(first.alias("first")).select("first._id", "first._text")
-    return (docs.withColumn("_key", F.xxhash64("text")).join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")), "left_semi")
-            .dropDuplicates(["doc_id", "_key"]).drop("_key"))
+    """One of each group of similar ``docs``, with all its columns, as ``overlap.without_copies`` chooses it."""
+    return without_copies(docs, similar_groups(docs))

@@ -5,13 +5,12 @@ All texts, secrets and labels are made up for the tests.
 
 import base64
 import hashlib
-import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from moodlens.llm import fingerprints, language, mixing, phrase_index, quality, secret_scan, similar, toxicity, url_rules, warc
+from moodlens.llm import fingerprints, language, mixing, phrase_index, quality, secret_scan, toxicity, url_rules, warc
 from moodlens.llm.components import connected_components
 from moodlens.llm.deobfuscate import Deobfuscator, trigram_counts
 
@@ -44,53 +43,6 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**{k: 20 for k in range(20, 61)}, **{k: 100 for k in range(100, 130)}, 7: 7}
 
 
-def grams(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-    return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-
-
-def test_similar_groups_match_comparing_all_pairs(docs):
-    group = list(range(len(TEXTS)))
-    for i, (_, x) in enumerate(TEXTS):
-        for j, (_, y) in enumerate(TEXTS[:i]):
-            a, b = grams(x), grams(y)
-            if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                group = [group[j] if g == group[i] else g for g in group]
-    least = {g: min((i for (i, _), h in zip(TEXTS, group) if h == g and i is not None), default=None) for g in group}
-    want = Counter((i, len(grams(t)), least[g]) for (i, t), g in zip(TEXTS, group))
-    assert rows(similar.similar_groups(docs).select("doc_id", "n_shingles", "component_id")) == want
-
-
-def test_one_of_each_group_stays(spark, docs, empty):
-    kept = similar.keep_one_of_similar(spark, docs, "")
-    assert kept.columns == docs.columns
-    assert Counter(r["doc_id"] for r in kept.collect()) == Counter([3, 4, 4, 7, 8, 2, 1])
-    assert similar.keep_one_of_similar(spark, empty, "").count() == 0
-
-
-def test_one_stays_of_near_copies_with_equal_or_no_ids(spark):
-    other = [" ".join(reversed(x.split())) for x in (STORY, NEAR)]
-    texts = [(5, STORY), (5, NEAR), (None, other[0]), (None, other[1])]
-    kept = similar.keep_one_of_similar(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").collect()
-    assert sorted(str(r["doc_id"]) for r in kept) == ["5", "None"]
-
-
-def test_links_between_groups_need_whole_hashes(spark):
-    import numpy as np
-    grams = np.array([1 << 33, (1 << 33) + 1, 2 << 33, 3 << 33], np.uint64)  # the first two differ in their lower halves only
-    sets = spark.createDataFrame([(1, bytearray(grams.tobytes())), (2, bytearray(grams[:3].tobytes()))], "node long, grams binary")
-    placed = spark.createDataFrame([(7, 1, 1), (7, 2, 2)], "tile long, node long, component long")
-    assert [set(r) for r in similar._across(placed, sets).collect()] == [{1, 2}]
-
-
-def test_links_across_groups_connect_all_that_link():
-    import numpy as np
-    base = np.arange(100, dtype=np.uint32)
-    sets = [base, base[:90], np.arange(10, 100, dtype=np.uint32), np.arange(500, 600, dtype=np.uint32)]
-    assert {frozenset(x) for x in similar.links_across(np.array([1, 2, 3, 4]), sets)} <= {frozenset(x) for x in ((0, 1), (0, 2), (1, 2))}
-    assert len(similar.links_across(np.array([1, 2, 3, 4]), sets)) == 2
-
-
 def test_contamination_finds_windows_short_items_and_repeats(spark, docs, empty):
     items = [("a", " ".join(WORDS[2:14])), ("b", "ONE"), ("c", ""), (None, "one"), ("d", None), ("e", "word word")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
