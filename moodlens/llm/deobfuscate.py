@@ -22,8 +22,6 @@ SEPARATORS = " .-_*~"
 CLASSES = 60
 #: Costs in nats of a symbol for a letter, of a separator, and of writing a letter more often than meant.
 SWAP, GAP, EXTRA = 1.0, 0.1, 0.5
-#: Longer stretches without spaces stay as they are if they look like a link, or rather like a key or number than like words.
-LONG = 40
 #: Nats a character from which a reading is no language: disguised words cost 2 to 5, random keys 6 or more.
 RANDOM = 5.5
 REMEMBERED = 100_000
@@ -91,23 +89,21 @@ class Deobfuscator:
 
     def _stretch(self, match: re.Match) -> str:
         stretch = match[0]
-        if len(stretch) > LONG:
-            return self._read(stretch, words=" " in stretch)
         known = self._known.get(stretch)
         if known is None:
             if len(self._known) >= REMEMBERED:
                 self._known.clear()
-            known = self._known[stretch] = self._read(stretch, words=True)
+            known = self._known[stretch] = self._read(stretch)
         return known
 
-    def _read(self, stretch: str, words: bool) -> str:
-        """``stretch`` decoded; unless it is known to be ``words``, links, keys and numbers are kept."""
+    def _read(self, stretch: str) -> str:
+        """``stretch`` decoded. Links are kept, and so are keys and numbers, unless their characters are spaced out."""
         before, core, after = _CORE.match(stretch).groups()
-        if not any(c.isalpha() for c in core) or not words and _LINK.match(stretch):
+        if not any(c.isalpha() for c in core) or _LINK.match(stretch):
             return stretch
         whole = stretch[len(before):].rstrip(".,;:?\"'#%&*")  # a closing symbol may be a letter
         cost, letters = min(self.decode(x) for x in {core, whole})
-        if not words and cost >= RANDOM * sum(c not in SEPARATORS for c in core):
+        if " " not in stretch and cost >= RANDOM * sum(c not in SEPARATORS for c in core):
             return stretch
         return f"{before}{letters}{after}"
 

@@ -95,7 +95,7 @@ def with_next(docs: DataFrame, columns: list[str], ranges: int | None = None) ->
     ranges = ranges or 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.withColumn("_at", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
     cuts = sorted(set(docs.select("_at").approxQuantile("_at", [k / ranges for k in range(1, ranges)], 0.25 / ranges)))
-    split = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_at", outputCol="_range")
+    split = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="_at", outputCol="_range")
     tops = split.transform(docs.select("_at")).groupBy("_range").agg(F.max("_at").alias("_top")).orderBy(F.desc("_range")).collect()
     guests = spark.createDataFrame([(r["_top"], tops[k - 1]["_range"]) for k, r in enumerate(tops)], "_top long, _guest double")
     dealt = (split.transform(docs).join(F.broadcast(guests), F.col("_at") == F.col("_top"), "left")

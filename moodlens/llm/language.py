@@ -13,7 +13,6 @@ once for a block of texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -33,8 +32,6 @@ TRAINING_ROWS = 2000
 BLOCK = 1 << 20
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def stretches(data: bytes, order: int = ORDER) -> np.ndarray:
     """Each byte with the ``order`` bytes before it, as one number; zeros stand before the start."""
@@ -97,7 +94,7 @@ class LanguageModel:
         """
         result, block, size = [(UNDETERMINED, 0.0)] * len(texts), [], 0
         for at, text in enumerate(texts):
-            if self.trees and text and _LETTER.search(text):
+            if self.trees and text and any(map(str.isalpha, text)):
                 block.append((at, text.encode("utf-8", "replace")))
                 size += len(block[-1][1])
             if block and (size >= BLOCK or at == len(texts) - 1):
@@ -127,7 +124,7 @@ def fit_languages(docs: DataFrame, max_rows: int = TRAINING_ROWS, order: int = O
     usable = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = usable.groupBy("lang").count()
     chosen = (usable.select("doc_id", "text", "lang").join(F.broadcast(sizes), "lang")
-              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("count") < max_rows * (1 << 30)).select("lang", "text"))
+              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40)) < max_rows / F.col("count")).select("lang", "text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

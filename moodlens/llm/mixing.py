@@ -2,7 +2,7 @@
 
 Words are summed per source, each source gets a target, and the ratio of the
 two is how often its documents are repeated: the whole part of it always, plus
-one more copy with the probability of the rest, drawn from a hash of the id.
+one more copy with the probability of the rest, drawn from a hash of id and text.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ BUDGET = 1.5
 #: No source, and so no document, is repeated more often.
 MOST_REPEATS = 2
 SEED = 17
+#: Draws to choose from, so that sources of few documents come near their target too.
+SEEDS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -49,29 +51,39 @@ def share_out(sizes: Mapping[str | None, int], weights: Sequence[float] = WEIGHT
     return targets
 
 
+def _draw(seed: Column | int) -> Column:
+    """A number from 0 to 1 for the document in ``row``."""
+    return F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", F.xxhash64("row.text")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+
+
 def with_copies(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` (both of its source) and ``copies``.
+    """For each of ``docs``: ``row`` with all its columns, its ``size``, ``source_size`` and ``target`` of its source, and ``copies``.
 
-    Columns of these names are replaced. The driver holds one row per source.
-    Repeated rows draw alike, so the copies of a document stay or go together.
+    Of ``SEEDS`` hash seeds from ``seed`` on, each source uses the one with which its
+    draws come nearest to its target. Rows that repeat both id and text draw
+    alike, so they stay or go together. The driver holds one row per source.
     """
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    sizes = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
+    spark = docs.sparkSession
+    sized = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"))
+    sizes = {r["source"]: r["n"] for r in sized.groupBy("row.source").agg(F.sum("size").alias("n")).collect()}
     targets = share_out(sizes)
-    per_source = docs.sparkSession.createDataFrame([(s, n, targets[s]) for s, n in sizes.items()],
-                                                   "_source string, _source_size long, _target double")
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    return (sized.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("_source")))
-            .withColumns({"source_size": F.col("_source_size"), "target": F.col("_target")})
-            .drop("_source", "_source_size", "_target")
-            .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")))
+    sources = [(s, n, targets[s], targets[s] / n if n else 0.0) for s, n in sizes.items()]
+    schema = "source string, source_size long, target double, rate double"
+
+    def joined(per_source: DataFrame) -> DataFrame:
+        return sized.join(F.broadcast(per_source), F.col("row.source").eqNullSafe(per_source["source"]))
+
+    part = F.col("rate") - F.floor("rate")
+    taken = [F.sum(F.when(_draw(seed + k) < part, F.col("size")).otherwise(0)).alias(str(k)) for k in range(SEEDS)]
+    drawn = {r["source"]: r[1:] for r in joined(spark.createDataFrame(sources, schema)).groupBy(F.col("row.source").alias("source")).agg(*taken).collect()}
+    chosen = [(s, n, target, rate, seed + min(range(SEEDS), key=lambda k: abs(drawn[s][k] - (rate - int(rate)) * n))) for s, n, target, rate in sources]
+    return (joined(spark.createDataFrame(chosen, schema + ", seed int"))
+            .select("row", "size", "source_size", "target", (F.floor("rate") + (_draw(F.col("seed")) < part).cast("long")).alias("copies")))
 
 
 def mixed(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The mix: each document as often as it is taken, with the columns of ``docs``."""
-    return (with_copies(docs, seed).where("copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+    return with_copies(docs, seed).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +92,9 @@ def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Sizes are in words; ``taken`` counts repeats.
     """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "source", "text")
-    return with_copies(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return with_copies(docs).select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mix of ``docs``, whatever the data folder holds."""
+    """The mix of ``docs`` with all their columns, whatever the data folder holds."""
     return mixed(docs)

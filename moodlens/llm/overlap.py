@@ -85,6 +85,15 @@ def may_be_in(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFr
     return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(place) == F.col("_bucket")) & used, how)
 
 
+def without_texts(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs``, with all columns, but for those whose ``xxhash64(text)`` is a ``key`` of ``gone``. Few of the others are shuffled."""
+    reliable_checkpoints(docs.sparkSession)
+    gone = gone.distinct().checkpoint()
+    whole = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text"))
+    doubtful = may_be_in(whole, F.col("text"), gone, "left_semi").join(gone, F.col("text") == F.col("key"), "left_anti")
+    return may_be_in(whole, F.col("text"), gone, "left_anti").union(doubtful).select("row.*")
+
+
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``node, grams``: the packed n-grams of the ``wanted`` nodes, from one text of each (``node, text_key``)."""
 

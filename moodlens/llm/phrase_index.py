@@ -9,7 +9,9 @@ moved by their distance in the phrase, are intersected with it one by one.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.config import run_folder
+from moodlens.llm.overlap import without_texts
 from moodlens.sources.tables import table_path
 
 #: Words of a passage that have to follow one another.
@@ -103,19 +106,22 @@ def search(index: DataFrame, phrases: dict[tuple[bytes, ...], list[str]], slack:
         raise ValueError(f"slack must be from 0 to {GAP // 2 - 1}")
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = {word for phrase in phrases for word in phrase}
+        vocabulary = Counter(word for phrase in phrases for word in phrase)
+        by_rarest: dict[bytes, list[tuple[bytes, ...]]] = {}
+        for phrase in phrases:
+            by_rarest.setdefault(min(phrase, key=vocabulary.__getitem__), []).append(phrase)
         for batch in batches:
             for row in batch.itertuples():
                 positions, ends = np.frombuffer(row.positions, "<i4").astype(np.int64), np.append(0, row.ends)
                 postings = {term: positions[ends[k]:ends[k + 1]] for k, term in enumerate(row.terms) if term in vocabulary}
                 items: list[set[str]] = [set() for _ in row.starts]
                 hits: list[set[int]] = [set() for _ in row.starts]
-                for phrase, names in phrases.items():
+                for phrase in chain.from_iterable(by_rarest.get(word, ()) for word in postings):
                     if all(word in postings for word in phrase):
                         for start in find_phrase(phrase, postings, slack):
                             slot = int(np.searchsorted(row.starts, max(0, start) + slack, "right")) - 1
                             first = int(start - row.starts[slot])
-                            items[slot].update(names)
+                            items[slot].update(phrases[phrase])
                             hits[slot].update(range(max(0, first), min(int(row.lengths[slot]), first + len(phrase))))
                 yield pd.DataFrame({"segment": row.segment, "slot": range(len(items)), "n_words": row.lengths,
                                     "doc_id": pd.array([None if pd.isna(x) else int(x) for x in row.doc_ids], "Int64"),
@@ -143,16 +149,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, slack: int = 0) -> Data
     Returns ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``,
     one row per row of ``docs``, whatever other columns either table has. Null
     and empty texts have no words and match nothing; so do items without words.
-    Items without an id count as hits but not among the items. The index stays
-    in a new folder below the checkpoint folder.
+    Items without an id count as hits but not among the items. The driver holds
+    one block of phrases at a time. The index and what was found stay in new
+    folders below the checkpoint folder.
     """
     spark = docs.sparkSession
     index = build_index(docs, run_folder(spark, "phrase-index"))
-    items = benchmark.select("item_id", "text").toLocalIterator()
-    found = None
-    for block in blocks_of_phrases(items):
-        part = search(index, block, slack)
-        found = part if found is None else found.union(part)
+    path = run_folder(spark, "phrases-found")
+    for k, block in enumerate(blocks_of_phrases(benchmark.select("item_id", "text").toLocalIterator())):
+        search(index, block, slack).where((F.size("hits") > 0) | F.lit(k == 0)).write.parquet(f"{path}/block={k}")
+    found = spark.read.parquet(path)
     names = F.array_sort(F.array_distinct(F.flatten(F.collect_list("items"))))
     return (found.groupBy("segment", "slot")
             .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), names.alias("items"),
@@ -167,11 +173,11 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The ``docs`` that hold no passage of the benchmark, with their columns.
+    """The ``docs`` that hold no passage of the benchmark, with all their columns.
 
     The text alone decides, so documents are found again by a hash of it,
-    whatever their ids.
+    whatever their ids. A null text holds no passage.
     """
     keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     found = contamination(keyed, spark.read.parquet(table_path(data_dir, "benchmark"))).where("contaminated")
-    return docs.join(found.select(F.col("doc_id").alias("_text")).distinct(), F.xxhash64("text") == F.col("_text"), "left_anti")
+    return without_texts(docs, found.select(F.col("doc_id").alias("key")))

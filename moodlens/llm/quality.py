@@ -109,6 +109,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the classifier does not reject, with their columns."""
+    """The documents that the classifier does not reject, with all their columns.
+
+    A null text is judged like an empty one; ids play no part.
+    """
     model = fit_quality(docs, spark.read.parquet(table_path(data_dir, "labels")))
     return docs.where(quality_score(model, F.col("text")) >= GOOD_FROM)

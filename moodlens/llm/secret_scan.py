@@ -31,7 +31,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _STRING = re.compile(r"(?<![^\W_])[A-Za-z0-9+/_-]{%d,}={0,2}(?!\w)" % SHORTEST)
-_DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)")
+#: MD5, SHA-1 and the SHA-2 family, in upper case; lower case is a known form anyway.
+_DIGEST = re.compile("|".join(r"[0-9A-F]{%d}" % n for n in (32, 40, 56, 64, 96, 128)))
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 _PART = r"(?:[A-Za-z]?[a-z]{1,%d}|[A-Z]{1,%d}|[0-9]{1,4})" % (SHORTEST - 2, SHORTEST - 1)
 #: Short parts joined by separators. A longer run of letters may be a key, so its tokens decide.
@@ -134,7 +135,10 @@ def mask(text: str | None, tokens: Callable[[str], int]) -> str | None:
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All ``docs``, with the secrets in their texts masked and ``n_chars``, if there, brought up to date."""
+    """All ``docs``, with the secrets in their texts masked and ``n_chars``, if there, brought up to date.
+
+    A null text stays null. All other columns stay as they are.
+    """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
         ranks = file.read()
 
