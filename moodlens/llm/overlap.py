@@ -26,9 +26,9 @@ from moodlens.llm.components import connected_components
 
 WORDS = 5
 #: Bits of a bitmap for each n-gram of the largest set that is compared, and of all bitmaps of a cell together.
-BITS_PER_GRAM, BITS_PER_CELL = 16, 1 << 30
+BITS_PER_GRAM, BITS_PER_CELL = 16, 1 << 28
 #: Nodes and n-grams that a cell takes from each side; one set alone may have more n-grams.
-CELL, CELL_GRAMS = 4000, 4 << 20
+CELL, CELL_GRAMS = 4000, 1 << 20
 #: Bits of the table that says which rows may be wanted: 4 MB, whatever the input.
 PLACES = 1 << 25
 
