@@ -25,7 +25,7 @@ from moodlens.llm.ngram_automata import CountAutomaton
 from moodlens.sources.tables import table_path
 
 #: Bytes of text that a task counts at once, and that a prefix range stands for.
-STRETCH, RANGE = 12 << 20, 12 << 20
+STRETCH, RANGE = 6 << 20, 6 << 20
 #: N-grams drawn for each bound between ranges, and the longest part of a word in a bound. They only balance the ranges.
 DRAWN, BOUND_BYTES = 40, 24
 #: Rows of a language are ranked in so many parts first.

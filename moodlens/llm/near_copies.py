@@ -2,9 +2,9 @@
 
 Tables need many keys of several min-hashes each. Here two small collections of
 half keys are computed, and each pair of a half from either makes the key of one
-table: 12 + 12 halves of 2 min-hashes give 144 tables for 48 hash functions
-instead of 576. Sets at the threshold share no table with a chance of about
-2 * (1 - 0.85 ** 2) ** 12, which is 4e-7. All links are confirmed on full sets;
+table: 10 + 10 halves of 2 min-hashes give 100 tables for 40 hash functions
+instead of 400. Sets at the threshold share no table with a chance of about
+2 * (1 - 0.85 ** 2) ** 10, which is 5e-6; at 95% it is 2e-10. All links are confirmed on full sets;
 see ``overlap``.
 """
 
@@ -20,7 +20,7 @@ from moodlens.sources.tables import table_path
 #: Two sets link when 100 times their overlap is at least so many times their union.
 PERCENT = 85
 #: Half keys in each of the two collections, and min-hashes in a half key.
-HALVES, HASHES = 12, 2
+HALVES, HASHES = 10, 2
 
 _FACTORS = (ODD[64:64 + 2 * HALVES * HASHES, None] & np.uint64(0xFFFFFFFF)).astype(np.uint32) | np.uint32(1)
 
@@ -34,6 +34,12 @@ def half_keys(grams: np.ndarray) -> np.ndarray:
     return keys
 
 
+def first_table(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The first table in which a set meets each of the others."""
+    equal = own == others
+    return HALVES * equal[:, :HALVES].argmax(1) + equal[:, HALVES:].argmax(1)
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``: the first of each group is kept.
 
@@ -41,7 +47,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     if no row of its group has one.
     """
     tensored = F.flatten(F.transform(F.slice("keys", 1, HALVES), lambda a: F.transform(F.slice("keys", HALVES + 1, HALVES), lambda b: F.xxhash64(a, b))))
-    return (overlapping_groups(docs, PERCENT, half_keys, tensored)
+    return (overlapping_groups(docs, PERCENT, half_keys, tensored, first_table)
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 

@@ -49,7 +49,7 @@ class CountAutomaton:
             levels.append((paths // max(1, len(symbols)), paths % max(1, len(symbols)), weights))
 
     @classmethod
-    def of_words(cls, heads: pa.Array, lengths: list[int], words: pa.Array, longest: int, stop: bytes, at_once: int = 1 << 21) -> Iterator[CountAutomaton]:
+    def of_words(cls, heads: pa.Array, lengths: list[int], words: pa.Array, longest: int, stop: bytes, at_once: int = 1 << 20) -> Iterator[CountAutomaton]:
         """Counts all sequences of up to ``longest`` words without ``stop``, below the head of their text.
 
         ``lengths`` says how many of the words belong to each head. An automaton

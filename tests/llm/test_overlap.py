@@ -92,7 +92,7 @@ def test_one_stays_of_near_copies_with_equal_or_no_ids(spark):
 def test_links_between_groups_need_whole_hashes(spark):
     hashes = np.array([1 << 33, (1 << 33) + 1, 2 << 33, 3 << 33], np.uint64)  # the first two differ in their lower halves only
     sets = spark.createDataFrame([(1, bytearray(hashes.tobytes())), (2, bytearray(hashes[:3].tobytes()))], "node long, grams binary")
-    placed = spark.createDataFrame([(7, 1, 4, 1), (7, 2, 3, 2)], "key long, node long, n long, component long")
+    placed = spark.createDataFrame([(7, 0, 1, 4, 1), (7, 0, 2, 3, 2)], "key long, place int, node long, n long, component long")
     assert [set(r) for r in overlap._across(placed, sets, 75).collect()] == [{1, 2}]
 
 
