@@ -58,6 +58,31 @@ def move(spark: SparkSession, made: str, path: str) -> None:
         raise OSError(f"could not move {made} to {path}")
 
 
+def put_in_place(spark: SparkSession, made: str, path: str) -> None:
+    """Let what this run wrote at ``made`` take the place of ``path``; what was there is kept beside it.
+
+    A run that is stopped in between leaves the old or the new one, which
+    ``settle`` brings to ``path``.
+    """
+    settle(spark, path)
+    path = path.rstrip("/")
+    if path_exists(spark, path):
+        waiting = f"{path}_next"
+        if path_exists(spark, waiting):  # left by a run that was stopped before the old one moved
+            move(spark, waiting, f"{path}_unused_{uuid.uuid4().hex}")
+        move(spark, made, waiting)
+        move(spark, path, f"{path}_until_{uuid.uuid4().hex}")
+        made = waiting
+    move(spark, made, path)
+
+
+def settle(spark: SparkSession, path: str) -> None:
+    """Finish a replacement of ``path`` that was stopped after the old one had moved away."""
+    path = path.rstrip("/")
+    if not path_exists(spark, path) and path_exists(spark, f"{path}_next"):
+        move(spark, f"{path}_next", path)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "moodlens", job, uuid.uuid4().hex)

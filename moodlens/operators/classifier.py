@@ -13,6 +13,7 @@ the vocabulary cap and are exposed as small DataFrames for reporting.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlens.config import put_in_place, settle
 from moodlens.functions import text as tx
 
 DEFAULT_VOCAB_SIZE = 1 << 18
@@ -117,12 +119,18 @@ class SentimentModel:
 
     # -- persistence -------------------------------------------------------
     def save(self, path: str) -> None:
-        """Write the whole unit, replacing any model already at ``path``."""
-        self.pipeline.write().overwrite().save(path)
+        """Write the whole unit, replacing any model already at ``path``, which is kept beside it.
+
+        The unit is written elsewhere and then moved, so there is a whole model at any time.
+        """
+        spark, made = SparkSession.active(), f"{path.rstrip('/')}_{uuid.uuid4().hex}"
+        self.pipeline.write().save(made)
+        put_in_place(spark, made, path)
 
     @staticmethod
     def load(path: str) -> "SentimentModel":
         """Read a unit written by :meth:`save`; a missing model raises."""
+        settle(SparkSession.active(), path)
         return SentimentModel(PipelineModel.load(path))
 
     # -- scoring -------------------------------------------------------------

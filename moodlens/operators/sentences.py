@@ -89,6 +89,12 @@ class LexiconScorer:
         self._groups: dict[int, list[str]] = {}
         self._loaded = False
 
+    @classmethod
+    def of_any_size(cls, lexicon: DataFrame) -> LexiconScorer:
+        """Inline up to ``INLINE_LEXICON_LIMIT`` terms; a larger lexicon is joined."""
+        large = lexicon.limit(INLINE_LEXICON_LIMIT + 1).count() > INLINE_LEXICON_LIMIT
+        return cls(lexicon, "join" if large else "inline").load()
+
     @property
     def inline(self) -> bool:
         return self.method == "inline"

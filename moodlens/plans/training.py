@@ -12,7 +12,6 @@ reports over one folder share a single fit.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from moodlens.config import file_versions, move, path_exists
+from moodlens.config import file_versions, path_exists, settle
 from moodlens.operators.classifier import (
     DEFAULT_SMOOTHING,
     DEFAULT_VOCAB_SIZE,
@@ -110,24 +109,19 @@ def corpus_model(spark: SparkSession, data_dir: str, fit_features_on: str = "all
 
 def model_exists(spark: SparkSession, path: str) -> bool:
     """True when a saved model's metadata is present at ``path``."""
+    settle(spark, path)
     return path_exists(spark, os.path.join(path, "metadata"))
 
 
 def kept_model(spark: SparkSession, path: str, fit: Callable[[], SentimentModel]) -> SentimentModel:
     """The model saved at ``path``; if there is none, that of ``fit``, which is saved there first.
 
-    A new model appears at ``path`` whole or not at all, so a run that is
-    stopped while saving leaves nothing that looks like a model.
+    A new model appears at ``path`` whole or not at all.
     """
     if model_exists(spark, path):
         return SentimentModel.load(path)
     model = fit()
-    if path_exists(spark, path):
-        model.save(path)
-    else:
-        made = f"{path.rstrip('/')}_{uuid.uuid4().hex}"
-        model.save(made)
-        move(spark, made, path)
+    model.save(path)
     return model
 
 
@@ -140,5 +134,5 @@ def lexicon_scorer(spark: SparkSession, data_dir: str) -> LexiconScorer:
     path = tables.path("lexicon")
     key = (id(spark), path, file_versions(spark, path))
     if key not in _SCORERS:
-        _SCORERS[key] = LexiconScorer(tables.lexicon()).load()
+        _SCORERS[key] = LexiconScorer.of_any_size(tables.lexicon())
     return _SCORERS[key]

@@ -30,7 +30,9 @@ from moodlens.config import path_exists, run_folder
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import SentimentModel
 from moodlens.plans.dual import DUAL_COLUMNS, english_tagged, label_pair_counts, score_posts, write_reports
-from moodlens.plans.training import corpus_model, kept_model, lexicon_scorer
+from moodlens.operators.sentences import LexiconScorer
+from moodlens.plans.training import corpus_model, kept_model, lexicon_scorer, train_and_evaluate
+from moodlens.sources.corpus import read_corpus_lines
 from moodlens.sources.tables import Tables
 from moodlens.sources.tweets import TWEET_COLUMNS, posts, quarantined_rows, read_tweet_stream, usable_rows
 from moodlens.streaming.tables import FirstArrivalTable
@@ -213,11 +215,15 @@ def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | N
     after ``run.timeout_seconds``.
     """
     run = run or StreamRun.fresh(spark, "stream_dual_sentiment")
-    tables = Tables(spark, data_dir)
     model = run.model(spark, data_dir)
-    scorer = lexicon_scorer(spark, data_dir)
-    results = os.path.join(run.output, "results")
-    reports = os.path.join(run.output, "reports")
+    stream = run.source(spark, Tables(spark, data_dir).path("tweets"))
+    _run_batches(stream, run, scored_posts_writer(run, model, lexicon_scorer(spark, data_dir)))
+    return scored_posts(run)
+
+
+def scored_posts_writer(run: StreamRun, model: SentimentModel, scorer: LexiconScorer):
+    """foreachBatch function: score the posts that no earlier batch had, into results and readable reports."""
+    results, reports = os.path.join(run.output, "results"), os.path.join(run.output, "reports")
 
     def score_new(new_posts: DataFrame, batch_id: int) -> None:
         scored = score_posts(new_posts, model, scorer).select(*DUAL_COLUMNS).persist()
@@ -227,9 +233,67 @@ def stream_dual_sentiment(spark: SparkSession, data_dir: str, run: StreamRun | N
         finally:
             scored.unpersist()
 
-    _run_batches(run.source(spark, tables.path("tweets")), run, _new_posts_writer(run, score_new))
+    return _new_posts_writer(run, score_new)
+
+
+def scored_posts(run: StreamRun) -> DataFrame:
+    """The results table of ``scored_posts_writer``."""
     schema = "tweet_id bigint, text string, clean_text string, nlp_sentiment string, nb_sentiment string"
-    return _read_batches(spark, results, schema).select(*DUAL_COLUMNS)
+    return _read_batches(run.spark, os.path.join(run.output, "results"), schema).select(*DUAL_COLUMNS)
+
+
+@dataclass
+class Service:
+    """Locations of a sentiment service: what it reads, and where it keeps its model, results and progress."""
+
+    posts: str
+    corpus: str
+    lexicon: str
+    model: str
+    results: str
+    checkpoint: str
+
+
+def run_service(spark: SparkSession, at: Service, wait_seconds: float | None = 100.0, files_per_batch: int | None = None) -> DataFrame:
+    """Train once, score posts as they land, and stop after the wait; without one, when all landed posts are scored.
+
+    The first start trains and evaluates the classifier and saves it; every
+    later start loads it, whatever has become of the corpus, and goes on after
+    the last finished batch. Returns one row on all starts together:
+    ``accuracy`` of the model on hold-out rows (null if there were none, or if the model came from
+    elsewhere), ``n_received`` rows read, ``n_posts`` different posts, and
+    ``n_scored`` rows of the results table.
+    """
+    run = StreamRun(at.checkpoint, at.results, spark, files_per_batch, replay=wait_seconds is None, timeout_seconds=wait_seconds)
+    evaluation, received = at.model.rstrip("/") + "_evaluation", os.path.join(at.results, "received")
+
+    def fit() -> SentimentModel:
+        trained = train_and_evaluate(read_corpus_lines(spark, at.corpus))
+        trained.report.write.mode("overwrite").parquet(evaluation)  # before the model, which says that both are there
+        return trained.model
+
+    model = kept_model(spark, at.model, fit)
+    score = scored_posts_writer(run, model, LexiconScorer.of_any_size(spark.read.parquet(at.lexicon)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch_table(batch.agg(F.count(F.lit(1)).alias("n_rows")), received, batch_id)
+        score(batch, batch_id)
+
+    _run_batches(run.source(spark, at.posts), run, write_batch)
+    accuracy = spark.read.parquet(evaluation).select("accuracy") if path_exists(spark, evaluation) else spark.range(1).select(F.lit(None).cast("double").alias("accuracy"))
+    seen = os.path.join(run.output, "seen")
+    figures = (_read_batches(spark, received, "n_rows bigint").agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_received")),
+               _read_batches(spark, seen, "tweet_id bigint").agg(F.count(F.lit(1)).alias("n_posts")),
+               scored_posts(run).agg(F.count(F.lit(1)).alias("n_scored")))
+    n_received, n_posts, n_scored = (x.first()[0] for x in figures)
+    return accuracy.select("accuracy", *(F.lit(n).cast("bigint").alias(name) for name, n in (("n_received", n_received), ("n_posts", n_posts), ("n_scored", n_scored))))
+
+
+def sentiment_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole service over a data folder's landed posts, in a fresh folder: train, score all, report on the work."""
+    tables, root = Tables(spark, data_dir), run_folder(spark, "sentiment_service")
+    inputs = (tables.path(name) for name in ("tweets", "corpus_lines", "lexicon"))
+    return run_service(spark, Service(*inputs, *(os.path.join(root, name) for name in ("model", "results", "checkpoint"))), wait_seconds=None)
 
 
 def _running_counts(spark: SparkSession, run: StreamRun, counts_of, keys: list[str], schema: str,
@@ -363,11 +427,11 @@ def tweet_sentiment_upsert(spark: SparkSession, data_dir: str, table_path: str |
     """Merge hourly arrival batches of scored posts into a table keyed by tweet_id.
 
     Batches are the UTC hours of ``received_at``.  Each batch is first
-    merged into a posts table (a post's earliest delivery in its first batch
-    wins, and every id stays remembered); only the posts a batch inserted are
-    filtered, scored and written to the results under that batch.  Hours
-    that are new, or have got more rows, since the last call are merged in
-    one pass; the others are left as they are.
+    merged into a posts table, where a post's earliest delivery wins even if its
+    hour lands late; only the posts a batch inserted are filtered, scored and
+    written to the results under that batch.  Hours that are new, or have got
+    more rows, since the last call are merged in one pass; the others are left
+    as they are.  The model is saved with the table, so all rows have the same.
     """
     tables = Tables(spark, data_dir)
     root = table_path or run_folder(spark, "tweet_sentiment_upsert")
@@ -377,18 +441,19 @@ def tweet_sentiment_upsert(spark: SparkSession, data_dir: str, table_path: str |
     if path_exists(spark, merged):
         pending = pending.join(spark.read.parquet(merged), ["_hour", "n_rows"], "left_anti")
     pending = pending.persist()
+    table = FirstArrivalTable(spark, os.path.join(root, "posts"), rank="received_at")
     try:
         if not path_exists(spark, results) or not pending.isEmpty():
-            table = FirstArrivalTable(spark, os.path.join(root, "posts"))
+            model = kept_model(spark, os.path.join(root, "model"), lambda: corpus_model(spark, data_dir).model)
             new_posts = table.merge(rows.join(pending, "_hour", "left_semi"), F.col("_hour"), [F.col("received_at")])
-            scored = score_posts(new_posts, corpus_model(spark, data_dir).model, lexicon_scorer(spark, data_dir)).select(
+            scored = score_posts(new_posts, model, lexicon_scorer(spark, data_dir)).select(
                 *DUAL_COLUMNS, F.col("received_at").alias("first_received_at"), "batch")
             (scored.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch").parquet(results))
             pending.write.mode("append").parquet(merged)
     finally:
         pending.unpersist()
-    return spark.read.parquet(results).select(*DUAL_COLUMNS, "first_received_at")
+    return table.current(spark.read.parquet(results)).select(*DUAL_COLUMNS, "first_received_at")
 
 
 # -- DuckDB SQL stating the expected result, for tests ------------------------

@@ -49,7 +49,10 @@ class FirstArrivalTable:
     def _stored(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):
             return None
-        stored = self.spark.read.parquet(self.path)
+        return self.current(self.spark.read.parquet(self.path))
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        """``stored``, rows with key and batch derived from the table's, without those whose row was replaced since."""
         if self.rank and path_exists(self.spark, self._replaced):
             # the schema is stated, since merges that replace nothing leave no file to take it from
             schema = T.StructType([stored.schema[self.key], T.StructField("stored_batch", T.StringType())])
