@@ -6,8 +6,8 @@ one with near certainty. Then:
 1. Each text becomes the set of its hashed n-grams. Equal sets are one node.
 2. Of the nodes with the same key, all are first paired with the one that meets
    most others, so a group of near copies costs one pair per copy.
-3. Only keys whose nodes are not all in one group by then are joined with
-   themselves, in cells of bounded size.
+3. Only the nodes of keys that are not all in one group by then are compared
+   with one another, in cells of bounded size.
 4. Hashed bitmaps of two sets bound their overlap from above; pairs that may
    still link get the exact intersection of their sorted n-grams.
 """
@@ -130,11 +130,8 @@ def linked(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
     return (100 + percent) * int((large[at] == small).sum()) >= percent * (len(small) + len(large))
 
 
-def links_across(groups: np.ndarray, sets: list[np.ndarray], percent: int, due: Callable[[int, np.ndarray], np.ndarray] | None = None) -> list[tuple[int, int]]:
-    """Places of linked sets in different groups; groups that these links join are not compared further.
-
-    ``due`` tells which others a set is to be compared with here; by default all.
-    """
+def links_across(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Places of linked sets in different groups; groups that these links join are not compared further."""
     names, group, members = np.unique(groups, return_inverse=True, return_counts=True)
     if len(names) < 2:
         return []
@@ -142,7 +139,6 @@ def links_across(groups: np.ndarray, sets: list[np.ndarray], percent: int, due:
     for here in np.flatnonzero(group != members.argmax()):
         open_ = group != group[here]
         near = np.flatnonzero(open_ & (100 * np.minimum(sizes, sizes[here]) >= percent * np.maximum(sizes, sizes[here])))
-        near = near if due is None else near[due(here, near)]
         near = near[may_link(sizes[here], sizes[near], bits[here], bits[near], percent)]
         for there in near:
             if group[there] != group[here] and linked(sets[here], sets[there], percent):
@@ -186,40 +182,32 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(link("grams_a", "grams_b")).select("a", "b"))
 
 
-def _across(placed: DataFrame, sets: DataFrame, percent: int, first_shared: Callable | None = None) -> DataFrame:
-    """Pairs ``a, b`` of nodes that share a key, link and are in different groups, as far as they are needed to connect these.
+def _across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of nodes that share a place, link and are in different groups, as far as they are needed to connect these.
 
-    The nodes of a key (``key, place, node, n, component``) are dealt into blocks, and
+    The nodes of a place (``key, node, n, component``) are dealt into blocks, and
     each two blocks meet in a cell. Cells compare whole n-gram hashes, so their
-    links are exact. With ``first_shared``, two nodes are compared only under the
-    first of the keys that they share.
+    links are exact.
     """
     blocks = placed.groupBy("key").agg(F.ceil(F.greatest(F.count("*") / CELL, F.sum("n") / CELL_GRAMS)).cast("int").alias("blocks"))
     dealt = (placed.join(blocks, "key").withColumn("mine", F.pmod(F.hash("node"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", "place", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "node", "component"))
+             .select("key", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "node", "component"))
 
     def join(cell: pd.DataFrame) -> pd.DataFrame:
-        due = None
-        if first_shared and len(cell):
-            own, place = np.stack(cell["keys"]), cell["place"].iloc[0]
-            due = lambda here, near: first_shared(own[here], own[near]) == place
-        found = links_across(cell["component"].to_numpy(), [np.frombuffer(x, np.uint64) for x in cell["grams"]], percent, due)
+        found = links_across(cell["component"].to_numpy(), [np.frombuffer(x, np.uint64) for x in cell["grams"]], percent)
         nodes = cell["node"].to_numpy()
         return pd.DataFrame([(nodes[i], nodes[j]) for i, j in found], columns=["a", "b"])
 
     return dealt.join(sets, "node").groupBy("key", "x", "y").applyInPandas(join, "a long, b long").distinct()
 
 
-def overlapping_groups(docs: DataFrame, percent: int, keys_of: Callable[[np.ndarray], np.ndarray], keys: Column | None = None,
-                       first_shared: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
+def overlapping_groups(docs: DataFrame, percent: int, keys_of: Callable[[np.ndarray], np.ndarray], keys: Column | None = None) -> DataFrame:
     """``doc_id, text_key, n_shingles, component_id, group`` for each row of ``docs``.
 
     Two sets link when 100 times their overlap is at least ``percent`` times their
     union. ``keys_of`` derives the numbers to keep of a set, and ``keys`` an array of
     its keys from these, in column ``keys``; by default they are the keys.
-    ``first_shared`` takes the numbers of a set and those of others, and says in
-    which place of the keys each pair first agrees, so that it is compared once.
 
     ``component_id`` is the smallest id that links lead to, the own included;
     rows without words link to nothing. ``group`` tells groups apart even if
@@ -233,7 +221,7 @@ def overlapping_groups(docs: DataFrame, percent: int, keys_of: Callable[[np.ndar
     rows = spark.read.parquet(path)
     nodes = (rows.where("n > 0").groupBy("node")
              .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("text_key", "n", "keys")).alias("d")).select("node", "least_id", "d.*"))
-    keyed = nodes.select("node", "n", F.posexplode(F.col("keys") if keys is None else keys).alias("place", "key")).withColumn("place", F.col("place").cast("short"))
+    keyed = nodes.select("node", "n", F.explode(F.col("keys") if keys is None else keys).alias("key"))
     shared = keyed.join(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key").checkpoint()
     sets = _sets(docs, shared.select("node").distinct().join(nodes.select("node", "text_key"), "node")).checkpoint()
     # the node that meets most others is likely to link with most of them
@@ -243,10 +231,11 @@ def overlapping_groups(docs: DataFrame, percent: int, keys_of: Callable[[np.ndar
     pairs = (shared.join(hubs, "key").where(f"a != node and 100 * least(n, size_a) >= {percent} * greatest(n, size_a)")
              .select("a", F.col("node").alias("b")).distinct())
     links = _verified(pairs, sets, percent).checkpoint()
-    placed = shared.select("key", "place", "node", "n").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    compared = sets if first_shared is None else sets.join(nodes.select("node", "keys"), "node")
-    links = links.union(_across(placed.join(apart, "key"), compared, percent, first_shared)).checkpoint()
+    placed = shared.select("key", "node", "n").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("node").alias("least")).where("x != y")
+    # nodes that meet under one key mostly meet under many: those keys become one place, named by their smallest node
+    met = placed.join(apart.select("key", "least"), "key").select(F.col("least").alias("key"), "node", "n", "component").distinct()
+    links = links.union(_across(met, sets, percent)).checkpoint()
     groups = connected_components(links).join(nodes.select("node", "least_id"), "node")
     ids = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = groups.join(ids, "component").select("node", "component", "component_id")
