@@ -161,3 +161,19 @@ def test_languages(spark, empty):
     model = language.fit_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
     assert [x[0] for x in model.predict(["the people", "die leute", None, "", "12 !"])] == ["en", "de", "und", "und", "und"]
     assert language.fit_languages(empty.withColumn("lang", F.lit(None).cast("string"))).predict(["a"]) == [("und", 0.0)]
+
+
+def test_short_and_long_stretches_are_judged_alike():
+    decoder = Deobfuscator.from_counts(trigram_counts([STORY + " you nasty stupid person"] * 20))
+    for link in ("http://a.de/k4tz3", "http://a.de/" + "k4tz3" * 12):
+        assert decoder.restore(link) == link
+    assert decoder.restore("5tup1d") == "stupid"
+
+
+def test_number_signs_are_no_letters():
+    tree = language.ContextTree.from_counts(language.stretches(b"abc"), language.np.ones(3))
+    assert [x for x, _ in language.LanguageModel({"en": tree}).predict(["½ ² Ⅷ ①", "½ a"])] == ["und", "en"]
+
+
+def test_edits_of_no_documents(empty):
+    assert fingerprints.with_next(empty, ["text"]).count() == 0
