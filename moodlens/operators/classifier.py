@@ -254,7 +254,15 @@ def fit_classifier(features: PipelineModel, train_rows: DataFrame, num_classes:
     """Fit multinomial Naive Bayes on the TF-IDF of ``train_rows``.
 
     The per-class sums come from a map-side-combined aggregation
-    (:func:`class_term_sums`).  MLlib then fits two weighted rows per class --
+    (:func:`class_term_sums`), see :func:`fit_on_sums`.
+    """
+    return fit_on_sums(features, class_term_sums(features, train_rows, num_classes, text_col, label_col), num_classes, smoothing)
+
+
+def fit_on_sums(features: PipelineModel, sums: DataFrame, num_classes: int, smoothing: float = DEFAULT_SMOOTHING) -> SentimentModel:
+    """Fit multinomial Naive Bayes on the sums of each class (``label, m, n_c``, see :func:`class_term_sums`).
+
+    MLlib fits two weighted rows per class --
     the sum vector with weight 1 and a zero vector with weight ``n_c - 1`` --
     which gives the priors and term likelihoods of a fit on all rows, without
     merging a vocabulary-sized vector from every input partition in one task.
@@ -262,7 +270,6 @@ def fit_classifier(features: PipelineModel, train_rows: DataFrame, num_classes:
     the classifier numbers classes by the labels it sees.
     """
     v = len(_features_part(features, CountVectorizerModel).vocabulary)
-    sums = class_term_sums(features, train_rows, num_classes, text_col, label_col)
     fit_rows = sums.select("label", F.inline(F.array(
         F.struct(array_to_vector(F.col("m")).alias("features"), F.lit(1.0).alias("weight")),
         F.struct(array_to_vector(F.array_repeat(F.lit(0.0), v)).alias("features"),
