@@ -3,7 +3,8 @@
 Every record is a gzip member of its own, so a reader can start at any of them.
 A task gets a range of bytes, looks for the gzip magic and takes a candidate
 only if it unpacks to a record header. It then reads record after record and
-stops at the first that starts behind its range.
+stops at the first that starts behind its range. Archives of other writers are
+read too: any version 1 of the format, every type of record and any record id.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,14 +26,16 @@ from pyspark.sql import functions as F
 from moodlens.config import run_folder
 from moodlens.sources.tables import table_path
 
-MAGIC, VERSION = b"\x1f\x8b\x08", b"WARC/1.1\r\n"
-#: Bytes after which a task starts another archive, and bytes that one reading task covers.
+MAGIC, VERSION, ANY_VERSION = b"\x1f\x8b\x08", b"WARC/1.1\r\n", b"WARC/1."
+#: Bytes after which a task starts another archive, and bytes in a range that is read from its first record on.
 ARCHIVE_BYTES, SPLIT_BYTES = 1 << 30, 16 << 20
+#: Tasks that read; with more ranges than that, a task reads several, one after the other.
+READING_TASKS = 20_000
 #: Equal payloads of fewer bytes are stored again each time.
 LEAST_REVISIT_BYTES = 0
 _CHUNK = 1 << 18
 
-RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, record_id string, refers_to_id string, payload binary"
 
 
 def _page_uri(page_id: int | None) -> str:
@@ -39,8 +43,14 @@ def _page_uri(page_id: int | None) -> str:
 
 
 def _page_of(uri: str | None) -> int | None:
-    number = (uri or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The id in a URI of ``_page_uri``; records of other writers have none."""
+    number = re.fullmatch(r"<urn:page:(-?\d+)>", uri or "")
+    return int(number[1]) if number else None
+
+
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark names it, and the place there."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", re.sub("^s3[an]:", "s3:", path)))
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None = None, date: str = "1970-01-01T00:00:00Z") -> bytes:
@@ -59,19 +69,34 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return packer.compress(VERSION + head + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """The header fields below the first line, by lower-case name; a line that starts with white space continues the one before."""
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
 def parse(data: bytes) -> tuple:
-    """The values of ``RECORD`` from an unpacked record."""
+    """The values of ``RECORD`` from an unpacked record.
+
+    The payload is the body of an HTTP message, as it was sent, or else the whole block. A missing
+    digest is computed; a given one is checked if it is of the kind that ``record``
+    writes and no transfer or content encoding leaves open what it was taken of.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-    block = rest[:int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = next(int(line[15:]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    revisit = fields["WARC-Type"] == "revisit"
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if not revisit and digest != base64.b32encode(hashlib.sha1(payload).digest()).decode():
-        raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
-    return (_page_of(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), fields["WARC-Type"],
-            _page_of(fields.get("WARC-Refers-To")), length, digest, None if revisit else payload)
+    fields = _fields(head)
+    payload, http, revisit = rest[:int(fields["content-length"])], {}, fields["warc-type"] == "revisit"
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        message, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(message)
+    own = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    digest = re.sub("^sha1:", "", fields.get("warc-payload-digest", ""), flags=re.IGNORECASE) or (None if revisit else own)
+    plain = not http.keys() & {"transfer-encoding", "content-encoding"} and "warc-truncated" not in fields
+    if not revisit and plain and re.fullmatch("[A-Z2-7]{32}", digest) and digest != own:
+        raise ValueError(f"damaged payload in record {fields.get('warc-record-id')}")
+    length = http.get("content-length", "")
+    return (_page_of(fields.get("warc-record-id")), fields.get("warc-target-uri"), fields["warc-type"], _page_of(fields.get("warc-refers-to")),
+            len(payload) if not revisit else int(length) if length.isdecimal() else None, digest,
+            fields.get("warc-record-id"), fields.get("warc-refers-to"), None if revisit else payload)
 
 
 def _unpack(file: BinaryIO, start: int) -> tuple[bytes, int]:
@@ -90,7 +115,7 @@ def _unpack(file: BinaryIO, start: int) -> tuple[bytes, int]:
 def _starts_record(file: BinaryIO, at: int) -> bool:
     file.seek(at)
     try:
-        return zlib.decompressobj(31).decompress(file.read(1024), len(VERSION)) == VERSION
+        return zlib.decompressobj(31).decompress(file.read(1024), len(ANY_VERSION)) == ANY_VERSION
     except zlib.error:
         return False
 
@@ -111,7 +136,9 @@ def first_record(file: BinaryIO, start: int, end: int) -> int | None:
 
 
 def records_in(file: BinaryIO, start: int, end: int) -> Iterator[tuple]:
-    """All records that start in the range, in order."""
+    """All records that start in the range, in order. A file that does not begin with one raises."""
+    if start == 0 and not _starts_record(file, 0):
+        raise ValueError("not an archive of records that are packed one by one")
     at = first_record(file, start, end)
     size = file.seek(0, 2) or file.tell()
     while at is not None and at < min(end, size):
@@ -135,7 +162,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_REVIS
               .select(F.col("page_id").cast("string"), "url", "payload", F.when(F.col("page_id") < F.col("_last"), F.col("_last")).cast("string").alias("refers_to")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         store.create_dir(root, recursive=True)
         date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         name, out, size, done = "", None, 0, []
@@ -159,11 +186,18 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_REVIS
     return pages.sparkSession.read.schema("path string, bytes long").parquet(f"{folder}/archives.parquet")
 
 
+def archives_at(spark: SparkSession, path: str) -> DataFrame:
+    """``path, bytes`` of the archives at ``path``, a file, folder or pattern; their contents are not read."""
+    return spark.read.format("binaryFile").load(path).select("path", F.col("length").alias("bytes"))
+
+
 def read_archives(archives: DataFrame, with_payload: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The records of ``archives`` (``path, bytes``), split into ranges of ``split_bytes``.
 
     A revisit has the size and digest of the payload it refers to, and no
     payload. Without ``with_payload``, payloads are checked but not returned.
+    ``page_id`` and ``refers_to`` are null in records of other writers, whose ids are
+    in ``record_id`` and ``refers_to_id``.
     """
     splits = (archives.where("bytes > 0")
               .select("path", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(split_bytes))).alias("start"))
@@ -172,7 +206,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True, split_bytes: i
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, start, end in batch.itertuples(index=False):
-                store, place = fs.FileSystem.from_uri(path)
+                store, place = _store(path)
                 with store.open_input_file(place) as file:
                     rows, held = [], 0
                     for row in records_in(file, start, end):
@@ -183,8 +217,8 @@ def read_archives(archives: DataFrame, with_payload: bool = True, split_bytes: i
                             rows, held = [], 0
                     yield _frame(rows)
 
-    # as many tasks as ranges: Spark would merge the few bytes that name them into one
-    return splits.repartition(max(1, splits.count())).mapInPandas(read, RECORD)
+    # Spark would merge the few bytes that name the ranges into one task
+    return splits.repartition(min(max(1, splits.count()), READING_TASKS)).mapInPandas(read, RECORD)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:

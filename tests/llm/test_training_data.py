@@ -125,7 +125,7 @@ def test_archives_round_trip_for_any_split(spark, tmp_path):
                     base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()) for k, url, t in pages)
     for split in (100, 3000, 1 << 20):
         got = warc.read_archives(archives, split_bytes=split)
-        assert rows(got.drop("payload")) == want
+        assert rows(got.drop("payload", "record_id", "refers_to_id")) == want
     assert {r["page_id"]: bytes(r["payload"]).decode() for r in got.where("payload is not null").collect()} == {v: k for k, v in last.items()}
 
 
