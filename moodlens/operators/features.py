@@ -2,8 +2,8 @@
 
 These mirror what the fitted MLlib feature stages compute, as rows that can
 be inspected and joined: one row per (row id, term) instead of a sparse
-vector.  Vocabulary restriction is a semi-join against the fitted model's
-term table, which is bounded by the vocabulary cap and therefore broadcast.
+vector.  Terms are named by a join with the fitted model's term table, which
+is bounded by the vocabulary cap and therefore broadcast.
 """
 
 from __future__ import annotations
@@ -28,13 +28,15 @@ def filtered_lists(rows: DataFrame, id_col: str, text_col: str, stop_words: list
 def term_counts(model: SentimentModel, rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id, term, count`` for every vocabulary term occurring in a row.
 
-    Unknown tokens are dropped by a broadcast semi-join before the shuffle,
-    and the per-row counting is pre-aggregated on the map side.
+    The fitted vectorizer counts the terms inside each row, so nothing is
+    shuffled or held beyond the row; the vocabulary table only names them.
     """
-    vocab = model.term_table(rows.sparkSession).select("term")
-    toks = rows.select(id_col, F.explode(filtered_tokens(text_col, model.stop_words)).alias("term"))
-    known = toks.join(F.broadcast(vocab), "term", "left_semi")
-    return known.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("count"))
+    vectorizer = model.vectorizer.copy().setInputCol("_tokens").setOutputCol("_counts")
+    counts = F.unwrap_udt("_counts")
+    found = vectorizer.transform(rows.select(id_col, filtered_tokens(text_col, model.stop_words).alias("_tokens"))).select(
+        id_col, F.inline(F.arrays_zip(counts["indices"].alias("term_index"), counts["values"].alias("n"))))
+    terms = model.term_table(rows.sparkSession).select("term_index", "term")
+    return found.join(F.broadcast(terms), "term_index").select(id_col, "term", F.col("n").cast("bigint").alias("count"))
 
 
 def vocabulary_table(model: SentimentModel, fit_rows: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -28,6 +28,18 @@ def test_classifier_scoring_does_not_shuffle(spark, sf0001):
     assert "Exchange" not in _plan(scored)
 
 
+def test_terms_are_counted_inside_each_row(spark, sf0001):
+    from moodlens.operators.features import term_counts
+    from moodlens.plans.training import corpus_model
+
+    model = corpus_model(spark, sf0001).model
+    a, b = model.vocabulary[:2]
+    rows = spark.createDataFrame([(1, f"{a} {b.upper()}, {a} zzunknown"), (None, b), (3, None), (4, "zzunknown")], "id bigint, text string")
+    counts = term_counts(model, rows, "id", "text")
+    assert sorted(counts.collect(), key=str) == sorted([(1, a, 2), (1, b, 1), (None, b, 1)], key=str)
+    assert "Aggregate" not in _plan(counts) and "Exchange hashpartitioning" not in _plan(counts)
+
+
 def test_posts_shuffle_once_with_partial_top1_and_pruned_scan(spark, sf0001):
     plan = _plan(dual.dual_sentiment(spark, sf0001))
     assert plan.count("Exchange hashpartitioning") == 1
