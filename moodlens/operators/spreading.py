@@ -35,3 +35,30 @@ def settled(links: DataFrame, start: DataFrame, tolerance: float, difference: Ca
         moved = now.join(before.withColumnRenamed("value", "old"), "node").agg(difference(change)).first()[0]
         if moved is None or moved <= tolerance:
             return now
+
+
+def balanced(links: DataFrame, nodes: DataFrame, passed: float, tolerance: float) -> DataFrame:
+    """``node, value`` with size * value(b) = given(b) + ``passed`` * the sum of n * value(a) over the links ``a, b, n``.
+
+    ``nodes`` has ``node, size, given`` for each node whose value counts; links to
+    others are passed over. Links are the same both ways, and those of a node add up to ``size`` at most, so
+    that conjugate gradients, scaled by ``size``, need far fewer rounds than values that
+    just spread. No value is further than ``tolerance`` from the solution.
+    """
+    reliable_checkpoints(links.sparkSession)
+    state = nodes.select("node", F.col("size").cast("double").alias("size"), F.lit(0.0).alias("value"), F.col("given").cast("double").alias("rest"),
+                         (F.col("given") / F.col("size")).alias("way"))
+    state = state.checkpoint()
+    while True:
+        arriving = links.join(state.select(F.col("node").alias("a"), "way"), "a").groupBy("b").agg(F.sum(F.col("n") * F.col("way")).alias("sum"))
+        state = (state.join(arriving.withColumnRenamed("b", "node"), "node", "left")
+                 .withColumn("pull", F.col("size") * F.col("way") - passed * F.coalesce("sum", F.lit(0.0))).drop("sum").checkpoint())
+        rest, way, pull, size = (F.col(c) for c in ("rest", "way", "pull", "size"))
+        off, left, along, mixed, square = state.agg(F.max(F.abs(rest / size)), F.sum(rest * rest / size), F.sum(way * pull), F.sum(rest * pull / size),
+                                                    F.sum(pull * pull / size)).first()
+        if not off or off <= tolerance * (1 - passed):
+            return state.select("node", "value")
+        step = left / along
+        turn = max(left - 2 * step * mixed + step * step * square, 0.0) / left
+        now = rest - step * pull
+        state = state.select("node", "size", (F.col("value") + step * way).alias("value"), now.alias("rest"), (now / size + turn * way).alias("way"))

@@ -6,10 +6,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
+from moodlens.config import reliable_checkpoints
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import default_stop_words
-from moodlens.operators.spreading import settled
+from moodlens.operators.company import both_ways, shared_texts
+from moodlens.operators.spreading import balanced, settled
 from moodlens.plans.dual import english_tagged
 from moodlens.sources.tables import Tables
 
@@ -57,23 +60,23 @@ def moods_by_company(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     posts with, weighted by the number of these posts; lexicon terms count there
     with their polarity, others with their own score.
     """
-    # many posts have the same words: they are paired once
-    sets = posts.groupBy(F.array_sort("words").alias("words")).agg(F.count("*").alias("n")).persist()
+    reliable_checkpoints(posts.sparkSession)
+    pairs = shared_texts(posts.select(F.sort_array("words").alias("words"))).checkpoint()
+    terms = lexicon.select(F.lower("term").alias("term"), F.col("polarity").cast("int").alias("polarity"))
+    words = pairs.where("a = b").select(F.col("a").alias("term"), F.col("n").alias("n_posts")).join(terms, "term", "left").checkpoint()
+    company = both_ways(pairs).join(words.select(F.col("term").alias("a"), "polarity"), "a")
+    sizes = company.groupBy("b").agg(F.sum("n").alias("size"), (PASSED_ON * F.coalesce(F.sum(F.col("n") * F.col("polarity")), F.lit(0))).alias("given"))
+    nodes = words.join(sizes.withColumnRenamed("b", "term"), "term", "left").checkpoint()
+    # dealt out by word once, not in every round
+    links = company.where("polarity is null").select("a", "b", "n").repartition("a").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        words = sets.select(F.explode("words").alias("term"), "n").groupBy("term").agg(F.sum("n").alias("n_posts"))
-        terms = lexicon.select(F.lower("term").alias("term"), F.col("polarity").cast("int").alias("polarity"))
-        words = words.join(terms, "term", "left").checkpoint()
-        pairs = (sets.select(F.explode("words").alias("a"), "words", "n").select("a", F.explode("words").alias("b"), "n")
-                 .where("a != b").groupBy("a", "b").agg(F.sum("n").alias("weight")).checkpoint())
+        found = balanced(links, nodes.where("polarity is null and size > 0").select(F.col("term").alias("node"), "size", "given"), PASSED_ON, TOLERANCE)
+        others = (links.join(found.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("term"))
+                  .agg((PASSED_ON * F.sum(F.col("n") * F.col("value"))).alias("others")).checkpoint())
     finally:
-        sets.unpersist()
-    company = pairs.groupBy("b").agg(F.sum("weight").alias("all"))
-    shares = (pairs.join(company, "b").join(words.select(F.col("term").alias("a"), "polarity"), "a")
-              .select("a", "b", "polarity", (PASSED_ON * F.col("weight") / F.col("all")).alias("share")))
-    given = shares.where("polarity is not null").select(F.col("b").alias("node"), (F.col("share") * F.col("polarity")).alias("value"))
-    start = given.union(words.select("term", F.lit(0.0))).groupBy("node").agg(F.sum("value").alias("value"))
-    found = settled(shares.where("polarity is null"), start, TOLERANCE)
-    return words.join(found, words["term"] == found["node"]).select("term", "n_posts", "polarity", (4 + F.col("value")).alias("score"))
+        links.unpersist()
+    score = 4 + F.coalesce((F.col("given") + F.coalesce("others", F.lit(0.0))) / F.col("size"), F.lit(0.0))
+    return nodes.join(others, "term", "left").select("term", "n_posts", "polarity", score.alias("score"))
 
 
 def lexicon_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

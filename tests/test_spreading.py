@@ -1,9 +1,14 @@
 """Values that spread over links, compared with a direct solution; accounts, words and sequences are made up."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
+from moodlens.operators import company
 from moodlens.operators.following import with_next
 from moodlens.plans import network
 
@@ -43,3 +48,31 @@ def test_next_mark_for_any_span(spark, length):
     found = with_next(spark.createDataFrame(rows, "k int, at int, mark string"), ["k"], F.floor(F.col("at") / length), "at", "mark", "next")
     expected = {at: next((m for k2, later, m in rows if k2 == k and later > at and m), None) for k, at, _ in rows}
     assert {r["at"]: r["next"] for r in found.collect()} == expected
+
+
+def test_word_pairs_in_many_small_parts(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    texts = [sorted({f"w{i}" for i in draw.integers(0, 12, size)}) for size in draw.integers(0, 9, 80)]
+    expected = Counter((a, b) for words in texts for a in words for b in words if a <= b)
+    found = company.shared_texts(spark.createDataFrame([(words,) for words in texts], "words array<string>"))
+    assert {(r["a"], r["b"]): r["n"] for r in found.collect()} == expected
+    monkeypatch.setattr(company, "PAIRS", 20)
+    table = pa.table({"words": texts})
+    parts = [*company.added_up(table.to_batches(max_chunksize=7))]
+    again = Counter()
+    for part in parts:
+        again.update({(r["a"], r["b"]): r["n"] for r in part.to_pylist()})
+    assert len(parts) > 10 and again == expected
+
+
+def test_moods_settle_in_few_rounds(spark, monkeypatch):
+    """Words that are all linked need a round for each kind of tie among them, not one for each digit."""
+    posts = [[f"w{i}", f"w{j}"] for i in range(12) for j in range(i)] + [["good", "w0"]]
+    lexicon = spark.createDataFrame([("good", 3)], "term string, polarity int")
+    rounds, first = [], DataFrame.first
+    monkeypatch.setattr(DataFrame, "first", lambda frame: rounds.append(frame) or first(frame))
+    got = {r["term"]: r["score"] - 4 for r in network.moods_by_company(spark.createDataFrame([(p,) for p in posts], "words array<string>"), lexicon).collect()}
+    # w0 = .85 * (3 + 11 * other) / 12 and other = .85 * (w0 + 10 * other) / 11
+    w0, other = np.linalg.solve([[1, -.85 * 11 / 12], [-.85 / 11, 1 - 8.5 / 11]], [.85 * 3 / 12, 0])
+    assert got == pytest.approx({"good": .85 * w0, "w0": w0} | {f"w{i}": other for i in range(1, 12)}, abs=1e-8)
+    assert 0 < len(rounds) <= 5
