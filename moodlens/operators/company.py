@@ -50,9 +50,10 @@ def added_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_texts(texts: DataFrame) -> DataFrame:
     """``a, b, n``: in how many texts the words ``a <= b`` are both; with ``a = b``, in how many that word is.
 
-    ``texts`` has ``words``, sorted and distinct.
+    ``texts`` has ``words``, sorted and distinct: strings, or numbers that stand for them.
     """
-    return texts.select("words").mapInArrow(added_up, "a string, b string, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    word = texts.schema["words"].dataType.elementType.simpleString()
+    return texts.select("words").mapInArrow(added_up, f"a {word}, b {word}, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

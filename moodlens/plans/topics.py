@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from moodlens.config import reliable_checkpoints
 from moodlens.functions import text as tx
 from moodlens.operators.classifier import default_stop_words
+from moodlens.operators.themes import learnt, main_theme
 from moodlens.plans.comparison import lexicon_negative, lexicon_positive
 from moodlens.plans.dual import dual_frame
 
-#: Rounds of learning, each from such a share of the different texts.
-ROUNDS, SHARE = 60, 0.2
-#: The larger, the less the first rounds count; Spark's default of 1,024 leaves the themes near their random start after so few.
-FIRST_ROUNDS = 10
 THEMES, SEED = 8, 7
 #: The model knows the most frequent words of those in at least so many different texts, and in at most such a share of them.
 WORDS, LEAST_TEXTS, MOST_TEXTS = 1 << 15, 5, 0.2
@@ -33,23 +29,21 @@ def themed(posts: DataFrame, themes: int = THEMES, least_texts: int = LEAST_TEXT
     are learnt from once, so an account that repeats itself makes no theme of its
     own. Posts without a known word have no theme (null). Themes count from 0 in no particular order.
     """
-    texts = (posts.select(F.array_sort(F.array_distinct("words")).alias("words")).where("size(words) > 0").distinct()
-             .sortWithinPartitions("words").persist(StorageLevel.MEMORY_AND_DISK))
+    texts = posts.select(F.array_sort(F.array_distinct("words")).alias("words")).where("size(words) > 0").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         vectorizer = CountVectorizer(inputCol="words", outputCol="_counts", vocabSize=WORDS, minDF=least_texts, maxDF=MOST_TEXTS)
         # among so few texts, a word that is frequent enough is too frequent
         counts = vectorizer.fit(texts) if MOST_TEXTS * texts.count() >= least_texts else None
         if counts is None or not counts.vocabulary:
             return posts.withColumn("theme", F.lit(None).cast("int")), posts.sparkSession.createDataFrame([], "theme int, terms array<string>")
-        model = LDA(k=themes, maxIter=ROUNDS, seed=SEED, subsamplingRate=SHARE, learningOffset=FIRST_ROUNDS, featuresCol="_counts",
-                    topicDistributionCol="_parts").fit(counts.transform(texts))
+        known = F.unwrap_udt("_counts")
+        mixes = learnt(counts.transform(texts).select(known["indices"].alias("words")), counts.vocabulary, themes, SEED)
     finally:
         texts.unpersist()
-    parts = vector_to_array("_parts")
-    mixed = model.transform(counts.transform(posts.withColumn("words", F.coalesce("words", F.array().cast("array<string>")))))
-    theme = F.when(F.array_max(parts) > 0, F.array_position(parts, F.array_max(parts)).cast("int") - 1)
-    described = [(r["topic"], [counts.vocabulary[i] for i in r["termIndices"]]) for r in model.describeTopics(SHOWN).collect()]
-    return mixed.withColumn("theme", theme).drop("_counts", "_parts"), posts.sparkSession.createDataFrame(described, "theme int, terms array<string>")
+    counted = counts.transform(posts.withColumn("words", F.coalesce("words", F.array().cast("array<string>"))))
+    described = [(theme, [counts.vocabulary[i] for i in (-mix).argsort(kind="stable")[:SHOWN]]) for theme, mix in enumerate(mixes)]
+    return (counted.withColumn("theme", main_theme(mixes)(known["indices"], known["values"])).drop("_counts"),
+            posts.sparkSession.createDataFrame(described, "theme int, terms array<string>"))
 
 
 def theme_moods(scored: DataFrame, terms: DataFrame) -> DataFrame:
@@ -71,5 +65,10 @@ def theme_moods(scored: DataFrame, terms: DataFrame) -> DataFrame:
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the English tagged posts, found without naming any beforehand, and how the mood of each differs."""
     words = tx.without_stop_words(tx.tokens("clean_text"), default_stop_words())
-    posts, terms = themed(dual_frame(spark, data_dir).select("user_id", "weighted_class", "nb_sentiment", words.alias("words")))
-    return theme_moods(posts, terms)
+    reliable_checkpoints(spark)
+    # read twice: for its words, then for its mood
+    scored = dual_frame(spark, data_dir).select("user_id", "weighted_class", "nb_sentiment", words.alias("words")).persist(StorageLevel.DISK_ONLY)
+    try:
+        return theme_moods(*themed(scored)).checkpoint()  # a row per theme
+    finally:
+        scored.unpersist()
